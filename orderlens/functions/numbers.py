@@ -71,3 +71,16 @@ def population_stddev(count: Column, total: Column, squares: Column, places: int
     variance_num = n * squares.cast("decimal(38,0)") - total.cast("decimal(38,0)") * total.cast("decimal(38,0)")
     variance = F.try_divide(variance_num.cast("double"), (n * n).cast("double"))
     return F.round(F.sqrt(variance), places)
+
+
+def pct_sql(part: str, whole: str) -> str:
+    """DuckDB text for :func:`pct` on non-negative integers, exact in integer arithmetic."""
+    return f"((20000 * ({part}) + ({whole})) // NULLIF(2 * ({whole}), 0) / 100.0)"
+
+
+def mean_sql(total: str, count: str, places: int = 2) -> str:
+    """DuckDB text for :func:`exact_mean`: integer mean rounded half away from zero."""
+    scale = 10**places
+    return (
+        f"(sign({total}) * ((2 * {scale} * abs({total}) + ({count})) // NULLIF(2 * ({count}), 0)) / {float(scale)})"
+    )

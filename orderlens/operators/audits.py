@@ -249,3 +249,154 @@ def reconcile_order_totals(silver_orders: DataFrame, silver_items: DataFrame) ->
     sums = silver_items.groupBy("orderid").agg(F.sum("totalitemprice_ngn").cast("decimal(38,2)").alias("lines_total"))
     joined = headers.join(sums, "orderid", "left")
     return joined.select(*keys, "lines_total", (F.col("totalamount_ngn") - F.col("lines_total")).cast("decimal(38,2)").alias("difference"))
+
+
+# DuckDB statements of the audits over views named like the raw extracts;
+# reference implementations for tests.
+
+def _duplicates_sql(table: str, key: str) -> str:
+    return f"SELECT {key}, count(*) AS row_count FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1"
+
+
+DUPLICATE_CUSTOMER_IDS_SQL = _duplicates_sql("raw_customers", "customerid")
+DUPLICATE_ORDER_IDS_SQL = _duplicates_sql("raw_orders", "orderid")
+DUPLICATE_SUPPLIER_EMAILS_SQL = _duplicates_sql("raw_suppliers", "contactemail")
+DUPLICATE_PRODUCT_IDS_SQL = _duplicates_sql("raw_products", "productid")
+
+UNTRIMMED_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, count(*) AS row_count "
+    f"FROM {r} WHERE {c} <> trim({c}, ' ') GROUP BY {c}"
+    for r, t, c in (
+        ("raw_customers", "customers", "address"),
+        ("raw_orders", "orders", "shippingmethod"),
+        ("raw_orders", "orders", "paymentmethod"),
+        ("raw_orders", "orders", "shippingstate"),
+        ("raw_suppliers", "suppliers", "region"),
+        ("raw_products", "products", "category"),
+    )
+)
+
+VALUE_DOMAINS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}.{c}' AS column_name, {c} AS value, upper(trim({c}, ' ')) AS folded, count(*) AS row_count FROM {r} GROUP BY {c}"
+    for r, t, c in (
+        ("raw_customers", "customers", "customersegment"),
+        ("raw_orders", "orders", "orderstatus"),
+        ("raw_products", "products", "productstatus"),
+        ("raw_order_items", "order_items", "returnstatus"),
+    )
+)
+
+PREVIEW_STATUS_MAPPINGS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, {c} AS raw_value, {rule(c)} AS cleaned_value, count(*) AS row_count FROM {r} GROUP BY {c}"
+    for r, name, c, rule in (
+        ("raw_customers", "customers.customersegment", "customersegment", cleanse._segment_sql),
+        ("raw_orders", "orders.orderstatus", "orderstatus", cleanse._order_status_sql),
+        ("raw_orders", "orders.shippingmethod", "shippingmethod", cleanse._shipping_method_sql),
+        ("raw_orders", "orders.paymentmethod", "paymentmethod", cleanse._payment_method_sql),
+        ("raw_orders", "orders.paymentstatus", "paymentstatus", cleanse._payment_status_sql),
+    )
+)
+
+PREVIEW_PHONE_CLEANING_SQL = """
+SELECT 'customers' AS source, phone AS raw_phone,
+       CASE
+           WHEN length(d) < 10 THEN NULL
+           WHEN starts_with(d, '1') THEN '+1' || substr(d, 1, 10)
+           WHEN starts_with(d, '001') THEN '+1' || substr(d, 4, 10)
+           ELSE substr(d, 1, 10)
+       END AS phone,
+       CASE
+           WHEN length(d) > 10 AND starts_with(d, '001') THEN substr(d, 14)
+           WHEN length(d) > 10 THEN substr(d, 11)
+           ELSE ' '
+       END AS phone_extension,
+       count(*) AS row_count
+FROM (SELECT phone, regexp_replace(phone, '[^0-9]', '', 'g') AS d FROM raw_customers)
+GROUP BY phone, d
+UNION ALL
+SELECT 'suppliers', phone,
+       CASE
+           WHEN length(d) > 10 AND starts_with(d, '1') THEN '+1 ' || substr(d, 2, 10)
+           WHEN length(d) > 10 AND starts_with(d, '0') THEN substr(d, 2, 10)
+           ELSE substr(d, 1, 10)
+       END,
+       NULL,
+       count(*)
+FROM (SELECT phone, regexp_replace(phone, '[^0-9]', '', 'g') AS d FROM raw_suppliers)
+GROUP BY phone, d
+"""
+
+PREVIEW_DATE_PARSING_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS raw_value, {parse(c)}::TIMESTAMP AS parsed, count(*) AS row_count "
+    f"FROM raw_orders WHERE {c} IS NOT NULL GROUP BY {c}"
+    for c, parse in (
+        ("orderdate", cleanse._order_timestamp_sql),
+        ("shipdate", cleanse._order_timestamp_sql),
+        ("actualdeliverydate", cleanse._order_timestamp_sql),
+        ("expecteddeliverydate", cleanse._expected_date_sql),
+    )
+)
+
+ORPHAN_ORDERS_SQL = f"""
+WITH {cleanse.SILVER_CTES_SQL}
+SELECT orderid, customerid, orderdate, orderstatus, shippingcity
+FROM raw_orders
+WHERE customerid NOT IN (SELECT customerid FROM silver_customers)
+"""
+
+ORPHAN_PRODUCTS_SQL = """
+SELECT productid, productname, supplierid FROM raw_products
+WHERE supplierid NOT IN (SELECT supplierid FROM raw_suppliers)
+"""
+
+ORDER_DATE_FORMAT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT orderid, '{c}' AS column_name, {c} AS value FROM raw_orders WHERE {c} IS NOT NULL AND NOT regexp_matches({c}, '{p}')"
+    for c, p in (
+        ("orderdate", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
+        ("shipdate", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
+        ("actualdeliverydate", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
+        ("expecteddeliverydate", r"^\d{4}-\d{2}-\d{2}$"),
+    )
+)
+
+SLASH_LAUNCH_DATES_SQL = "SELECT productid, launchdate FROM raw_products WHERE contains(launchdate, '/')"
+
+NEGATIVE_PRICE_PRODUCTS_SQL = """
+SELECT productid, productname, supplierid, unitprice FROM raw_products
+WHERE productid IN (SELECT productid FROM raw_products WHERE try_cast(trim(unitprice, ' ') AS DECIMAL(24,8)) < 0)
+"""
+
+_ITEM_COLS = "orderitemid, orderid, productid, quantity, unitpriceatpurchase_ngn, totalitemprice_ngn, returnstatus"
+_QTY = "CASE WHEN regexp_matches(trim(quantity, ' '), '^[+-]?\\d+$') THEN trim(quantity, ' ')::INTEGER END"
+
+INVALID_QUANTITY_ITEMS_SQL = f"SELECT {_ITEM_COLS} FROM raw_order_items WHERE {_QTY} < 1"
+
+LINE_TOTAL_MISMATCHES_SQL = f"""
+SELECT {_ITEM_COLS} FROM (
+    SELECT *, {_QTY} AS q,
+           try_cast(trim(unitpriceatpurchase_ngn, ' ') AS DECIMAL(24,8)) AS p,
+           try_cast(trim(totalitemprice_ngn, ' ') AS DECIMAL(24,8)) AS t
+    FROM raw_order_items
+)
+WHERE (q IS NOT NULL AND p IS NOT NULL AND t IS NOT NULL AND q * p <> t) OR (t IS NULL AND q >= 1)
+"""
+
+ORDERS_WITH_INVALID_ITEMS_SQL = f"""
+WITH {cleanse.SILVER_CTES_SQL}
+SELECT orderid, customerid, orderdate, orderstatus, paymentstatus, totalamount_ngn FROM silver_orders
+WHERE orderid IN (SELECT orderid FROM raw_order_items WHERE {_QTY} < 1)
+"""
+
+EMPTY_COMPLETED_RETURNS_SQL = f"""
+SELECT {_ITEM_COLS} FROM raw_order_items
+WHERE returnstatus = 'Completed' AND ({_QTY} IS NULL OR {_QTY} <= 0) AND totalitemprice_ngn IS NULL
+"""
+
+RECONCILE_ORDER_TOTALS_SQL = f"""
+WITH {cleanse.SILVER_CTES_SQL},
+sums AS (SELECT orderid, sum(totalitemprice_ngn) AS lines_total FROM silver_order_items GROUP BY orderid)
+SELECT h.orderid, h.paymentstatus, h.discountamount_ngn, h.totalamount_ngn,
+       s.lines_total::DECIMAL(38,2) AS lines_total, (h.totalamount_ngn - s.lines_total)::DECIMAL(38,2) AS difference
+FROM (SELECT DISTINCT orderid, paymentstatus, discountamount_ngn, totalamount_ngn FROM silver_orders) h
+LEFT JOIN sums s USING (orderid)
+"""

@@ -228,3 +228,203 @@ SILVER_BUILDERS = {
     "order_items": ("raw_order_items", silver_order_items),
 }
 """Silver table name -> (raw extract it reads, cleansing function)."""
+
+
+# DuckDB statements of the silver tables over views named like the raw
+# extracts; reference implementations for tests.  ingestion_time is NULL.
+
+def _fold_sql(c: str) -> str:
+    return f"upper(trim({c}, ' '))"
+
+
+def _order_timestamp_sql(c: str) -> str:
+    return f"""CASE
+        WHEN contains({c}, 'Invalid Date String') THEN NULL
+        WHEN regexp_matches({c}, '^\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}$') THEN try_strptime({c}, '%m/%d/%Y %H:%M')
+        WHEN regexp_matches({c}, '^\\d{{2}}-[A-Za-z]{{3}}-\\d{{4}} \\d{{2}}:\\d{{2}}[AP]M$') THEN try_strptime({c}, '%d-%b-%Y %I:%M%p')
+        WHEN regexp_matches({c}, '^\\d{{14}}$') THEN try_strptime({c}, '%Y%m%d%H%M%S')
+        WHEN regexp_matches({c}, '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}$') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S')
+    END"""
+
+
+def _expected_date_sql(c: str) -> str:
+    return f"""CASE
+        WHEN regexp_matches({c}, '^\\d{{2}}/\\d{{2}}/\\d{{4}}$') THEN try_strptime({c}, '%m/%d/%Y')::DATE
+        WHEN regexp_matches({c}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN try_strptime({c}, '%Y-%m-%d')::DATE
+    END"""
+
+
+def _money_sql(c: str) -> str:
+    return f"round(try_cast(trim({c}, ' ') AS DECIMAL(24,8)), 2)::DECIMAL(18,2)"
+
+
+def _segment_sql(raw: str) -> str:
+    s = _fold_sql(raw)
+    return f"""CASE
+           WHEN starts_with({s}, 'VIP') THEN 'VIP'
+           WHEN starts_with({s}, 'PLATINUM') THEN 'PLATINUM'
+           WHEN starts_with({s}, 'GOLD') THEN 'GOLD'
+           WHEN starts_with({s}, 'NEW') THEN 'NEW'
+           WHEN starts_with({s}, 'STANDARD') OR {s} = 'STD.' THEN 'STANDARD'
+           WHEN starts_with({s}, 'SILVER') THEN 'SILVER'
+           WHEN starts_with({s}, 'BRONZE') THEN 'BRONZE'
+           WHEN {raw} IS NULL THEN 'UNCLASSIFIED'
+           ELSE {s}
+       END"""
+
+
+def _order_status_sql(raw: str) -> str:
+    st = _fold_sql(raw)
+    return f"""CASE
+           WHEN starts_with({st}, 'CANCEL') THEN 'CANCELLED'
+           WHEN starts_with({st}, 'DELIVERED') THEN 'DELIVERED'
+           WHEN starts_with({st}, 'PENDING') THEN 'PENDING'
+           WHEN starts_with({st}, 'RETURNED') THEN 'RETURNED'
+           WHEN starts_with({st}, 'SHIPPED') THEN 'SHIPPED'
+           WHEN starts_with({st}, 'PARTIALLY SHIPPED') THEN 'PARTIALLY SHIPPED'
+           WHEN starts_with({st}, 'PROCESSING') THEN 'PROCESSING'
+       END"""
+
+
+def _shipping_method_sql(raw: str) -> str:
+    sm = _fold_sql(raw)
+    return f"""CASE
+           WHEN starts_with({sm}, 'STANDARD') OR {sm} = 'STD.' THEN 'STANDARD'
+           WHEN starts_with({sm}, 'INTERSTATE BUS') THEN 'INTERSTATE BUS'
+           WHEN starts_with({sm}, 'EXPRESS') THEN 'EXPRESS'
+           WHEN starts_with({sm}, 'LOCAL PICKUP (PH ONLY)') THEN 'LOCAL PICKUP (PH ONLY)'
+           ELSE {sm}
+       END"""
+
+
+def _payment_method_sql(raw: str) -> str:
+    pm = _fold_sql(raw)
+    return f"""CASE
+           WHEN starts_with({pm}, 'CREDIT') THEN 'CREDIT CARD'
+           WHEN starts_with({pm}, 'CASH') THEN 'CASH ON DELIVERY (PH ONLY)'
+           WHEN starts_with({pm}, 'BANK') THEN 'BANK TRANSFER'
+           WHEN starts_with({pm}, 'CARD') THEN 'CARD(PAYSTACK/FLUTTERWAVE)'
+           WHEN starts_with({pm}, 'USSD') THEN 'USSD'
+           WHEN starts_with({pm}, 'PAYPAL') THEN 'PAYPAL'
+           ELSE 'UNKNOWN'
+       END"""
+
+
+def _payment_status_sql(raw: str) -> str:
+    ps = _fold_sql(raw)
+    return f"""CASE
+           WHEN starts_with({ps}, 'AUTHORIZED') THEN 'AUTHORIZED'
+           WHEN starts_with({ps}, 'PAID') THEN 'PAID'
+           WHEN starts_with({ps}, 'FAILED') THEN 'FAILED'
+           WHEN starts_with({ps}, 'REFUNDED') THEN 'REFUNDED'
+           WHEN starts_with({ps}, 'PENDING') THEN 'PENDING PAYMENT'
+           ELSE 'UNKNOWN'
+       END"""
+
+
+SILVER_CUSTOMERS_SQL = f"""
+SELECT customerid, firstname, lastname, email, trim(address, ' ') AS address, city,
+       coalesce(postalcode, 'NA') AS postalcode,
+       try_strptime(nullif(regexp_extract(registrationdate, '^(\\d{{1,2}}/\\d{{1,2}}/\\d{{4}})', 1), ''), '%m/%d/%Y')::DATE AS registrationdate,
+       try_strptime(nullif(lastlogindate, ''), '%m/%d/%Y %H:%M') AS lastlogindate,
+       {_segment_sql('customersegment')} AS customersegment,
+       try_strptime(nullif(regexp_extract(dateofbirth, '^(\\d{{1,2}}/\\d{{1,2}}/\\d{{4}})', 1), ''), '%m/%d/%Y')::DATE AS dateofbirth,
+       CASE
+           WHEN length(d) < 10 THEN NULL
+           WHEN starts_with(d, '1') THEN '+1' || substr(d, 1, 10)
+           WHEN starts_with(d, '001') THEN '+1' || substr(d, 4, 10)
+           ELSE substr(d, 1, 10)
+       END AS phone,
+       CASE
+           WHEN length(d) > 10 AND starts_with(d, '001') THEN substr(d, 14)
+           WHEN length(d) > 10 THEN substr(d, 11)
+           ELSE ' '
+       END AS phone_extension,
+       NULL::TIMESTAMP AS ingestion_time
+FROM (
+    SELECT *, regexp_replace(phone, '[^0-9]', '', 'g') AS d
+    FROM raw_customers
+    WHERE customerid IS NOT NULL AND NOT contains(customerid, 'D')
+)
+"""
+
+SILVER_ORDERS_SQL = f"""
+SELECT orderid, customerid,
+       {_order_timestamp_sql('orderdate')} AS orderdate,
+       {_order_timestamp_sql('shipdate')} AS shipdate,
+       {_expected_date_sql('expecteddeliverydate')} AS expecteddeliverydate,
+       {_order_timestamp_sql('actualdeliverydate')} AS actualdeliverydate,
+       {_order_status_sql('orderstatus')} AS orderstatus,
+       {_shipping_method_sql('shippingmethod')} AS shippingmethod,
+       coalesce({_money_sql('shippingcost_ngn')}, 0) AS shippingcost_ngn,
+       trim(shippingaddress, ' ') AS shippingaddress, shippingcity, shippingstate, shippingpostalcode, shippingcountry,
+       {_payment_method_sql('paymentmethod')} AS paymentmethod,
+       {_payment_status_sql('paymentstatus')} AS paymentstatus,
+       coalesce(discountcode, 'UNAVAILABLE') AS discountcode,
+       coalesce({_money_sql('discountamount_ngn')}, 0) AS discountamount_ngn,
+       {_money_sql('totalamount_ngn')} AS totalamount_ngn,
+       NULL::TIMESTAMP AS ingestion_time
+FROM raw_orders
+"""
+
+SILVER_SUPPLIERS_SQL = """
+SELECT supplierid, suppliername, country, coalesce(region, 'Unknown') AS region, contactemail,
+       CASE
+           WHEN length(d) > 10 AND starts_with(d, '1') THEN '+1 ' || substr(d, 2, 10)
+           WHEN length(d) > 10 AND starts_with(d, '0') THEN substr(d, 2, 10)
+           ELSE substr(d, 1, 10)
+       END AS phone,
+       coalesce(round(try_cast(trim(yearsinbusiness, ' ') AS DECIMAL(24,8)), 0)::INTEGER, 0) AS yearsinbusiness,
+       coalesce(nullif(regexp_extract(supplierrating, '\\d(\\.\\d)?', 0), '')::DECIMAL(2,1), 0)::DECIMAL(2,1) AS supplierrating,
+       NULL::TIMESTAMP AS ingestion_time
+FROM (SELECT *, regexp_replace(phone, '[^0-9]', '', 'g') AS d FROM raw_suppliers)
+"""
+
+SILVER_PRODUCTS_SQL = """
+SELECT productid, productname, trim(category, ' ') AS category, supplierid,
+       round(abs(try_cast(trim(unitprice, ' ') AS DECIMAL(24,8))), 2)::DECIMAL(18,2) AS unitprice,
+       CASE WHEN q IS NULL OR q < 0 THEN 0 ELSE round(q, 0)::INTEGER END AS stockquantity,
+       CASE WHEN q > 0 AND st = 'OUTOFSTOCK' THEN 'ACTIVE' WHEN q <= 0 THEN 'OUTOFSTOCK' ELSE st END AS productstatus,
+       CASE WHEN q < 0 THEN 'Negative Stock' WHEN q = 0 THEN 'Zero Stock' WHEN q IS NULL THEN 'Null Stock' ELSE 'Healthy Stock' END
+           AS stockhealth,
+       CASE
+           WHEN q < 0 AND supplierid IN ('S002', 'S004', 'S005', 'S006', 'S007') THEN 'Supplier-specific Negative Stock'
+           WHEN q < 0 THEN 'Unexpected Negative stock'
+           WHEN q IS NULL THEN 'Missing'
+           ELSE 'Valid'
+       END AS stockanomalyflag,
+       CASE
+           WHEN regexp_matches(launchdate, '^\\d{2}/\\d{2}/\\d{4}') THEN try_strptime(launchdate, '%d/%m/%Y')::DATE
+           ELSE try_strptime(launchdate, '%Y/%m/%d')::DATE
+       END AS launchdate,
+       round(try_cast(trim(weight_kg, ' ') AS DECIMAL(24,8)), 2)::DECIMAL(18,2) AS weight_kg,
+       NULL::TIMESTAMP AS ingestion_time
+FROM (
+    SELECT *, try_cast(trim(stockquantity, ' ') AS DECIMAL(24,8)) AS q, upper(productstatus) AS st
+    FROM raw_products
+)
+"""
+
+SILVER_ORDER_ITEMS_SQL = """
+SELECT orderitemid, orderid, productid,
+       CASE WHEN q < 0 THEN 0 ELSE q END AS quantity,
+       round(p, 2)::DECIMAL(18,2) AS unitpriceatpurchase_ngn,
+       (CASE WHEN q * p <> t OR (t IS NULL AND q IS NOT NULL) THEN round(q * p, 2) ELSE round(t, 2) END)::DECIMAL(18,2)
+           AS totalitemprice_ngn,
+       coalesce(returnstatus, 'Unknown') AS returnstatus,
+       NULL::TIMESTAMP AS ingestion_time
+FROM (
+    SELECT *,
+           CASE WHEN regexp_matches(trim(quantity, ' '), '^[+-]?\\d+$') THEN trim(quantity, ' ')::INTEGER END AS q,
+           try_cast(trim(unitpriceatpurchase_ngn, ' ') AS DECIMAL(24,8)) AS p,
+           try_cast(trim(totalitemprice_ngn, ' ') AS DECIMAL(24,8)) AS t
+    FROM raw_order_items
+)
+"""
+
+SILVER_CTES_SQL = f"""silver_customers AS ({SILVER_CUSTOMERS_SQL}),
+silver_orders AS ({SILVER_ORDERS_SQL}),
+silver_suppliers AS ({SILVER_SUPPLIERS_SQL}),
+silver_products AS ({SILVER_PRODUCTS_SQL}),
+silver_order_items AS ({SILVER_ORDER_ITEMS_SQL})"""
+"""The five silver tables as DuckDB common table expressions, for a ``WITH`` clause."""

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from orderlens import MARKET
 from orderlens.functions.dates import delay_days
-from orderlens.functions.numbers import exact_mean, pct, population_stddev
+from orderlens.functions.numbers import exact_mean, mean_sql, pct, pct_sql, population_stddev
+from orderlens.operators import cleanse
 
 COHORT_CUTOFF = dt.date(2024, 3, 1)
 """Customers registered after this day are the new cohort."""
@@ -241,3 +242,95 @@ def monthly_market_trend(
         "distinct_customers",
         pct(F.col("cancelled_orders"), F.col("total_orders")).alias("cancel_rate"),
     )
+
+
+# DuckDB statements over views named like the raw extracts; reference
+# implementations for tests.
+
+_DELAY_SQL = "date_diff('day', o.expecteddeliverydate, o.actualdeliverydate::DATE)"
+
+
+def _classified_sql(where: str) -> str:
+    """CTEs ``threshold`` and ``classified`` (labelled order rows with city and order date)."""
+    return f"""
+threshold AS (
+    SELECT {mean_sql('sum(d)', 'count(d)', 1)} AS threshold, count(d) AS counted_orders
+    FROM (SELECT date_diff('day', expecteddeliverydate, actualdeliverydate::DATE) AS d FROM silver_orders) WHERE d >= 0
+),
+classified AS (
+    SELECT o.orderid, o.customerid, c.registrationdate,
+           CASE WHEN c.registrationdate > DATE '2024-03-01' THEN 'New' ELSE 'Existing' END AS cohort,
+           o.orderstatus, o.expecteddeliverydate, o.actualdeliverydate,
+           CASE WHEN o.orderstatus = 'CANCELLED' THEN 1 ELSE 0 END AS is_cancelled,
+           CASE
+               WHEN {_DELAY_SQL} > (SELECT threshold FROM threshold) THEN 'Late delivery'
+               WHEN o.actualdeliverydate IS NULL AND o.expecteddeliverydate IS NOT NULL THEN 'Not delivered'
+               WHEN o.actualdeliverydate IS NULL AND o.expecteddeliverydate IS NULL THEN 'Cancelled'
+               ELSE 'In time'
+           END AS delivery_status,
+           {_DELAY_SQL} AS delay, o.shippingcity, o.orderdate
+    FROM silver_orders o JOIN silver_customers c USING (customerid)
+    WHERE {where}
+)"""
+
+
+LATE_THRESHOLD_SQL = f"""WITH {cleanse.SILVER_CTES_SQL}, {_classified_sql("o.shippingcity = 'Port Harcourt'")}
+SELECT threshold, counted_orders FROM threshold
+"""
+
+CLASSIFY_DELIVERIES_SQL = f"""WITH {cleanse.SILVER_CTES_SQL}, {_classified_sql("o.shippingcity = 'Port Harcourt'")}
+SELECT orderid, customerid, registrationdate, cohort, orderstatus, expecteddeliverydate, actualdeliverydate,
+       is_cancelled, delivery_status
+FROM classified
+"""
+
+
+def _cohort_sql(where: str, by: str) -> str:
+    keys = f"{by}, " if by else ""
+    return f"""WITH {cleanse.SILVER_CTES_SQL}, {_classified_sql(where)},
+per_customer AS (
+    SELECT {keys}customerid, cohort, count(*) AS n,
+           count(*) FILTER (WHERE is_cancelled = 1) AS c,
+           count(*) FILTER (WHERE delivery_status = 'Late delivery') AS l
+    FROM classified GROUP BY ALL
+)
+SELECT {keys}cohort, count(*) AS total_customers, count(*) FILTER (WHERE n > 1) AS repeated_customers,
+       {pct_sql('count(*) FILTER (WHERE n > 1)', 'count(*)')} AS repeated_customers_percent,
+       sum(n)::BIGINT AS total_orders, sum(c)::BIGINT AS cancelled_orders,
+       {pct_sql('sum(c)', 'sum(n)')} AS cancel_rate,
+       CASE WHEN sum(l) > 0 THEN {pct_sql('sum(l)', 'sum(n)')} END AS late_delivery_rate
+FROM per_customer GROUP BY ALL
+"""
+
+
+COHORT_BEHAVIOR_SQL = _cohort_sql("o.shippingcity = 'Port Harcourt'", "")
+COHORT_BEHAVIOR_ALL_MARKETS_SQL = _cohort_sql("TRUE", "")
+COHORT_BEHAVIOR_BY_CITY_SQL = _cohort_sql("o.shippingcity IS NOT NULL", "shippingcity")
+
+CUSTOMER_REPEAT_PROFILE_SQL = f"""WITH {cleanse.SILVER_CTES_SQL}, {_classified_sql("o.shippingcity = 'Port Harcourt'")}
+SELECT customerid, cohort, count(*) AS market_orders,
+       count(*) FILTER (WHERE is_cancelled = 1) AS cancelled_orders,
+       count(*) FILTER (WHERE delivery_status = 'Late delivery') AS late_orders,
+       CASE WHEN count(*) > 1 THEN 1 ELSE 0 END AS is_repeat,
+       min(orderdate) AS first_order_date
+FROM classified GROUP BY customerid, cohort
+"""
+
+COHORT_DELAY_PROFILE_SQL = f"""WITH {cleanse.SILVER_CTES_SQL}, {_classified_sql("o.shippingcity = 'Port Harcourt'")}
+SELECT cohort, count(delay) AS dated_orders,
+       {mean_sql('sum(delay)', 'count(delay)')} AS avg_delay,
+       round(stddev_pop(delay), 2) AS stddev_delay,
+       max(delay)::INTEGER AS max_delay,
+       {pct_sql("count(*) FILTER (WHERE delivery_status = 'Late delivery')", 'count(delay)')} AS late_share
+FROM classified GROUP BY cohort
+"""
+
+MONTHLY_MARKET_TREND_SQL = f"""WITH {cleanse.SILVER_CTES_SQL}, {_classified_sql("o.shippingcity = 'Port Harcourt'")}
+SELECT date_trunc('month', orderdate)::DATE AS order_month, count(*) AS total_orders,
+       count(*) FILTER (WHERE cohort = 'New') AS new_customer_orders,
+       count(*) FILTER (WHERE is_cancelled = 1) AS cancelled_orders,
+       count(*) FILTER (WHERE delivery_status = 'Late delivery') AS late_orders,
+       count(DISTINCT customerid) AS distinct_customers,
+       {pct_sql('count(*) FILTER (WHERE is_cancelled = 1)', 'count(*)')} AS cancel_rate
+FROM classified GROUP BY ALL
+"""

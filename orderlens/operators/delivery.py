@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.numbers import exact_mean, pct
+from orderlens.functions.numbers import exact_mean, mean_sql, pct, pct_sql
+from orderlens.operators import cleanse
 from orderlens.operators.customers import order_delay, threshold_value
 
 PERCENTILES = (0.5, 0.9, 0.99)
@@ -68,3 +69,19 @@ def approx_monthly_active_customers(silver_orders: DataFrame) -> DataFrame:
     )
     bounded = F.least(F.greatest(F.col("estimate"), F.lit(1)), F.col("orders"))
     return summary.select("shippingcity", "order_month", "orders", bounded.cast("long").alias("approx_customers"))
+
+
+# DuckDB statements over views named like the raw extracts; reference
+# implementations for tests.
+
+CITY_FULFILLMENT_SUMMARY_SQL = f"""WITH {cleanse.SILVER_CTES_SQL},
+dated AS (SELECT *, date_diff('day', expecteddeliverydate, actualdeliverydate::DATE) AS d FROM silver_orders),
+threshold AS (SELECT {mean_sql('sum(d)', 'count(d)', 1)} AS t FROM dated WHERE d >= 0)
+SELECT shippingcity, count(*) AS total_orders,
+       count(*) FILTER (WHERE orderstatus = 'CANCELLED') AS cancelled_orders,
+       {pct_sql("count(*) FILTER (WHERE orderstatus = 'CANCELLED')", 'count(*)')} AS cancel_rate,
+       count(d) AS dated_orders,
+       {mean_sql('sum(d)', 'count(d)')} AS avg_delay,
+       count(*) FILTER (WHERE d > (SELECT t FROM threshold)) AS late_orders
+FROM dated GROUP BY shippingcity
+"""

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens import MARKET
-from orderlens.functions.numbers import pct
+from orderlens.functions.numbers import pct, pct_sql
+from orderlens.operators import cleanse
 
 DEMAND_SHARE = 0.20
 """Products whose demand rank is within this top share count as high demand."""
@@ -142,3 +143,51 @@ def product_cancellation_ranking(
         "missing_stock_cancels",
         "invalid_stock_cancels",
     )
+
+
+# DuckDB statements over views named like the raw extracts; reference
+# implementations for tests.
+
+_PRODUCT_GROUPS_SQL = f"""
+WITH {cleanse.SILVER_CTES_SQL},
+lines AS (
+    SELECT o.orderstatus, o.paymentstatus, i.productid
+    FROM silver_orders o JOIN silver_order_items i USING (orderid)
+    WHERE o.shippingcity = 'Port Harcourt'
+),
+groups AS (
+    SELECT p.productid, p.productname, count(*) AS total_orders,
+           count(*) FILTER (WHERE l.orderstatus = 'CANCELLED') AS cancelled_lines,
+           count(*) FILTER (WHERE l.orderstatus = 'CANCELLED' AND p.productstatus = 'OUTOFSTOCK') AS outofstock_cancels,
+           count(*) FILTER (WHERE l.orderstatus = 'CANCELLED' AND p.stockhealth = 'Null Stock') AS missing_stock_cancels,
+           count(*) FILTER (WHERE l.orderstatus = 'CANCELLED' AND p.stockhealth = 'Negative Stock') AS invalid_stock_cancels,
+           count(*) FILTER (WHERE l.orderstatus = 'CANCELLED' AND p.productstatus = 'ACTIVE' AND l.paymentstatus <> 'PAID')
+               AS payment_issue_cancels
+    FROM lines l JOIN silver_products p USING (productid)
+    GROUP BY p.productid, p.productname
+),
+ranked AS (
+    SELECT *, cume_dist() OVER (ORDER BY total_orders DESC) AS demand_rank,
+           {pct_sql('cancelled_lines', 'total_orders')} AS cancel_rate_percent
+    FROM groups
+)
+"""
+
+TOP_DEMAND_CANCELLED_PRODUCTS_SQL = f"""{_PRODUCT_GROUPS_SQL}
+SELECT productid, productname, total_orders,
+       {pct_sql('total_orders', '(SELECT count(*) FROM lines)')} AS total_orders_percent,
+       cancel_rate_percent, outofstock_cancels,
+       {pct_sql('outofstock_cancels', 'total_orders')} AS outofstock_cancels_rate_percent,
+       missing_stock_cancels, invalid_stock_cancels, payment_issue_cancels
+FROM ranked
+WHERE demand_rank <= 0.2 AND cancel_rate_percent > 20
+"""
+
+PRODUCT_CANCELLATION_RANKING_SQL = f"""{_PRODUCT_GROUPS_SQL}
+SELECT productid, productname, total_orders, cancel_rate_percent, outofstock_cancels,
+       {pct_sql('outofstock_cancels', 'total_orders')} AS outofstock_cancels_rate_percent,
+       missing_stock_cancels, invalid_stock_cancels
+FROM ranked
+WHERE demand_rank <= 0.2 AND cancel_rate_percent > 20
+ORDER BY cancel_rate_percent DESC, cancelled_lines ASC, productid
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens import MARKET
 from orderlens.functions.dates import delay_days
+from orderlens.operators import cleanse
 from orderlens.operators.products import market_lines
 
 SCORECARD_COLUMNS = (
@@ -78,3 +79,36 @@ def supplier_fulfillment_all_markets(
     """The scorecard for every shipping city at once (NULL city left out)."""
     lines = market_lines(silver_orders.filter(F.col("shippingcity").isNotNull()), silver_items, None)
     return _scorecard(lines, silver_products, silver_suppliers, ("shippingcity",)).select("shippingcity", "supplierid", *SCORECARD_COLUMNS)
+
+
+# DuckDB statements over views named like the raw extracts; reference
+# implementations for tests.
+
+def _scorecard_sql(where: str, by: str) -> str:
+    keys = f"{by}, " if by else ""
+    return f"""WITH {cleanse.SILVER_CTES_SQL},
+joined AS (
+    SELECT o.shippingcity, o.orderstatus, o.paymentstatus, i.returnstatus, p.supplierid, p.productstatus, p.stockhealth,
+           date_diff('day', o.expecteddeliverydate, o.actualdeliverydate::DATE) AS delay
+    FROM silver_orders o
+    JOIN silver_order_items i USING (orderid)
+    JOIN silver_products p USING (productid)
+    JOIN silver_suppliers s USING (supplierid)
+    WHERE {where}
+)
+SELECT {keys}supplierid,
+       count(*) AS products_supplied,
+       count(*) FILTER (WHERE productstatus = 'OUTOFSTOCK') AS products_outofstock_count,
+       count(*) FILTER (WHERE orderstatus = 'CANCELLED') AS total_cancelled_products,
+       count(*) FILTER (WHERE orderstatus = 'CANCELLED' AND productstatus = 'OUTOFSTOCK') AS cancel_dueto_outofstock,
+       count(*) FILTER (WHERE orderstatus = 'CANCELLED' AND productstatus = 'ACTIVE' AND paymentstatus <> 'PAID') AS cancel_dueto_notpaid,
+       count(*) FILTER (WHERE orderstatus = 'CANCELLED' AND productstatus = 'ACTIVE' AND delay > 0) AS due_to_delays_cancel,
+       count(*) FILTER (WHERE returnstatus = 'Completed') AS total_returned,
+       count(*) FILTER (WHERE returnstatus = 'Approved') AS total_return_approved,
+       count(*) FILTER (WHERE stockhealth = 'Negative Stock') AS total_invalid_stocks
+FROM joined GROUP BY ALL
+"""
+
+
+SUPPLIER_FULFILLMENT_SQL = _scorecard_sql("o.shippingcity = 'Port Harcourt'", "")
+SUPPLIER_FULFILLMENT_ALL_MARKETS_SQL = _scorecard_sql("o.shippingcity IS NOT NULL", "shippingcity")
