@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import delay_days
-from orderlens.functions.numbers import exact_mean, pct, population_stddev
+from orderlens.functions.numbers import exact_mean, mean_sql, pct, pct_sql, population_stddev
+from orderlens.operators import typed_tables
 
 MARKET_FOLDED = "port harcourt"
 """The market, lower-cased, as this track compares cities."""
@@ -270,3 +271,142 @@ def category_cancellation_summary(orders: DataFrame, items: DataFrame, products:
         "distinct_products",
         pct(F.col("cancelled_lines"), F.col("market_lines")).alias("cancel_rate"),
     )
+
+
+# DuckDB statements over views named like the raw extracts; reference
+# implementations for tests.  They read the repaired typed tables.
+
+_WITH = f"WITH {typed_tables.LOADED_TYPED_CTES_SQL}"
+_D = "date_diff('day', expecteddeliverydate::DATE, actualdeliverydate::DATE)"
+_MARKET = "lower(shippingcity) = 'port harcourt'"
+_NEW = "registrationdate >= TIMESTAMP '2024-03-01 00:00:00'"
+_BOTH = "actualdeliverydate IS NOT NULL AND expecteddeliverydate IS NOT NULL"
+
+MISSING_DELIVERY_DATES_SQL = f"""{_WITH}
+SELECT lower(orderstatus) AS orderstatus, count(*) AS missing_delivery_dates FROM repaired_orders
+WHERE actualdeliverydate IS NULL OR expecteddeliverydate IS NULL GROUP BY 1
+"""
+
+UNDATED_CANCELLATIONS_SQL = f"""{_WITH}
+SELECT orderid, orderdate, shipdate, expecteddeliverydate, actualdeliverydate, paymentstatus FROM repaired_orders
+WHERE lower(orderstatus) = 'cancelled' AND orderdate IS NULL AND shipdate IS NULL
+  AND expecteddeliverydate IS NULL AND actualdeliverydate IS NULL
+"""
+
+BAD_STOCK_PRODUCTS_SQL = f"""{_WITH}
+SELECT productid, productname, stockquantity FROM repaired_products WHERE stockquantity IS NULL OR stockquantity <= 0
+"""
+
+OUT_OF_STOCK_PRODUCTS_SQL = f"""{_WITH}
+SELECT productid, productname, category, stockquantity AS outofstockcount FROM repaired_products
+WHERE lower(productstatus) = 'outofstock' ORDER BY outofstockcount DESC NULLS LAST, productid
+"""
+
+
+def _stockout_cancellations_sql(min_orders: int) -> str:
+    return f"""{_WITH}
+SELECT p.productname, p.category, count(DISTINCT o.orderid) AS cancelledorders
+FROM repaired_products p JOIN repaired_order_items i USING (productid) JOIN repaired_orders o USING (orderid)
+WHERE lower(p.productstatus) = 'outofstock' AND lower(o.orderstatus) = 'cancelled' AND lower(o.shippingcity) = 'port harcourt'
+GROUP BY p.productname, p.category HAVING count(DISTINCT o.orderid) > {min_orders}
+"""
+
+
+STOCKOUT_CANCELLATIONS_SQL = _stockout_cancellations_sql(MIN_STOCKOUT_ORDERS)
+
+MARKET_ORDER_TOTALS_SQL = f"""{_WITH}
+SELECT count(*) AS totalorders, count(*) FILTER (WHERE lower(orderstatus) = 'cancelled') AS cancelledorders
+FROM repaired_orders WHERE {_MARKET}
+"""
+
+AVERAGE_MARKET_STOCK_SQL = f"""{_WITH}
+SELECT {mean_sql('sum(p.stockquantity)', 'count(p.stockquantity)')} AS avg_stock
+FROM repaired_order_items i JOIN repaired_products p USING (productid) JOIN repaired_orders o USING (orderid)
+WHERE lower(o.shippingcity) = 'port harcourt'
+"""
+
+NEW_CUSTOMER_COUNT_SQL = f"""{_WITH}
+SELECT count(*) AS customer_acquired_2024 FROM repaired_customers WHERE {_NEW}
+"""
+
+DELAY_BY_SHIPPING_METHOD_SQL = f"""{_WITH}
+SELECT lower(shippingmethod) AS shippingmethod, {mean_sql('sum(d)', 'count(d)')} AS avg_delivery_delay,
+       round(stddev_pop(d), 2) AS stddev_delivery_delay
+FROM (SELECT *, {_D} AS d FROM repaired_orders WHERE {_BOTH}) GROUP BY 1
+"""
+
+TRIMMED_DELAY_BY_SHIPPING_METHOD_SQL = f"""{_WITH}
+SELECT lower(shippingmethod) AS shippingmethod,
+       {mean_sql('sum(d) FILTER (WHERE abs(d) <= 30)', 'count(d) FILTER (WHERE abs(d) <= 30)')} AS avg_delay_capped,
+       round(stddev_pop(d) FILTER (WHERE abs(d) <= 30), 2) AS stddev_delay_capped
+FROM (SELECT *, {_D} AS d FROM repaired_orders WHERE {_BOTH}) GROUP BY 1
+"""
+
+NEW_CUSTOMER_CANCELLATION_RATE_SQL = f"""{_WITH}
+SELECT {pct_sql("count(*) FILTER (WHERE lower(o.orderstatus) = 'cancelled')", 'count(*)')} AS cancellation_rate
+FROM repaired_orders o JOIN repaired_customers c USING (customerid)
+WHERE lower(o.shippingcity) = 'port harcourt' AND c.{_NEW}
+"""
+
+DELAY_BUCKETS_SQL = f"""{_WITH}
+SELECT CASE WHEN d <= 0 THEN 'On time / Early' WHEN d <= 3 THEN '0-3 days late' WHEN d <= 7 THEN '4-7 days late'
+            ELSE '8+ days late' END AS delay_bucket,
+       lower(orderstatus) AS orderstatus, count(*) AS total_orders
+FROM (
+    SELECT o.*, date_diff('day', o.expecteddeliverydate::DATE, o.actualdeliverydate::DATE) AS d
+    FROM repaired_orders o JOIN repaired_customers c USING (customerid)
+    WHERE lower(o.shippingcity) = 'port harcourt' AND c.{_NEW}
+      AND o.actualdeliverydate IS NOT NULL AND o.expecteddeliverydate IS NOT NULL
+)
+GROUP BY 1, 2
+"""
+
+DELAY_HISTOGRAM_SQL = f"""{_WITH}
+SELECT {_D}::INTEGER AS delivery_delay, count(*) AS frequency FROM repaired_orders WHERE {_BOTH}
+GROUP BY 1 ORDER BY frequency DESC, delivery_delay
+"""
+
+REPEAT_RATE_BY_DELAY_SQL = f"""{_WITH},
+new_customers AS (SELECT customerid FROM repaired_customers WHERE {_NEW}),
+totals AS (SELECT customerid, count(*) AS n FROM repaired_orders WHERE {_MARKET} GROUP BY 1),
+delays AS (
+    SELECT customerid, max(CASE WHEN {_D} > 3 THEN 1 ELSE 0 END) AS had_delay FROM repaired_orders
+    WHERE lower(orderstatus) IN ('delivered', 'shipped') AND {_BOTH} GROUP BY 1
+)
+SELECT had_delay, count(*) AS total_customers, count(*) FILTER (WHERE n > 1) AS repeat_customers,
+       {pct_sql('count(*) FILTER (WHERE n > 1)', 'count(*)')} AS repeat_purchase_rate
+FROM new_customers JOIN totals USING (customerid) JOIN delays USING (customerid)
+GROUP BY had_delay
+"""
+
+SUPPLIER_CONSTRAINTS_NEW_CUSTOMERS_SQL = f"""{_WITH}
+SELECT s.supplierid, s.suppliername,
+       count(DISTINCT p.productid) AS productssupplied,
+       count(*) FILTER (WHERE lower(p.productstatus) = 'outofstock') AS productsoutofstock,
+       count(*) FILTER (WHERE p.stockquantity < 0) AS negativestockcases,
+       count(*) FILTER (WHERE lower(o.orderstatus) = 'cancelled') AS cancelledorders,
+       count(*) FILTER (WHERE lower(o.orderstatus) = 'cancelled' AND lower(p.productstatus) = 'outofstock') AS cancelledduetostockout,
+       count(*) FILTER (WHERE lower(o.orderstatus) = 'cancelled' AND o.actualdeliverydate > o.expecteddeliverydate) AS cancelledduetodelay,
+       count(*) FILTER (WHERE lower(i.returnstatus) IN ('approved', 'completed')) AS totalreturns,
+       count(*) FILTER (WHERE lower(i.returnstatus) = 'approved') AS approvedreturns,
+       count(*) FILTER (WHERE lower(i.returnstatus) = 'completed') AS completedreturns
+FROM repaired_supplier s
+JOIN repaired_products p USING (supplierid)
+JOIN repaired_order_items i USING (productid)
+JOIN repaired_orders o USING (orderid)
+JOIN repaired_customers c USING (customerid)
+WHERE lower(o.shippingcity) = 'port harcourt' AND c.{_NEW}
+GROUP BY s.supplierid, s.suppliername
+"""
+
+CATEGORY_CANCELLATION_SUMMARY_SQL = f"""{_WITH}
+SELECT p.category, count(*) AS market_lines,
+       count(*) FILTER (WHERE lower(o.orderstatus) = 'cancelled') AS cancelled_lines,
+       count(*) FILTER (WHERE lower(p.productstatus) = 'outofstock') AS outofstock_lines,
+       count(*) FILTER (WHERE lower(o.orderstatus) = 'cancelled' AND lower(p.productstatus) = 'outofstock') AS cancelled_outofstock_lines,
+       count(DISTINCT p.productid) AS distinct_products,
+       {pct_sql("count(*) FILTER (WHERE lower(o.orderstatus) = 'cancelled')", 'count(*)')} AS cancel_rate
+FROM repaired_order_items i JOIN repaired_products p USING (productid) JOIN repaired_orders o USING (orderid)
+WHERE lower(o.shippingcity) = 'port harcourt'
+GROUP BY p.category
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import standard_category
+from orderlens.sources import typed
 from orderlens.schemas import TYPED_KEYS, TYPED_REFERENCES, TYPED_REQUIRED, TYPED_TABLES, TYPED_WIDTHS
 
 
@@ -160,3 +161,87 @@ def constraint_violations(typed: dict[str, DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+# DuckDB statements over views named like the raw extracts; reference
+# implementations for tests.
+
+def _loaded_sql(name: str, key: str, required: tuple[str, ...], refs: tuple[tuple[str, str, str], ...]) -> str:
+    conds = [f"{key} IS NOT NULL", f"{key} IN (SELECT {key} FROM distinct_{name} GROUP BY {key} HAVING count(*) = 1)"]
+    conds += [f"{c} IS NOT NULL" for c in required]
+    conds += [f"{c} IN (SELECT {pk} FROM loaded_{parent})" for c, parent, pk in refs]
+    return f"""distinct_{name} AS (SELECT DISTINCT * FROM typed_{name}),
+loaded_{name} AS (SELECT * FROM distinct_{name} WHERE {' AND '.join(conds)})"""
+
+
+LOADED_TYPED_CTES_SQL = f"""typed_customers AS ({typed.TYPED_CUSTOMERS_SQL}),
+typed_orders AS ({typed.TYPED_ORDERS_SQL}),
+typed_supplier AS ({typed.TYPED_SUPPLIERS_SQL}),
+typed_products AS ({typed.TYPED_PRODUCTS_SQL}),
+typed_order_items AS ({typed.TYPED_ORDER_ITEMS_SQL}),
+{_loaded_sql("customers", "customerid", (), ())},
+{_loaded_sql("orders", "orderid", ("customerid", "orderstatus", "shippingmethod", "shippingcity", "totalamount_ngn"),
+             (("customerid", "customers", "customerid"),))},
+{_loaded_sql("supplier", "supplierid", ("suppliername",), ())},
+{_loaded_sql("products", "productid", ("productname", "category", "supplierid", "unitprice_ngn", "launchdate"),
+             (("supplierid", "supplier", "supplierid"),))},
+{_loaded_sql("order_items", "orderitemid", ("orderid", "productid", "quantity", "unitpriceatpurchase_ngn"),
+             (("orderid", "orders", "orderid"), ("productid", "products", "productid")))},
+repaired_customers AS (SELECT * FROM loaded_customers),
+repaired_orders AS (SELECT * FROM loaded_orders),
+repaired_supplier AS (SELECT * REPLACE (coalesce(supplierrating, 0) AS supplierrating) FROM loaded_supplier),
+repaired_products AS (
+    SELECT * REPLACE (CASE
+        WHEN lower(trim(category, ' ')) = 'local crafts' THEN 'Local Crafts'
+        WHEN lower(trim(category, ' ')) = 'health & beauty' THEN 'Health & Beauty'
+        WHEN trim(category, ' ') = 'Automotive Parts (old)' THEN 'Automotive Parts'
+        ELSE trim(category, ' ')
+    END AS category)
+    FROM loaded_products
+),
+repaired_order_items AS (
+    SELECT * REPLACE (coalesce(totalitemprice_ngn, (quantity * unitpriceatpurchase_ngn)::DECIMAL(10,2)) AS totalitemprice_ngn)
+    FROM loaded_order_items
+)"""
+"""Typed, loaded (``loaded_<table>``) and repaired (``repaired_<table>``) tables as DuckDB CTEs."""
+
+LOAD_TYPED_TABLES_SQL = f"""WITH {LOADED_TYPED_CTES_SQL}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM loaded_{t}) AS loaded_rows, "
+    f"(SELECT count(*) FROM distinct_{t}) - (SELECT count(*) FROM loaded_{t}) AS rejected_rows"
+    for t in TYPED_TABLES
+)
+
+REPAIR_TYPED_TABLES_SQL = f"""WITH {LOADED_TYPED_CTES_SQL}
+SELECT 'line_total_backfill' AS repair,
+       (SELECT count(*) FROM loaded_order_items WHERE totalitemprice_ngn IS NULL AND quantity * unitpriceatpurchase_ngn IS NOT NULL)
+           AS rows_changed
+UNION ALL SELECT 'rating_default', (SELECT count(*) FROM loaded_supplier WHERE supplierrating IS NULL)
+UNION ALL SELECT 'category_trim', (SELECT count(*) FROM loaded_products WHERE category <> trim(category, ' '))
+UNION ALL SELECT 'category_merge', (SELECT count(*) FROM loaded_products p JOIN repaired_products r USING (productid)
+                                    WHERE r.category <> trim(p.category, ' '))
+"""
+
+
+def _violations_sql() -> str:
+    parts = []
+    for table in TYPED_TABLES:
+        key = TYPED_KEYS[table]
+        parts.append(f"SELECT '{table}' AS table_name, 'key_null' AS rule, '{key}' AS column_name, "
+                     f"(SELECT count(*) FROM typed_{table} WHERE {key} IS NULL) AS violations")
+        parts.append(f"SELECT '{table}', 'key_repeat', '{key}', (SELECT coalesce(sum(n), 0) FROM "
+                     f"(SELECT count(*) AS n FROM typed_{table} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1))")
+        for c in TYPED_REQUIRED[table]:
+            parts.append(f"SELECT '{table}', 'not_null', '{c}', (SELECT count(*) FROM typed_{table} WHERE {c} IS NULL)")
+        for child, c, parent in TYPED_REFERENCES:
+            if child == table:
+                parts.append(f"SELECT '{table}', 'reference', '{c}', (SELECT count(*) FROM typed_{table} WHERE {c} IS NOT NULL "
+                             f"AND {c} NOT IN (SELECT {TYPED_KEYS[parent]} FROM typed_{parent} WHERE {TYPED_KEYS[parent]} IS NOT NULL))")
+        for c, limit in TYPED_WIDTHS[table].items():
+            parts.append(f"SELECT '{table}', 'width', '{c}', (SELECT count(*) FROM typed_{table} WHERE length({c}) > {limit})")
+    return "\nUNION ALL\n".join(parts)
+
+
+CONSTRAINT_VIOLATIONS_SQL = f"""WITH {LOADED_TYPED_CTES_SQL}
+{_violations_sql()}
+"""

@@ -109,3 +109,69 @@ TYPED_PARSERS = {
     "order_items": ("raw_order_items", typed_order_items),
 }
 """Typed table name -> (raw extract it reads, parser)."""
+
+
+# DuckDB statements of the typed tables over views named like the raw
+# extracts; reference implementations for tests.
+
+def _ts_sql(c: str) -> str:
+    return f"CASE WHEN regexp_matches({c}, '^\\d{{1,2}}/\\d{{1,2}}/\\d{{4}} \\d{{1,2}}:\\d{{2}}$') THEN try_strptime({c}, '%m/%d/%Y %H:%M') END"
+
+
+def _guarded_sql(c: str, precision: int, scale: int) -> str:
+    t = f"trim({c}, ' ')"
+    return (
+        f"CASE WHEN regexp_matches({t}, '^[+-]?[0-9]+(\\.[0-9]+)?$') "
+        f"THEN round(try_cast({t} AS DECIMAL(24,8)), {scale})::DECIMAL({precision},{scale}) END"
+    )
+
+
+def _int_sql(c: str) -> str:
+    t = f"trim({c}, ' ')"
+    return f"CASE WHEN regexp_matches({t}, '^[+-]?[0-9]+$') THEN try_cast({t} AS INTEGER) END"
+
+
+TYPED_CUSTOMERS_SQL = f"""
+SELECT customerid, city, {_ts_sql('registrationdate')} AS registrationdate, {_ts_sql('lastlogindate')} AS lastlogindate,
+       customersegment
+FROM raw_customers
+"""
+
+TYPED_ORDERS_SQL = f"""
+SELECT orderid, customerid, {_ts_sql('orderdate')} AS orderdate, {_ts_sql('shipdate')} AS shipdate,
+       CASE WHEN regexp_matches(expecteddeliverydate, '^\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}$')
+            THEN try_strptime(expecteddeliverydate, '%m/%d/%Y') END AS expecteddeliverydate,
+       {_ts_sql('actualdeliverydate')} AS actualdeliverydate,
+       orderstatus, shippingmethod,
+       try_cast(trim(nullif(shippingcost_ngn, ''), ' ') AS DECIMAL(15,4)) AS shippingcost_ngn,
+       shippingcity, nullif(paymentstatus, '') AS paymentstatus,
+       try_cast(trim(nullif(totalamount_ngn, ''), ' ') AS DECIMAL(15,4)) AS totalamount_ngn,
+       nullif(shippingtype, '') AS shippingtype
+FROM raw_orders
+"""
+
+TYPED_SUPPLIERS_SQL = """
+SELECT supplierid, suppliername,
+       CASE WHEN regexp_matches(trim(supplierrating, ' '), '^[0-9]+$') THEN try_cast(trim(supplierrating, ' ') AS INTEGER) END
+           AS supplierrating
+FROM raw_suppliers
+"""
+
+TYPED_PRODUCTS_SQL = f"""
+SELECT productid, productname, category, supplierid,
+       try_cast(trim(unitprice, ' ') AS DECIMAL(15,4)) AS unitprice_ngn,
+       {_int_sql('stockquantity')} AS stockquantity,
+       nullif(trim(productstatus, ' '), '') AS productstatus,
+       CASE WHEN regexp_matches(trim(launchdate, ' '), '^\\d{{4}}/\\d{{1,2}}/\\d{{1,2}}$')
+            THEN try_strptime(trim(launchdate, ' '), '%Y/%m/%d') END AS launchdate,
+       {_guarded_sql('weight_kg', 10, 2)} AS weight_kg
+FROM raw_products
+"""
+
+TYPED_ORDER_ITEMS_SQL = f"""
+SELECT orderitemid, orderid, productid, {_int_sql('quantity')} AS quantity,
+       {_guarded_sql('unitpriceatpurchase_ngn', 10, 2)} AS unitpriceatpurchase_ngn,
+       {_guarded_sql('totalitemprice_ngn', 10, 2)} AS totalitemprice_ngn,
+       nullif(trim(returnstatus, ' '), '') AS returnstatus
+FROM raw_order_items
+"""
