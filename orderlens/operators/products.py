@@ -4,7 +4,9 @@ Market lines are the silver lines of orders shipped to the market.  Lines
 are first counted per product id (a shuffle that Spark pre-aggregates
 map-side, so a product on a tenth of all lines is no hot spot); only those
 per-product counts meet the product table, whose repeated rows multiply
-them exactly as a line-level join would.
+them exactly as a line-level join would.  The per-product counts, one row
+per product, are checkpointed once and then feed the demand rank, the
+market total and the output, so the lines are read a single time.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from orderlens import MARKET
 from orderlens.functions.numbers import pct, pct_sql
 from orderlens.operators import cleanse
+from orderlens.session import materialize
 
 DEMAND_SHARE = 0.20
 """Products whose demand rank is within this top share count as high demand."""
@@ -34,10 +37,12 @@ def product_demand(silver_orders: DataFrame, silver_items: DataFrame, silver_pro
     """Per (productid, productname): line counts, rates, cancellation causes and demand rank."""
     lines = market_lines(silver_orders, silver_items, market)
     cancelled = F.col("orderstatus") == "CANCELLED"
-    per_id = lines.groupBy("productid").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(cancelled).alias("c"),
-        F.count_if(cancelled & (F.col("paymentstatus") != "PAID")).alias("c_unpaid"),
+    per_id = materialize(
+        lines.groupBy("productid").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(cancelled).alias("c"),
+            F.count_if(cancelled & (F.col("paymentstatus") != "PAID")).alias("c_unpaid"),
+        )
     )
     all_lines = per_id.agg(F.sum("n")).scalar()
     products = silver_products.select("productid", "productname", "productstatus", "stockhealth")

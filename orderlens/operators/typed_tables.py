@@ -17,51 +17,70 @@ from orderlens.sources import typed
 from orderlens.schemas import TYPED_KEYS, TYPED_REFERENCES, TYPED_REQUIRED, TYPED_TABLES, TYPED_WIDTHS
 
 
-def _reasons(table: str, rows: DataFrame) -> DataFrame:
-    """Distinct rows of one table with ``_reason`` set by the key and required-column rules."""
+def _unique_rows(table: str, rows: DataFrame) -> DataFrame:
+    """Distinct rows whose key is present and held by no other distinct row.
+
+    One grouping by key counts a key's distinct rows and keeps one of them;
+    when the count is one that row is the only version.  Spark combines
+    both partially before the shuffle, so a key held by a large share of
+    the rows is no hot spot, and no join back to the rows is needed.
+    """
+    key = TYPED_KEYS[table]
+    others = [c for c in rows.columns if c != key]
+    per_key = (
+        rows.dropDuplicates()
+        .filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_versions"), F.first(F.struct(*others)).alias("_row"))
+    )
+    return per_key.filter(F.col("_versions") == 1).select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*rows.columns)
+
+
+def _loaded(table: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
+    kept = _unique_rows(table, rows)
+    for column in TYPED_REQUIRED[table]:
+        kept = kept.filter(F.col(column).isNotNull())
+    for child, column, parent in TYPED_REFERENCES:
+        if child == table:
+            parent_keys = loaded[parent].select(F.col(TYPED_KEYS[parent]).alias(column))
+            kept = kept.join(parent_keys, column, "left_semi")
+    return kept.select(*rows.columns)
+
+
+def rejected_rows(table: str, rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """Distinct rows that were not loaded, with ``table_name``, the first failed rule as ``reason`` and the row as JSON."""
     key = TYPED_KEYS[table]
     distinct = rows.dropDuplicates()
+    rejected = distinct.join(kept.select(key), key, "left_anti")
     versions = distinct.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
-    checked = distinct.join(versions, key, "left")
+    flagged = rejected.join(versions, key, "left")
     reason = F.when(F.col(key).isNull(), F.lit("key_null")).when(F.col("_versions") > 1, F.lit("key_repeat"))
     for column in TYPED_REQUIRED[table]:
         reason = reason.when(F.col(column).isNull(), F.lit(f"not_null:{column}"))
-    return checked.withColumn("_reason", reason).drop("_versions").select(*rows.columns, "_reason")
-
-
-def _check_references(table: str, checked: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
-    for child, column, parent in TYPED_REFERENCES:
-        if child != table:
-            continue
-        parent_key = TYPED_KEYS[parent]
-        keys = loaded[parent].select(F.col(parent_key).alias("_parent"), F.lit(True).alias("_found"))
-        joined = checked.join(keys, F.col(column) == F.col("_parent"), "left")
-        reason = F.when(F.col("_reason").isNull() & F.col("_found").isNull(), F.lit(f"reference:{column}")).otherwise(F.col("_reason"))
-        checked = joined.withColumn("_reason", reason).drop("_parent", "_found")
-    return checked
+    refs = [column for child, column, _ in TYPED_REFERENCES if child == table]
+    reason = reason.otherwise(F.lit("reference:" + ",".join(refs)) if refs else F.lit("unknown"))
+    return flagged.select(F.lit(table).alias("table_name"), reason.alias("reason"), F.to_json(F.struct(*rows.columns)).alias("row"))
 
 
 def apply_load_rules(typed: dict[str, DataFrame], stage=None) -> dict[str, tuple[DataFrame, DataFrame]]:
     """Loaded and rejected rows per typed table, parents first.
 
-    Rejected rows carry ``table_name`` and ``reason``.  ``stage``, when
-    given, is called with (table, loaded rows) and returns the DataFrame
-    children should check against, so a job can write each parent and let
-    its children read the written table.
+    A row is loaded when its key is present and no other distinct row has
+    it, its required columns are filled and its references find a loaded
+    parent; exact repeats count once.  Rejected rows carry ``table_name``
+    and ``reason``.  ``stage``, when given, is called with (table, loaded
+    rows) and returns the DataFrame children should check against, so a
+    job can write each parent and let its children read the written table.
     """
     out: dict[str, tuple[DataFrame, DataFrame]] = {}
     loaded: dict[str, DataFrame] = {}
     for table in TYPED_TABLES:
         rows = typed[table]
-        checked = _check_references(table, _reasons(table, rows), loaded)
-        kept = checked.filter(F.col("_reason").isNull()).drop("_reason")
-        rejected = checked.filter(F.col("_reason").isNotNull()).select(
-            F.lit(table).alias("table_name"), F.col("_reason").alias("reason"), F.to_json(F.struct(*rows.columns)).alias("row")
-        )
+        kept = _loaded(table, rows, loaded)
         if stage is not None:
             kept = stage(table, kept)
         loaded[table] = kept
-        out[table] = (kept, rejected)
+        out[table] = (kept, rejected_rows(table, rows, kept))
     return out
 
 

@@ -53,3 +53,14 @@ def workspace(spark: SparkSession, source: str, *parts: str) -> str:
     """A folder under the shared folder for outputs derived from ``source``."""
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12] if "://" not in source else hashlib.sha1(source.encode()).hexdigest()[:12]
     return "/".join([shared_dir(spark), "orderlens", tag, *parts])
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for small intermediate results that several branches of a plan
+    read, so the large inputs behind them are scanned only once.  The data
+    goes to the shared checkpoint folder, so it survives lost executors.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
