@@ -8,21 +8,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _ntz(text: Column, fmt: str) -> Column:
-    """Text in ``fmt`` as timestamp_ntz, NULL when it is not a real calendar time.
-
-    The lenient parse decides validity; the exact parse then runs only on
-    valid text, so the wall-clock value never depends on the session zone.
+def _ntz(text: Column, fmt: str, on_error: str) -> Column:
+    """Text in ``fmt`` as timestamp_ntz.
+
+    With ``on_error='raise'`` one strict parse runs: an impossible date
+    fails the job (or, with ANSI mode off, gives NULL, which the caller
+    then rejects).  With ``'null'`` the lenient parse first decides
+    validity and the exact parse runs only on valid text, so the
+    wall-clock value never depends on the session time zone.
     """
+    if on_error == "raise":
+        return F.to_timestamp_ntz(text, F.lit(fmt))
     return F.when(F.try_to_timestamp(text, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(text, F.lit(fmt)))
 
 
 def _fail_on(text: Column, parsed: Column, what: str, on_error: str) -> Column:
+    """``parsed``, or a job failure where ``text`` is present but did not parse.
+
+    ``coalesce`` evaluates the parse once; the failure branch runs only
+    when it gave NULL.
+    """
     if on_error == "null":
         return parsed
     if on_error != "raise":
         raise ValueError(f"on_error must be 'raise' or 'null', not {on_error!r}")
-    return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit(f"cannot parse {what}: "), text))).otherwise(parsed)
+    return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(f"cannot parse {what}: "), text))))
 
 
 def timestamp_by_shape(
@@ -41,7 +51,7 @@ def timestamp_by_shape(
     """
     parsed = F.lit(None).cast("timestamp_ntz")
     for regex, fmt in reversed(shapes):
-        parsed = F.when(text.rlike(regex), _ntz(text, fmt)).otherwise(parsed)
+        parsed = F.when(text.rlike(regex), _ntz(text, fmt, on_error)).otherwise(parsed)
     if null_marker is not None:
         marked = text.contains(null_marker)
         checked = _fail_on(F.when(~marked, text), parsed, what, on_error)

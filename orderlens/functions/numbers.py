@@ -15,7 +15,7 @@ def _fail_on(text: Column, parsed: Column, what: str, on_error: str) -> Column:
         return parsed
     if on_error != "raise":
         raise ValueError(f"on_error must be 'raise' or 'null', not {on_error!r}")
-    return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit(f"cannot parse {what}: "), text))).otherwise(parsed)
+    return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(f"cannot parse {what}: "), text))))
 
 
 def parse_decimal(text: Column | str, on_error: str = "raise", what: str = "number") -> Column:
