@@ -241,11 +241,12 @@ def empty_completed_returns(raw_items: DataFrame) -> DataFrame:
 def reconcile_order_totals(silver_orders: DataFrame, silver_items: DataFrame) -> DataFrame:
     """Each order's stated total beside the sum of its line totals, and their difference.
 
-    Lines are summed per order before the join, so the join sees one row
-    per order on each side.
+    Lines are summed per order before the join.  Headers are partitioned by
+    order id once; that partitioning serves both their de-duplication (a
+    grouping on order id and more) and the join, so they shuffle only once.
     """
     keys = ["orderid", "paymentstatus", "discountamount_ngn", "totalamount_ngn"]
-    headers = silver_orders.select(*keys).distinct()
+    headers = silver_orders.select(*keys).repartition("orderid").dropDuplicates()
     sums = silver_items.groupBy("orderid").agg(F.sum("totalitemprice_ngn").cast("decimal(38,2)").alias("lines_total"))
     joined = headers.join(sums, "orderid", "left")
     return joined.select(*keys, "lines_total", (F.col("totalamount_ngn") - F.col("lines_total")).cast("decimal(38,2)").alias("difference"))
