@@ -34,15 +34,18 @@ def bronze_table(raw: DataFrame, entity: str) -> DataFrame:
     return raw.select(*cols)
 
 
-def load_bronze(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Replace the five bronze tables from the raw extracts; one row count per table."""
+def load_bronze(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
+    """Replace the five bronze tables from the raw extracts; one row count per table.
+
+    ``fmt='csv'`` reads headed CSV extracts by position instead of Parquet.
+    """
     pub = Publication(spark, target)
     run_id = new_run_id()
     paths = {}
     for raw_name in RAW_TABLES:
         entity = ENTITY_OF_RAW[raw_name]
         paths[entity] = pub.run_path(run_id, entity)
-        bronze_table(read_raw(spark, source, raw_name), entity).write.mode("overwrite").parquet(paths[entity])
+        bronze_table(read_raw(spark, source, raw_name, fmt), entity).write.mode("overwrite").parquet(paths[entity])
     pub.commit(run_id)
     return row_counts(spark, paths)
 
@@ -50,7 +53,9 @@ def load_bronze(spark: SparkSession, source: str, target: str) -> DataFrame:
 SILVER_ORDER = ("customers", "orders", "suppliers", "products", "order_items")
 
 
-def load_silver(spark: SparkSession, source: str, target: str, run_ts: dt.datetime | None = None) -> DataFrame:
+def load_silver(
+    spark: SparkSession, source: str, target: str, run_ts: dt.datetime | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Rebuild all five silver tables with one ingestion time and publish them together."""
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     pub = Publication(spark, target)
@@ -59,7 +64,7 @@ def load_silver(spark: SparkSession, source: str, target: str, run_ts: dt.dateti
     for table in SILVER_ORDER:
         raw_name, build = cleanse.SILVER_BUILDERS[table]
         paths[table] = pub.run_path(run_id, table)
-        build(read_raw(spark, source, raw_name), run_ts).write.mode("overwrite").parquet(paths[table])
+        build(read_raw(spark, source, raw_name, fmt), run_ts).write.mode("overwrite").parquet(paths[table])
     pub.commit(run_id)
     return row_counts(spark, paths)
 
@@ -137,7 +142,7 @@ def export_gold_csv(spark: SparkSession, target: str, views: tuple[str, ...] = G
     return out
 
 
-def refresh_all(spark: SparkSession, source: str, target: str) -> DataFrame:
+def refresh_all(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
     """Bronze load, silver load, gold publication and CSV export, in order; row counts per stage.
 
     Each stage's counts are taken before the next stage starts, and an
@@ -146,8 +151,8 @@ def refresh_all(spark: SparkSession, source: str, target: str) -> DataFrame:
     root = target.rstrip("/")
     reports = []
     stages = (
-        ("bronze", lambda: load_bronze(spark, source, f"{root}/bronze")),
-        ("silver", lambda: load_silver(spark, source, f"{root}/silver")),
+        ("bronze", lambda: load_bronze(spark, source, f"{root}/bronze", fmt)),
+        ("silver", lambda: load_silver(spark, source, f"{root}/silver", fmt=fmt)),
         ("gold", lambda: publish_gold_views(spark, f"{root}/silver")),
         ("export", lambda: export_gold_csv(spark, f"{root}/export").drop("path")),
     )

@@ -16,14 +16,24 @@ from orderlens.schemas import RAW_COLUMNS, raw_schema
 NULL_SENTINEL = "\\N"
 
 
-def raw_path(source: str, table: str) -> str:
-    return f"{source.rstrip('/')}/{table}.parquet"
+FORMATS = ("parquet", "csv")
 
 
-def read_raw(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """One raw extract from a source folder of Parquet tables."""
+def raw_path(source: str, table: str, fmt: str = "parquet") -> str:
+    return f"{source.rstrip('/')}/{table}.{fmt}"
+
+
+def read_raw(spark: SparkSession, source: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """One raw extract from a source folder: ``<table>.parquet``, or ``<table>.csv`` with ``fmt='csv'``.
+
+    A CSV extract may be one file or a folder of part files.
+    """
     if table not in RAW_COLUMNS:
         raise ValueError(f"unknown raw table {table!r}")
+    if fmt not in FORMATS:
+        raise ValueError(f"fmt must be one of {FORMATS}, not {fmt!r}")
+    if fmt == "csv":
+        return read_raw_csv(spark, raw_path(source, table, fmt), table)
     return spark.read.parquet(raw_path(source, table))
 
 

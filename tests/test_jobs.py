@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def test_failed_silver_load_keeps_previous_publication(spark, odd):
     broken = copy_source(odd)
     table = pq.read_table(os.path.join(broken, "raw_order_items.parquet")).to_pandas()
     table.loc[0, "quantity"] = "two"  # made-up unparseable quantity
-    pq.write_table(__import__("pyarrow").Table.from_pandas(table, preserve_index=False), os.path.join(broken, "raw_order_items.parquet"))
+    pq.write_table(pa.Table.from_pandas(table, preserve_index=False), os.path.join(broken, "raw_order_items.parquet"))
     with pytest.raises(Exception):
         refresh.load_silver(spark, broken, target)
     assert Publication(spark, target).current_run() == good
@@ -166,3 +167,16 @@ def test_city_daily_counts_survive_restart(spark, odd):
         F.count(F.lit(1)).alias("orders"), F.count_if(F.col("orderstatus") == "CANCELLED").alias("cancelled_orders"))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert got.agg(F.sum("orders")).first()[0] == orders.count()
+
+
+def test_csv_extracts_load_like_parquet(spark, odd):
+    csv_source = scratch()
+    for name in RAW_TABLES:
+        write_csv(read_raw(spark, odd, name), os.path.join(csv_source, f"{name}.csv"))
+    for name in RAW_TABLES:
+        back = read_raw(spark, csv_source, name, fmt="csv")
+        original = read_raw(spark, odd, name)
+        assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+    from_csv = {r.table_name: r.row_count for r in refresh.load_silver(spark, csv_source, scratch(), fmt="csv").collect()}
+    from_parquet = {r.table_name: r.row_count for r in refresh.load_silver(spark, odd, scratch()).collect()}
+    assert from_csv == from_parquet
