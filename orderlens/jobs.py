@@ -229,6 +229,14 @@ def supplier_fulfillment_all_markets(spark: SparkSession, source: str) -> DataFr
     return suppliers.supplier_fulfillment_all_markets(*_silver_tables(spark, source, "orders", "order_items", "products", "suppliers"))
 
 
+def supplier_return_rates(spark: SparkSession, source: str) -> DataFrame:
+    return suppliers.supplier_return_rates(*_silver_tables(spark, source, "orders", "order_items", "products", "suppliers"))
+
+
+def category_delay_profile(spark: SparkSession, source: str) -> DataFrame:
+    return delivery.category_delay_profile(*_silver_tables(spark, source, "orders", "order_items", "products"))
+
+
 def city_fulfillment_summary(spark: SparkSession, source: str) -> DataFrame:
     return delivery.city_fulfillment_summary(_silver(spark, source, "orders"))
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.numbers import exact_mean, mean_sql, pct, pct_sql
+from orderlens import MARKET
+from orderlens.functions.numbers import exact_mean, mean_sql, pct, pct_sql, population_stddev
 from orderlens.operators import cleanse
 from orderlens.operators.customers import order_delay, threshold_value
 
@@ -71,6 +72,40 @@ def approx_monthly_active_customers(silver_orders: DataFrame) -> DataFrame:
     return summary.select("shippingcity", "order_month", "orders", bounded.cast("long").alias("approx_customers"))
 
 
+def category_delay_profile(
+    silver_orders: DataFrame, silver_items: DataFrame, silver_products: DataFrame, market: str = MARKET
+) -> DataFrame:
+    """Per product category: dated market lines, mean and population deviation of delay, late lines and share.
+
+    Finds the categories whose deliveries run late.  A line is late when its
+    order's delay exceeds the global lateness threshold.  Delay counts,
+    sums and sums of squares are taken per product first and add up
+    exactly after the product join.
+    """
+    delay = order_delay()
+    threshold = threshold_value(silver_orders)
+    orders = silver_orders.filter(F.col("shippingcity") == market).select("orderid", delay.alias("delay"), (delay > threshold).alias("late"))
+    lines = silver_items.select("orderid", "productid").join(orders, "orderid")
+    per_product = lines.groupBy("productid").agg(
+        F.count("delay").alias("dated"),
+        F.sum("delay").alias("s"),
+        F.sum(F.col("delay").cast("long") * F.col("delay")).alias("ss"),
+        F.count_if("late").alias("late"),
+    )
+    joined = per_product.join(silver_products.select("productid", "category"), "productid")
+    summary = joined.groupBy("category").agg(
+        F.sum("dated").alias("dated_lines"), F.sum("s").alias("s"), F.sum("ss").alias("ss"), F.sum("late").alias("late_lines")
+    )
+    return summary.select(
+        "category",
+        "dated_lines",
+        exact_mean(F.col("s"), F.col("dated_lines")).alias("avg_delay"),
+        F.when(F.col("dated_lines") > 0, population_stddev(F.col("dated_lines"), F.col("s"), F.col("ss"))).alias("stddev_delay"),
+        "late_lines",
+        pct(F.col("late_lines"), F.col("dated_lines")).alias("late_share"),
+    )
+
+
 # DuckDB statements over views named like the raw extracts; reference
 # implementations for tests.
 
@@ -85,3 +120,15 @@ SELECT shippingcity, count(*) AS total_orders,
        count(*) FILTER (WHERE d > (SELECT t FROM threshold)) AS late_orders
 FROM dated GROUP BY shippingcity
 """
+
+CATEGORY_DELAY_PROFILE_SQL = f"""WITH {cleanse.SILVER_CTES_SQL},
+dated AS (SELECT *, date_diff('day', expecteddeliverydate, actualdeliverydate::DATE) AS d FROM silver_orders),
+threshold AS (SELECT {mean_sql('sum(d)', 'count(d)', 1)} AS t FROM dated WHERE d >= 0)
+SELECT p.category, count(o.d) AS dated_lines, {mean_sql('sum(o.d)', 'count(o.d)')} AS avg_delay,
+       round(stddev_pop(o.d), 2) AS stddev_delay,
+       count(*) FILTER (WHERE o.d > (SELECT t FROM threshold)) AS late_lines,
+       {pct_sql("count(*) FILTER (WHERE o.d > (SELECT t FROM threshold))", 'count(o.d)')} AS late_share
+FROM dated o JOIN silver_order_items i USING (orderid) JOIN silver_products p USING (productid)
+WHERE o.shippingcity = 'Port Harcourt'
+GROUP BY p.category
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens import MARKET
 from orderlens.functions.dates import delay_days
+from orderlens.functions.numbers import pct, pct_sql
 from orderlens.operators import cleanse
 from orderlens.operators.products import market_lines
 
@@ -81,6 +82,39 @@ def supplier_fulfillment_all_markets(
     return _scorecard(lines, silver_products, silver_suppliers, ("shippingcity",)).select("shippingcity", "supplierid", *SCORECARD_COLUMNS)
 
 
+def supplier_return_rates(
+    silver_orders: DataFrame, silver_items: DataFrame, silver_products: DataFrame, silver_suppliers: DataFrame, market: str = MARKET
+) -> DataFrame:
+    """Per supplier and month of order: market lines, completed and approved returns, and the return rate.
+
+    Follows return problems over time.  Lines are counted per (month,
+    product) before meeting products and suppliers, as in the scorecard.
+    """
+    orders = silver_orders.filter(F.col("shippingcity") == market).select(
+        "orderid", F.trunc(F.col("orderdate"), "month").alias("order_month")
+    )
+    lines = silver_items.select("orderid", "productid", "returnstatus").join(orders, "orderid")
+    per_product = lines.groupBy("order_month", "productid").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("returnstatus") == "Completed").alias("completed"),
+        F.count_if(F.col("returnstatus") == "Approved").alias("approved"),
+    )
+    joined = per_product.join(silver_products.select("productid", "supplierid"), "productid").join(
+        silver_suppliers.select("supplierid"), "supplierid"
+    )
+    summary = joined.groupBy("supplierid", "order_month").agg(
+        F.sum("n").alias("market_lines"), F.sum("completed").alias("completed_returns"), F.sum("approved").alias("approved_returns")
+    )
+    return summary.select(
+        "supplierid",
+        "order_month",
+        "market_lines",
+        "completed_returns",
+        "approved_returns",
+        pct(F.col("completed_returns") + F.col("approved_returns"), F.col("market_lines")).alias("return_rate"),
+    )
+
+
 # DuckDB statements over views named like the raw extracts; reference
 # implementations for tests.
 
@@ -112,3 +146,16 @@ FROM joined GROUP BY ALL
 
 SUPPLIER_FULFILLMENT_SQL = _scorecard_sql("o.shippingcity = 'Port Harcourt'", "")
 SUPPLIER_FULFILLMENT_ALL_MARKETS_SQL = _scorecard_sql("o.shippingcity IS NOT NULL", "shippingcity")
+
+SUPPLIER_RETURN_RATES_SQL = f"""WITH {cleanse.SILVER_CTES_SQL}
+SELECT p.supplierid, date_trunc('month', o.orderdate)::DATE AS order_month, count(*) AS market_lines,
+       count(*) FILTER (WHERE i.returnstatus = 'Completed') AS completed_returns,
+       count(*) FILTER (WHERE i.returnstatus = 'Approved') AS approved_returns,
+       {pct_sql("count(*) FILTER (WHERE i.returnstatus IN ('Completed', 'Approved'))", 'count(*)')} AS return_rate
+FROM silver_orders o
+JOIN silver_order_items i USING (orderid)
+JOIN silver_products p USING (productid)
+JOIN silver_suppliers s USING (supplierid)
+WHERE o.shippingcity = 'Port Harcourt'
+GROUP BY ALL
+"""

@@ -40,6 +40,8 @@ CASES = {
     "supplier_fulfillment": suppliers.SUPPLIER_FULFILLMENT_SQL,
     "supplier_fulfillment_all_markets": suppliers.SUPPLIER_FULFILLMENT_ALL_MARKETS_SQL,
     "city_fulfillment_summary": delivery.CITY_FULFILLMENT_SUMMARY_SQL,
+    "supplier_return_rates": suppliers.SUPPLIER_RETURN_RATES_SQL,
+    "category_delay_profile": delivery.CATEGORY_DELAY_PROFILE_SQL,
 }
 
 SILVER = {
