@@ -6,7 +6,8 @@ map-side, so a product on a tenth of all lines is no hot spot); only those
 per-product counts meet the product table, whose repeated rows multiply
 them exactly as a line-level join would.  The per-product counts, one row
 per product, are checkpointed once and then feed the demand rank, the
-market total and the output, so the lines are read a single time.
+market total and the output, so the lines are read a single time (views,
+which must recompute on every read, skip the checkpoint).
 """
 
 from __future__ import annotations
@@ -33,17 +34,24 @@ def market_lines(silver_orders: DataFrame, silver_items: DataFrame, market: str
     return orders.join(silver_items.select("orderid", "productid", "returnstatus"), "orderid")
 
 
-def product_demand(silver_orders: DataFrame, silver_items: DataFrame, silver_products: DataFrame, market: str = MARKET) -> DataFrame:
-    """Per (productid, productname): line counts, rates, cancellation causes and demand rank."""
+def product_demand(
+    silver_orders: DataFrame, silver_items: DataFrame, silver_products: DataFrame, market: str = MARKET, checkpoint: bool = True
+) -> DataFrame:
+    """Per (productid, productname): line counts, rates and cancellation causes.
+
+    With ``checkpoint`` the per-product counts are computed once and read by
+    every branch; without it (for views that must recompute on each read)
+    each branch recomputes them from the lines.
+    """
     lines = market_lines(silver_orders, silver_items, market)
     cancelled = F.col("orderstatus") == "CANCELLED"
-    per_id = materialize(
-        lines.groupBy("productid").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(cancelled).alias("c"),
-            F.count_if(cancelled & (F.col("paymentstatus") != "PAID")).alias("c_unpaid"),
-        )
+    per_id = lines.groupBy("productid").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(cancelled).alias("c"),
+        F.count_if(cancelled & (F.col("paymentstatus") != "PAID")).alias("c_unpaid"),
     )
+    if checkpoint:
+        per_id = materialize(per_id)
     all_lines = per_id.agg(F.sum("n")).scalar()
     products = silver_products.select("productid", "productname", "productstatus", "stockhealth")
     joined = per_id.join(products, "productid")
@@ -93,9 +101,15 @@ def with_demand_rank(groups: DataFrame, measure: str = "total_orders") -> DataFr
 
 
 def _high_demand_cancelled(
-    silver_orders: DataFrame, silver_items: DataFrame, silver_products: DataFrame, market: str, top: float, min_rate: float
+    silver_orders: DataFrame,
+    silver_items: DataFrame,
+    silver_products: DataFrame,
+    market: str,
+    top: float,
+    min_rate: float,
+    checkpoint: bool = True,
 ) -> DataFrame:
-    ranked = with_demand_rank(product_demand(silver_orders, silver_items, silver_products, market))
+    ranked = with_demand_rank(product_demand(silver_orders, silver_items, silver_products, market, checkpoint))
     return ranked.filter((F.col("demand_rank") <= top) & (F.col("cancel_rate_percent") > min_rate))
 
 
@@ -106,12 +120,13 @@ def top_demand_cancelled_products(
     market: str = MARKET,
     top: float = DEMAND_SHARE,
     min_rate: float = MIN_CANCEL_RATE,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """High-demand market products with a high cancellation rate, split by cause.
 
     Sorted by cancelled lines, rate and payment cancellations, descending.
     """
-    rows = _high_demand_cancelled(silver_orders, silver_items, silver_products, market, top, min_rate)
+    rows = _high_demand_cancelled(silver_orders, silver_items, silver_products, market, top, min_rate, checkpoint)
     return rows.orderBy(
         F.col("cancelled_lines").desc(), F.col("cancel_rate_percent").desc(), F.col("payment_issue_cancels").desc(), "productid"
     ).select(
@@ -135,9 +150,10 @@ def product_cancellation_ranking(
     market: str = MARKET,
     top: float = DEMAND_SHARE,
     min_rate: float = MIN_CANCEL_RATE,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """The same products, by rate descending and then cancelled lines ascending."""
-    rows = _high_demand_cancelled(silver_orders, silver_items, silver_products, market, top, min_rate)
+    rows = _high_demand_cancelled(silver_orders, silver_items, silver_products, market, top, min_rate, checkpoint)
     return rows.orderBy(F.col("cancel_rate_percent").desc(), F.col("cancelled_lines").asc(), "productid").select(
         "productid",
         "productname",

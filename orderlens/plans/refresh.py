@@ -85,7 +85,9 @@ def gold_views(spark: SparkSession, silver_root: str) -> dict[str, DataFrame]:
         raise FileNotFoundError(f"no silver tables published under {silver_root}")
     t = {name: pub.read(name, run_id) for name in SILVER_ORDER}
     return {
-        "top_demand_cancelled_products": products.top_demand_cancelled_products(t["orders"], t["order_items"], t["products"]),
+        "top_demand_cancelled_products": products.top_demand_cancelled_products(
+            t["orders"], t["order_items"], t["products"], checkpoint=False
+        ),
         "customer_behavior_metrics_cohort_view": customers.cohort_behavior(t["orders"], t["customers"]),
         "supplier_fulfillment_metrics_portharcourt_view": suppliers.supplier_fulfillment(
             t["orders"], t["order_items"], t["products"], t["suppliers"]
