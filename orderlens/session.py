@@ -64,3 +64,22 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cluster_conf(total_cores: int, partition_mb: int = 256) -> dict[str, str]:
+    """Settings for a large cluster with ``total_cores`` executor cores in all.
+
+    Shuffles start with about three partitions per core and adaptive
+    execution merges them towards ``partition_mb`` each; scans split files
+    into pieces of the same size, so a task's input fits in executor memory
+    whatever the table size.
+    """
+    size = f"{partition_mb}m"
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": size,
+    }
