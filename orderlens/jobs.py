@@ -161,16 +161,23 @@ def load_silver(spark: SparkSession, source: str) -> DataFrame:
     return refresh.load_silver(spark, source, workspace(spark, source, "silver"))
 
 
-def publish_gold_views(spark: SparkSession, source: str) -> DataFrame:
+def _published_silver(spark: SparkSession, source: str) -> str:
+    """The silver publication of ``source``, loading it first if there is none yet."""
     silver_root = workspace(spark, source, "silver")
-    refresh.load_silver(spark, source, silver_root).collect()
-    return refresh.publish_gold_views(spark, silver_root)
+    if Publication(spark, silver_root).current_run() is None:
+        refresh.load_silver(spark, source, silver_root).collect()
+    return silver_root
+
+
+def publish_gold_views(spark: SparkSession, source: str) -> DataFrame:
+    """Register the gold views over the latest silver publication of ``source``."""
+    return refresh.publish_gold_views(spark, _published_silver(spark, source))
 
 
 def export_gold_csv(spark: SparkSession, source: str) -> DataFrame:
-    silver_root = workspace(spark, source, "silver")
-    refresh.load_silver(spark, source, silver_root).collect()
-    refresh.publish_gold_views(spark, silver_root).collect()
+    """Export the gold views of ``source`` as CSV, publishing them first if this session has none."""
+    if not all(spark.catalog.tableExists(name) for name in refresh.GOLD_VIEWS):
+        refresh.publish_gold_views(spark, _published_silver(spark, source)).collect()
     return refresh.export_gold_csv(spark, workspace(spark, source, "export"))
 
 
