@@ -175,9 +175,8 @@ def publish_gold_views(spark: SparkSession, source: str) -> DataFrame:
 
 
 def export_gold_csv(spark: SparkSession, source: str) -> DataFrame:
-    """Export the gold views of ``source`` as CSV, publishing them first if this session has none."""
-    if not all(spark.catalog.tableExists(name) for name in refresh.GOLD_VIEWS):
-        refresh.publish_gold_views(spark, _published_silver(spark, source)).collect()
+    """Register the gold views of ``source`` (a cheap, lazy step) and export them as CSV."""
+    refresh.publish_gold_views(spark, _published_silver(spark, source))
     return refresh.export_gold_csv(spark, workspace(spark, source, "export"))
 
 
