@@ -100,6 +100,18 @@ def with_demand_rank(groups: DataFrame, measure: str = "total_orders") -> DataFr
     return groups.join(ranks, measure)
 
 
+def with_sales_rank(groups: DataFrame, measure: str, name: str = "sales_rank") -> DataFrame:
+    """Add ``name``: 1 + the number of groups whose ``measure`` is strictly greater (SQL ``rank``).
+
+    Like :func:`with_demand_rank`, the ordered window runs over a histogram
+    of the measure, not over the groups.
+    """
+    hist = groups.groupBy(measure).agg(F.count(F.lit(1)).alias("_groups"))
+    before = Window.orderBy(F.col(measure).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = hist.select(measure, (F.coalesce(F.sum("_groups").over(before), F.lit(0)) + 1).alias(name))
+    return groups.join(ranks, measure)
+
+
 def _high_demand_cancelled(
     silver_orders: DataFrame,
     silver_items: DataFrame,

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from orderlens import MARKET
 from orderlens.functions.numbers import pct
+from orderlens.operators.products import with_sales_rank
+from orderlens.session import materialize
 
 TOP_SELLERS = 10
 """How many best-selling products the report follows (ties at the cut are kept)."""
@@ -26,22 +28,25 @@ def stockout_frequency_top_sellers(
     """Per month and top-selling market product: lines, cancelled lines, stock-out lines and their share.
 
     Lines are counted per (month, product) first, which Spark pre-aggregates
-    map-side; products enter as one row per id (a product listed twice is
-    out of stock if any of its rows says so).  Best sellers are ranked on
-    the per-product totals, one row per product.
+    map-side; these counts (small: months times products) are checkpointed
+    once because both the ranking and the output read them.  Products enter as one row per id (a product listed twice is
+    out of stock if any of its rows says so, and takes its first name in
+    sort order).  Best sellers are ranked on
+    a histogram of the per-product totals, so no window sees every product.
     """
     orders = silver_orders.filter(F.col("shippingcity") == market).select(
         "orderid", F.trunc(F.col("orderdate"), "month").alias("order_month"), (F.col("orderstatus") == "CANCELLED").alias("cancelled")
     )
     lines = silver_items.select("orderid", "productid").join(orders, "orderid")
-    monthly = lines.groupBy("order_month", "productid").agg(F.count(F.lit(1)).alias("lines"), F.count_if("cancelled").alias("cancelled_lines"))
+    monthly = materialize(
+        lines.groupBy("order_month", "productid").agg(F.count(F.lit(1)).alias("lines"), F.count_if("cancelled").alias("cancelled_lines"))
+    )
     stock = silver_products.groupBy("productid").agg(
-        F.first("productname", ignorenulls=True).alias("productname"),
+        F.min("productname").alias("productname"),
         F.max((F.col("productstatus") == "OUTOFSTOCK") | (F.col("stockquantity") <= 0)).alias("stocked_out"),
     )
     totals = monthly.groupBy("productid").agg(F.sum("lines").alias("product_lines"))
-    ranked = totals.withColumn("sales_rank", F.rank().over(Window.orderBy(F.col("product_lines").desc())))
-    sellers = ranked.filter(F.col("sales_rank") <= top)
+    sellers = with_sales_rank(totals, "product_lines").filter(F.col("sales_rank") <= top)
     rows = monthly.join(sellers, "productid").join(stock, "productid", "left")
     stockout_lines = F.when(F.coalesce(F.col("stocked_out"), F.lit(False)), F.col("cancelled_lines")).otherwise(F.lit(0))
     per_month = rows.select(
