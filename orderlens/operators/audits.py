@@ -238,14 +238,18 @@ def empty_completed_returns(raw_items: DataFrame) -> DataFrame:
     return raw_items.filter(cond).select(*ITEM_COLUMNS)
 
 
-def reconcile_order_totals(silver_orders: DataFrame, silver_items: DataFrame) -> DataFrame:
+def reconcile_order_totals(silver_orders: DataFrame, silver_items: DataFrame, order_ids: list[str] | None = None) -> DataFrame:
     """Each order's stated total beside the sum of its line totals, and their difference.
 
-    Lines are summed per order before the join.  Headers are partitioned by
+    ``order_ids`` limits the check to a few orders under review; the filter
+    reaches both scans.  Lines are summed per order before the join.  Headers are partitioned by
     order id once; that partitioning serves both their de-duplication (a
     grouping on order id and more) and the join, so they shuffle only once.
     """
     keys = ["orderid", "paymentstatus", "discountamount_ngn", "totalamount_ngn"]
+    if order_ids is not None:
+        silver_orders = silver_orders.filter(F.col("orderid").isin(list(order_ids)))
+        silver_items = silver_items.filter(F.col("orderid").isin(list(order_ids)))
     headers = silver_orders.select(*keys).repartition("orderid").dropDuplicates()
     sums = silver_items.groupBy("orderid").agg(F.sum("totalitemprice_ngn").cast("decimal(38,2)").alias("lines_total"))
     joined = headers.join(sums, "orderid", "left")

@@ -12,12 +12,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens import MARKET
 from orderlens.functions.dates import delay_days
 from orderlens.functions.numbers import exact_mean, mean_sql, pct, pct_sql, population_stddev
 from orderlens.operators import typed_tables
 
-MARKET_FOLDED = "port harcourt"
-"""The market, lower-cased, as this track compares cities."""
 NEW_CUSTOMER_CUTOFF = dt.datetime(2024, 3, 1)
 LATE_DAYS = 3
 MAX_ABS_DELAY = 30
@@ -28,8 +27,9 @@ def _lower(c: str) -> Column:
     return F.lower(F.col(c))
 
 
-def _market(orders: DataFrame) -> DataFrame:
-    return orders.filter(_lower("shippingcity") == MARKET_FOLDED)
+def _market(orders: DataFrame, market: str = MARKET) -> DataFrame:
+    """Orders whose lower-cased shipping city is the lower-cased market (no trimming)."""
+    return orders.filter(_lower("shippingcity") == market.lower())
 
 
 def _delay() -> Column:
@@ -73,30 +73,30 @@ def out_of_stock_products(products: DataFrame) -> DataFrame:
 
 
 def stockout_cancellations(
-    orders: DataFrame, items: DataFrame, products: DataFrame, min_orders: int = MIN_STOCKOUT_ORDERS
+    orders: DataFrame, items: DataFrame, products: DataFrame, min_orders: int = MIN_STOCKOUT_ORDERS, market: str = MARKET
 ) -> DataFrame:
     """Distinct cancelled market orders per name and category of out-of-stock products."""
     stocked_out = products.filter(_lower("productstatus") == "outofstock").select("productid", "productname", "category")
-    cancelled = _market(orders).filter(_lower("orderstatus") == "cancelled").select("orderid")
+    cancelled = _market(orders, market).filter(_lower("orderstatus") == "cancelled").select("orderid")
     lines = items.select("orderid", "productid").join(cancelled, "orderid").join(stocked_out, "productid")
     counted = lines.groupBy("productname", "category").agg(F.count_distinct("orderid").alias("cancelledorders"))
     return counted.filter(F.col("cancelledorders") > min_orders).orderBy(F.col("cancelledorders").desc(), "productname", "category")
 
 
-def market_order_totals(orders: DataFrame) -> DataFrame:
-    return _market(orders).agg(
+def market_order_totals(orders: DataFrame, market: str = MARKET) -> DataFrame:
+    return _market(orders, market).agg(
         F.count(F.lit(1)).alias("totalorders"),
         F.count_if(_lower("orderstatus") == "cancelled").alias("cancelledorders"),
     )
 
 
-def average_market_stock(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+def average_market_stock(orders: DataFrame, items: DataFrame, products: DataFrame, market: str = MARKET) -> DataFrame:
     """Mean stock of the products on market lines, so weighted by demand.
 
     Lines are counted per product first; the mean is then the count-weighted
     mean over the product rows they join.
     """
-    market_ids = _market(orders).select("orderid")
+    market_ids = _market(orders, market).select("orderid")
     per_product = items.select("orderid", "productid").join(market_ids, "orderid").groupBy("productid").agg(F.count(F.lit(1)).alias("n"))
     joined = per_product.join(products.select("productid", "stockquantity"), "productid")
     stocked = F.col("stockquantity").isNotNull()
@@ -136,12 +136,14 @@ def trimmed_delay_by_shipping_method(orders: DataFrame, max_abs: int = MAX_ABS_D
     return _delay_stats(orders, F.abs(F.col("delay")) <= max_abs, "avg_delay_capped", "stddev_delay_capped")
 
 
-def _new_market_orders(orders: DataFrame, customers: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    return _market(orders).join(_new_customers(customers, cutoff), "customerid")
+def _new_market_orders(orders: DataFrame, customers: DataFrame, cutoff: dt.datetime, market: str = MARKET) -> DataFrame:
+    return _market(orders, market).join(_new_customers(customers, cutoff), "customerid")
 
 
-def new_customer_cancellation_rate(orders: DataFrame, customers: DataFrame, cutoff: dt.datetime = NEW_CUSTOMER_CUTOFF) -> DataFrame:
-    kept = _new_market_orders(orders, customers, cutoff)
+def new_customer_cancellation_rate(
+    orders: DataFrame, customers: DataFrame, cutoff: dt.datetime = NEW_CUSTOMER_CUTOFF, market: str = MARKET
+) -> DataFrame:
+    kept = _new_market_orders(orders, customers, cutoff, market)
     summary = kept.agg(F.count(F.lit(1)).alias("n"), F.count_if(_lower("orderstatus") == "cancelled").alias("c"))
     return summary.select(pct(F.col("c"), F.col("n")).alias("cancellation_rate"))
 
@@ -155,9 +157,11 @@ def delay_bucket(delay: Column) -> Column:
     )
 
 
-def delay_buckets(orders: DataFrame, customers: DataFrame, cutoff: dt.datetime = NEW_CUSTOMER_CUTOFF) -> DataFrame:
+def delay_buckets(
+    orders: DataFrame, customers: DataFrame, cutoff: dt.datetime = NEW_CUSTOMER_CUTOFF, market: str = MARKET
+) -> DataFrame:
     """New customers' dated market orders per delay bucket and lower-cased status."""
-    kept = _dated(_new_market_orders(orders, customers, cutoff))
+    kept = _dated(_new_market_orders(orders, customers, cutoff, market))
     return kept.groupBy(delay_bucket(_delay()).alias("delay_bucket"), _lower("orderstatus").alias("orderstatus")).agg(
         F.count(F.lit(1)).alias("total_orders")
     )
@@ -170,7 +174,11 @@ def delay_histogram(orders: DataFrame) -> DataFrame:
 
 
 def repeat_rate_by_delay(
-    orders: DataFrame, customers: DataFrame, cutoff: dt.datetime = NEW_CUSTOMER_CUTOFF, late_days: int = LATE_DAYS
+    orders: DataFrame,
+    customers: DataFrame,
+    cutoff: dt.datetime = NEW_CUSTOMER_CUTOFF,
+    late_days: int = LATE_DAYS,
+    market: str = MARKET,
 ) -> DataFrame:
     """Repeat-purchase rate of new customers with and without a delivery over ``late_days`` late.
 
@@ -178,7 +186,7 @@ def repeat_rate_by_delay(
     customer; only customers with both meet in the final join.
     """
     new = _new_customers(customers, cutoff)
-    market_counts = _market(orders).groupBy("customerid").agg(F.count(F.lit(1)).alias("total_orders"))
+    market_counts = _market(orders, market).groupBy("customerid").agg(F.count(F.lit(1)).alias("total_orders"))
     delivered = _dated(orders.filter(_lower("orderstatus").isin("delivered", "shipped")))
     delays = delivered.groupBy("customerid").agg(F.max(F.when(_delay() > late_days, 1).otherwise(0)).alias("had_delay"))
     joined = new.join(market_counts, "customerid").join(delays, "customerid")
@@ -200,13 +208,14 @@ def supplier_constraints_new_customers(
     orders: DataFrame,
     customers: DataFrame,
     cutoff: dt.datetime = NEW_CUSTOMER_CUTOFF,
+    market: str = MARKET,
 ) -> DataFrame:
     """Supplier scorecard over new customers' market lines: distinct products, stock-outs, cancellations, returns.
 
     Lines are reduced to counts per product before meeting products and
     suppliers; the distinct-product count is exact.
     """
-    kept_orders = _new_market_orders(orders, customers, cutoff)
+    kept_orders = _new_market_orders(orders, customers, cutoff, market)
     cancelled = _lower("orderstatus") == "cancelled"
     late = F.col("actualdeliverydate") > F.col("expecteddeliverydate")
     returns = F.lower(F.col("returnstatus"))
@@ -243,10 +252,10 @@ def supplier_constraints_new_customers(
     return card.orderBy(F.col("cancelledduetostockout").desc(), F.col("productsoutofstock").desc(), "supplierid")
 
 
-def category_cancellation_summary(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+def category_cancellation_summary(orders: DataFrame, items: DataFrame, products: DataFrame, market: str = MARKET) -> DataFrame:
     """Per standardized category: market lines, cancelled and stock-out lines, distinct products, cancel rate."""
-    market = _market(orders).select("orderid", (_lower("orderstatus") == "cancelled").alias("cancelled"))
-    per_product = items.select("orderid", "productid").join(market, "orderid").groupBy("productid").agg(
+    market_orders = _market(orders, market).select("orderid", (_lower("orderstatus") == "cancelled").alias("cancelled"))
+    per_product = items.select("orderid", "productid").join(market_orders, "orderid").groupBy("productid").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("cancelled").alias("c")
     )
     joined = per_product.join(products.select("productid", "category", "productstatus"), "productid")

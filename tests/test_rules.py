@@ -339,3 +339,18 @@ def test_unknown_raw_table_is_refused(spark):
         read_raw(spark, "/nowhere", "raw_everything")
     with pytest.raises(AnalysisException):
         read_raw(spark, "/nowhere", "raw_orders")
+
+
+def test_reconcile_can_focus_on_given_orders(spark):
+    orders = raw(spark, "raw_orders", [{"orderid": "O1", "totalamount_ngn": "30"}, {"orderid": "O2", "totalamount_ngn": "5"}])
+    items = raw(spark, "raw_order_items", [
+        {"orderitemid": "I1", "orderid": "O1", "quantity": "1", "unitpriceatpurchase_ngn": "10", "totalitemprice_ngn": "10"},
+        {"orderitemid": "I2", "orderid": "O1", "quantity": "2", "unitpriceatpurchase_ngn": "10", "totalitemprice_ngn": None}])
+    got = audits.reconcile_order_totals(cleanse.silver_orders(orders), cleanse.silver_order_items(items), order_ids=["O1"]).collect()
+    assert [(r.orderid, r.lines_total, r.difference) for r in got] == [("O1", Decimal("30.00"), Decimal("0.00"))]
+
+
+def test_typed_reports_take_another_market(spark):
+    orders = _typed_orders(spark, [{"orderid": "O1", "city": "LAGOS", "status": "Cancelled"}, {"orderid": "O2"}])
+    lagos = typed_reports.market_order_totals(orders, market="Lagos").first()
+    assert (lagos.totalorders, lagos.cancelledorders) == (1, 1)
