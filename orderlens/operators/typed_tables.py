@@ -136,36 +136,39 @@ def repair_counts(loaded: dict[str, DataFrame]) -> DataFrame:
 def constraint_violations(typed: dict[str, DataFrame]) -> DataFrame:
     """Violations of declared keys, required columns, references and widths, per table, rule and column.
 
-    Each table is scanned by one aggregation for the row-local rules; key
-    repeats are a grouping by key and references an anti-join against the
-    parent's distinct keys.  Zero counts are reported too.
+    Each table is read once for its own rules: one grouping by key counts
+    the rows of every key together with their row-local violations, and a
+    second, tiny aggregation adds the groups up (NULL keys form one group,
+    keys on two or more rows are the repeats).  Partial aggregation keeps
+    a key held by a large share of the rows cheap.  References are an
+    anti-join against the parent's distinct keys.  Zero counts are kept.
     """
     frames = []
     for table in TYPED_TABLES:
         df = typed[table]
         key = TYPED_KEYS[table]
-        checks: list[tuple[str, str, object]] = [("key_null", key, F.col(key).isNull())]
-        checks += [("not_null", c, F.col(c).isNull()) for c in TYPED_REQUIRED[table]]
+        checks: list[tuple[str, str, object]] = [("not_null", c, F.col(c).isNull()) for c in TYPED_REQUIRED[table]]
         checks += [("width", c, F.length(F.col(c)) > limit) for c, limit in TYPED_WIDTHS[table].items()]
-        local = df.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])
+        totals = per_key.agg(
+            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("key_null"),
+            F.coalesce(F.sum(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), F.col("_n"))), F.lit(0)).cast("long").alias("key_repeat"),
+            *[F.coalesce(F.sum(f"c{i}"), F.lit(0)).cast("long").alias(f"c{i}") for i in range(len(checks))],
+        )
+        entries = [("key_null", key, "key_null"), ("key_repeat", key, "key_repeat")]
+        entries += [(rule, column, f"c{i}") for i, (rule, column, _) in enumerate(checks)]
         frames.append(
-            local.select(
+            totals.select(
                 F.explode(
                     F.array(
                         *[
-                            F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), F.col(f"c{i}").alias("violations"))
-                            for i, (rule, column, _) in enumerate(checks)
+                            F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), F.col(measure).alias("violations"))
+                            for rule, column, measure in entries
                         ]
                     )
                 ).alias("v")
             ).select(F.lit(table).alias("table_name"), "v.rule", "v.column_name", "v.violations")
         )
-        repeats = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-        frames.append(
-            repeats.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")).select(
-                F.lit(table).alias("table_name"), F.lit("key_repeat").alias("rule"), F.lit(key).alias("column_name"), "violations"
-            )
-        )
         for child, column, parent in TYPED_REFERENCES:
             if child != table:
                 continue
