@@ -17,8 +17,8 @@ from orderlens.sources import typed
 from orderlens.schemas import TYPED_KEYS, TYPED_REFERENCES, TYPED_REQUIRED, TYPED_TABLES, TYPED_WIDTHS
 
 
-def _unique_rows(table: str, rows: DataFrame) -> DataFrame:
-    """Distinct rows whose key is present and held by no other distinct row.
+def _unique_rows(table: str, distinct: DataFrame) -> DataFrame:
+    """Rows of ``distinct`` (already free of exact repeats) whose key is present and held by no other row.
 
     One grouping by key counts a key's distinct rows and keeps one of them;
     when the count is one that row is the only version.  Spark combines
@@ -26,14 +26,13 @@ def _unique_rows(table: str, rows: DataFrame) -> DataFrame:
     the rows is no hot spot, and no join back to the rows is needed.
     """
     key = TYPED_KEYS[table]
-    others = [c for c in rows.columns if c != key]
+    others = [c for c in distinct.columns if c != key]
     per_key = (
-        rows.dropDuplicates()
-        .filter(F.col(key).isNotNull())
+        distinct.filter(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_versions"), F.first(F.struct(*others)).alias("_row"))
     )
-    return per_key.filter(F.col("_versions") == 1).select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*rows.columns)
+    return per_key.filter(F.col("_versions") == 1).select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*distinct.columns)
 
 
 def _loaded(table: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
@@ -47,10 +46,10 @@ def _loaded(table: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> DataFr
     return kept.select(*rows.columns)
 
 
-def rejected_rows(table: str, rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """Distinct rows that were not loaded, with ``table_name``, the first failed rule as ``reason`` and the row as JSON."""
+def rejected_rows(table: str, distinct: DataFrame, kept: DataFrame) -> DataFrame:
+    """Rows of ``distinct`` that were not loaded, with ``table_name``, the first failed rule as ``reason`` and the row as JSON."""
     key = TYPED_KEYS[table]
-    distinct = rows.dropDuplicates()
+    rows = distinct
     rejected = distinct.join(kept.select(key), key, "left_anti")
     versions = distinct.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
     flagged = rejected.join(versions, key, "left")
@@ -62,7 +61,7 @@ def rejected_rows(table: str, rows: DataFrame, kept: DataFrame) -> DataFrame:
     return flagged.select(F.lit(table).alias("table_name"), reason.alias("reason"), F.to_json(F.struct(*rows.columns)).alias("row"))
 
 
-def apply_load_rules(typed: dict[str, DataFrame], stage=None) -> dict[str, tuple[DataFrame, DataFrame]]:
+def apply_load_rules(typed: dict[str, DataFrame], stage=None, stage_distinct=None) -> dict[str, tuple[DataFrame, DataFrame]]:
     """Loaded and rejected rows per typed table, parents first.
 
     A row is loaded when its key is present and no other distinct row has
@@ -71,11 +70,16 @@ def apply_load_rules(typed: dict[str, DataFrame], stage=None) -> dict[str, tuple
     and ``reason``.  ``stage``, when given, is called with (table, loaded
     rows) and returns the DataFrame children should check against, so a
     job can write each parent and let its children read the written table.
+    ``stage_distinct`` likewise receives each table's distinct rows, which
+    both the loaded and the rejected rows are drawn from, so a job can
+    compute them once.
     """
     out: dict[str, tuple[DataFrame, DataFrame]] = {}
     loaded: dict[str, DataFrame] = {}
     for table in TYPED_TABLES:
-        rows = typed[table]
+        rows = typed[table].dropDuplicates()
+        if stage_distinct is not None:
+            rows = stage_distinct(table, rows)
         kept = _loaded(table, rows, loaded)
         if stage is not None:
             kept = stage(table, kept)

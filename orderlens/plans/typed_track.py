@@ -1,10 +1,13 @@
 """The second reporting track: load the typed tables, repair them, run the reports.
 
-Loading writes each table's loaded rows before its children are checked,
-so a child's reference check reads the written parent instead of
-recomputing it; rejected rows go to a quarantine table with their table
-and reason.  Repairs read the current typed publication and publish the
-repaired tables as a new run, so repeating them changes nothing.
+Loading first writes each table's distinct rows, parsed from the raw
+extract once, to a staging folder of the run; the loaded and the rejected
+rows are both drawn from it.  Each table's loaded rows are written before
+its children are checked, so a child's reference check reads the written
+parent instead of recomputing it; rejected rows go to a quarantine table
+with their table and reason.  Repairs read the current typed publication
+and publish the repaired tables as a new run, so repeating them changes
+nothing.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from orderlens.sources.raw import read_raw
 from orderlens.sources.typed import TYPED_PARSERS
 
 QUARANTINE = "_rejected"
+STAGING = "_distinct"
 
 
 def parse_typed(spark: SparkSession, source: str) -> dict[str, DataFrame]:
@@ -47,7 +51,12 @@ def load_typed_tables(spark: SparkSession, source: str, target: str) -> DataFram
         kept.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    result = typed_tables.apply_load_rules(parse_typed(spark, source), stage)
+    def stage_distinct(table: str, distinct: DataFrame) -> DataFrame:
+        path = pub.run_path(run_id, f"{STAGING}/{table}")
+        distinct.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    result = typed_tables.apply_load_rules(parse_typed(spark, source), stage, stage_distinct)
     quarantine = pub.run_path(run_id, QUARANTINE)
     rejected = result[TYPED_TABLES[0]][1]
     for table in TYPED_TABLES[1:]:
