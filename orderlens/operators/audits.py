@@ -256,8 +256,8 @@ def reconcile_order_totals(silver_orders: DataFrame, silver_items: DataFrame, or
     return joined.select(*keys, "lines_total", (F.col("totalamount_ngn") - F.col("lines_total")).cast("decimal(38,2)").alias("difference"))
 
 
-# DuckDB statements of the audits over views named like the raw extracts;
-# reference implementations for tests.
+# DuckDB statements of what the audits return, over views named like the raw
+# extracts; the tests compare each audit with its statement.
 
 def _duplicates_sql(table: str, key: str) -> str:
     return f"SELECT {key}, count(*) AS row_count FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1"

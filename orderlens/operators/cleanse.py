@@ -230,8 +230,9 @@ SILVER_BUILDERS = {
 """Silver table name -> (raw extract it reads, cleansing function)."""
 
 
-# DuckDB statements of the silver tables over views named like the raw
-# extracts; reference implementations for tests.  ingestion_time is NULL.
+# DuckDB statements of the silver tables, over views named like the raw
+# extracts; the tests compare each table with its statement.  ingestion_time
+# is NULL there.
 
 def _fold_sql(c: str) -> str:
     return f"upper(trim({c}, ' '))"

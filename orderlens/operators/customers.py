@@ -244,8 +244,8 @@ def monthly_market_trend(
     )
 
 
-# DuckDB statements over views named like the raw extracts; reference
-# implementations for tests.
+# DuckDB statements of what these reports return, over views named like the
+# raw extracts; the tests compare each report with its statement.
 
 _DELAY_SQL = "date_diff('day', o.expecteddeliverydate, o.actualdeliverydate::DATE)"
 

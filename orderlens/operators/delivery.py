@@ -106,8 +106,8 @@ def category_delay_profile(
     )
 
 
-# DuckDB statements over views named like the raw extracts; reference
-# implementations for tests.
+# DuckDB statements of what these reports return, over views named like the
+# raw extracts; the tests compare each report with its statement.
 
 CITY_FULFILLMENT_SUMMARY_SQL = f"""WITH {cleanse.SILVER_CTES_SQL},
 dated AS (SELECT *, date_diff('day', expecteddeliverydate, actualdeliverydate::DATE) AS d FROM silver_orders),

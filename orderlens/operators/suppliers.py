@@ -115,8 +115,8 @@ def supplier_return_rates(
     )
 
 
-# DuckDB statements over views named like the raw extracts; reference
-# implementations for tests.
+# DuckDB statements of what these reports return, over views named like the
+# raw extracts; the tests compare each report with its statement.
 
 def _scorecard_sql(where: str, by: str) -> str:
     keys = f"{by}, " if by else ""

@@ -282,8 +282,9 @@ def category_cancellation_summary(orders: DataFrame, items: DataFrame, products:
     )
 
 
-# DuckDB statements over views named like the raw extracts; reference
-# implementations for tests.  They read the repaired typed tables.
+# DuckDB statements of what these reports return, over views named like the
+# raw extracts; the tests compare each report with its statement.  They read
+# the repaired typed tables.
 
 _WITH = f"WITH {typed_tables.LOADED_TYPED_CTES_SQL}"
 _D = "date_diff('day', expecteddeliverydate::DATE, actualdeliverydate::DATE)"

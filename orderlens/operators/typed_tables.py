@@ -189,8 +189,8 @@ def constraint_violations(typed: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# DuckDB statements over views named like the raw extracts; reference
-# implementations for tests.
+# DuckDB statements of what these reports return, over views named like the
+# raw extracts; the tests compare each report with its statement.
 
 def _loaded_sql(name: str, key: str, required: tuple[str, ...], refs: tuple[tuple[str, str, str], ...]) -> str:
     conds = [f"{key} IS NOT NULL", f"{key} IN (SELECT {key} FROM distinct_{name} GROUP BY {key} HAVING count(*) = 1)"]

@@ -111,8 +111,8 @@ TYPED_PARSERS = {
 """Typed table name -> (raw extract it reads, parser)."""
 
 
-# DuckDB statements of the typed tables over views named like the raw
-# extracts; reference implementations for tests.
+# DuckDB statements of the typed tables, over views named like the raw
+# extracts; the tests compare each table with its statement.
 
 def _ts_sql(c: str) -> str:
     return f"CASE WHEN regexp_matches({c}, '^\\d{{1,2}}/\\d{{1,2}}/\\d{{4}} \\d{{1,2}}:\\d{{2}}$') THEN try_strptime({c}, '%m/%d/%Y %H:%M') END"

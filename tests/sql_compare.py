@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL over the same raw tables."""
+"""Comparing Spark results with DuckDB statements over the same raw tables."""
 
 from __future__ import annotations
 

@@ -1,11 +1,11 @@
-"""Each query equals its DuckDB reference statement on the sample and odd-rows tables."""
+"""Each query equals its DuckDB statement on the sample and odd-rows tables."""
 
 import pytest
 
 from orderlens import jobs
 from orderlens.operators import audits, cleanse, customers, delivery, products, suppliers
 
-from oracle import assert_same
+from sql_compare import assert_same
 
 CASES = {
     "duplicate_customer_ids": audits.DUPLICATE_CUSTOMER_IDS_SQL,

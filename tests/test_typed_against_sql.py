@@ -6,7 +6,7 @@ from orderlens import jobs
 from orderlens.operators import typed_reports, typed_tables
 from orderlens.sources import typed
 
-from oracle import assert_same
+from sql_compare import assert_same
 
 PARSED = {
     "typed_customers": typed.TYPED_CUSTOMERS_SQL,
