@@ -223,6 +223,10 @@ def cohort_delay_profile(spark: SparkSession, source: str) -> DataFrame:
     return customers.cohort_delay_profile(_silver(spark, source, "orders"), _silver(spark, source, "customers"))
 
 
+def customer_lifetime_orders(spark: SparkSession, source: str) -> DataFrame:
+    return customers.customer_lifetime_orders(_silver(spark, source, "orders"), _silver(spark, source, "customers"))
+
+
 def monthly_market_trend(spark: SparkSession, source: str) -> DataFrame:
     return customers.monthly_market_trend(_silver(spark, source, "orders"), _silver(spark, source, "customers"))
 

@@ -244,6 +244,36 @@ def monthly_market_trend(
     )
 
 
+def customer_lifetime_orders(
+    silver_orders: DataFrame, silver_customers: DataFrame, market: str = MARKET, cutoff: dt.date = COHORT_CUTOFF
+) -> DataFrame:
+    """Market orders per cohort and month of customer life, to see how long each cohort keeps buying.
+
+    ``months_since_registration`` counts calendar months from the
+    registration month to the order month (negative for orders dated before
+    the registration).  Orders without an order date and customers without
+    a registration date are left out.  Orders are counted per customer and
+    month first; the counts then meet the customers.
+    """
+    orders = labelled_orders(silver_orders, market, threshold_value(silver_orders)).filter(F.col("orderdate").isNotNull())
+    per_month = orders.groupBy("customerid", F.trunc(F.col("orderdate"), "month").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("is_cancelled").alias("cancelled"),
+        F.count_if(F.col("delivery_status") == LATE).alias("late"),
+    )
+    people = silver_customers.filter(F.col("registrationdate").isNotNull()).select(
+        "customerid", cohort(cutoff).alias("cohort"), F.trunc(F.col("registrationdate"), "month").alias("registration_month")
+    )
+    months = F.months_between(F.col("order_month"), F.col("registration_month")).cast("int")
+    joined = per_month.join(people, "customerid").withColumn("months_since_registration", months)
+    return joined.groupBy("cohort", "months_since_registration").agg(
+        F.sum("orders").alias("orders"),
+        F.count_distinct("customerid").alias("customers"),
+        F.sum("cancelled").alias("cancelled_orders"),
+        F.sum("late").alias("late_orders"),
+    )
+
+
 # DuckDB statements of what these reports return, over views named like the
 # raw extracts; the tests compare each report with its statement.
 
@@ -334,3 +364,14 @@ SELECT date_trunc('month', orderdate)::DATE AS order_month, count(*) AS total_or
        {pct_sql('count(*) FILTER (WHERE is_cancelled = 1)', 'count(*)')} AS cancel_rate
 FROM classified GROUP BY ALL
 """
+
+CUSTOMER_LIFETIME_ORDERS_SQL = f"""WITH {cleanse.SILVER_CTES_SQL}, {_classified_sql("o.shippingcity = 'Port Harcourt'")}
+SELECT cohort,
+       date_diff('month', date_trunc('month', registrationdate), date_trunc('month', orderdate))::INTEGER AS months_since_registration,
+       count(*) AS orders, count(DISTINCT customerid) AS customers,
+       count(*) FILTER (WHERE is_cancelled = 1) AS cancelled_orders,
+       count(*) FILTER (WHERE delivery_status = 'Late delivery') AS late_orders
+FROM classified
+WHERE orderdate IS NOT NULL AND registrationdate IS NOT NULL
+GROUP BY ALL
+"""

@@ -42,6 +42,7 @@ CASES = {
     "city_fulfillment_summary": delivery.CITY_FULFILLMENT_SUMMARY_SQL,
     "supplier_return_rates": suppliers.SUPPLIER_RETURN_RATES_SQL,
     "category_delay_profile": delivery.CATEGORY_DELAY_PROFILE_SQL,
+    "customer_lifetime_orders": customers.CUSTOMER_LIFETIME_ORDERS_SQL,
 }
 
 SILVER = {
