@@ -1,7 +1,6 @@
 """Approximate and open-ended reports checked against brute-force answers."""
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from orderlens import jobs
 from orderlens.operators.customers import order_delay
