@@ -16,6 +16,7 @@ from orderlens.operators import audits, cleanse, customers, delivery, products,
 from orderlens.operators import typed_tables as typed_rules
 from orderlens.plans import audit_report, refresh, typed_track
 from orderlens.plans.publish import Publication
+from orderlens.schemas import TYPED_TABLES
 from orderlens.session import workspace
 from orderlens.sources.raw import read_raw
 from orderlens.sources.typed import TYPED_PARSERS
@@ -306,8 +307,26 @@ def typed_report_run(spark: SparkSession, source: str) -> DataFrame:
     return typed_track.typed_report_run(spark, source, workspace(spark, source, "typed_reports"))
 
 
+def _repaired_typed_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """The typed tables of ``source`` as loaded and repaired.
+
+    Reports read the latest typed publication of the source, loading it
+    first if there is none.  The repairs are applied on read: they are
+    idempotent, so this gives the repaired rows whether or not the
+    publication has been repaired yet, and the reports never repeat the
+    load rules.
+    """
+    root = workspace(spark, source, "typed")
+    pub = Publication(spark, root)
+    run_id = pub.current_run()
+    if run_id is None:
+        typed_track.load_typed_tables(spark, source, root).collect()
+        run_id = pub.current_run()
+    return typed_rules.repair({t: pub.read(t, run_id) for t in TYPED_TABLES})
+
+
 def _typed_report(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return typed_track.typed_report_frames(typed_track.repaired_typed(spark, source))[name]
+    return typed_track.typed_report_frames(_repaired_typed_tables(spark, source))[name]
 
 
 def missing_delivery_dates(spark: SparkSession, source: str) -> DataFrame:
@@ -371,7 +390,7 @@ def supplier_constraints_new_customers(spark: SparkSession, source: str) -> Data
 
 
 def category_cancellation_summary(spark: SparkSession, source: str) -> DataFrame:
-    t = typed_track.repaired_typed(spark, source)
+    t = _repaired_typed_tables(spark, source)
     return typed_reports.category_cancellation_summary(t["orders"], t["order_items"], t["products"])
 
 

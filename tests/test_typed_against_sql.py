@@ -61,3 +61,11 @@ def test_first_repair_counts_match_sql_and_second_changes_nothing(spark, odd):
     assert_same(jobs.repair_typed_tables(spark, odd), typed_tables.REPAIR_TYPED_TABLES_SQL, odd)
     again = {r["repair"]: r["rows_changed"] for r in jobs.repair_typed_tables(spark, odd).collect()}
     assert again == {"line_total_backfill": 0, "rating_default": 0, "category_trim": 0, "category_merge": 0}
+
+
+@pytest.mark.parametrize("name", ["supplier_constraints_new_customers", "delay_histogram", "average_market_stock"])
+def test_lazy_typed_reports_match_sql(spark, odd, name):
+    from orderlens.plans import typed_track
+
+    frames = typed_track.typed_report_frames(typed_track.repaired_typed(spark, odd))
+    assert_same(frames[name], REPORTS[name], odd)
