@@ -35,6 +35,20 @@ def _unique_rows(table: str, distinct: DataFrame) -> DataFrame:
     return per_key.filter(F.col("_versions") == 1).select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*distinct.columns)
 
 
+def load_levels() -> list[tuple[str, ...]]:
+    """The typed tables grouped so that every table comes after all tables it refers to."""
+    level: dict[str, int] = {}
+    for table in TYPED_TABLES:
+        parents = [parent for child, _, parent in TYPED_REFERENCES if child == table]
+        level[table] = 1 + max((level[p] for p in parents), default=-1)
+    return [tuple(t for t in TYPED_TABLES if level[t] == n) for n in range(max(level.values()) + 1)]
+
+
+def loaded_rows(table: str, distinct: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
+    """Rows of ``distinct`` that load, given the already loaded parent tables."""
+    return _loaded(table, distinct, loaded)
+
+
 def _loaded(table: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
     kept = _unique_rows(table, rows)
     for column in TYPED_REQUIRED[table]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import audits, cleanse
-from orderlens.plans.publish import Publication, new_run_id, row_counts
+from orderlens.plans.publish import Publication, new_run_id, row_counts, run_concurrently
 from orderlens.sources.raw import read_raw
 
 UNTRIMMED_COLUMNS = (
@@ -46,9 +46,8 @@ def bronze_audit_report(spark: SparkSession, source: str, target: str) -> DataFr
     """Run every audit, save its offending rows under its name, and count them."""
     pub = Publication(spark, target)
     run_id = new_run_id()
-    paths = {}
-    for name, df in audit_frames(spark, source).items():
-        paths[name] = pub.run_path(run_id, name)
-        df.write.mode("overwrite").parquet(paths[name])
+    frames = audit_frames(spark, source)
+    paths = {name: pub.run_path(run_id, name) for name in frames}
+    run_concurrently({name: (lambda df=df, path=paths[name]: df.write.mode("overwrite").parquet(path)) for name, df in frames.items()})
     pub.commit(run_id)
     return row_counts(spark, paths, "check_name").withColumnRenamed("row_count", "offending")

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -66,3 +68,26 @@ def row_counts(spark: SparkSession, paths: dict[str, str], name_column: str = "t
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def run_concurrently(tasks: dict[str, Callable[[], None]], max_workers: int = 4) -> None:
+    """Run independent Spark actions (usually table writes) as concurrent jobs.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    many small outputs keep the cluster busy instead of queueing.  Every
+    task is waited for; the first failure is raised afterwards, so a caller
+    that commits only after this returns never publishes a partial run.
+    """
+    if max_workers <= 1 or len(tasks) <= 1:
+        for task in tasks.values():
+            task()
+        return
+    errors: list[BaseException] = []
+    with ThreadPoolExecutor(max_workers=max_workers, thread_name_prefix="orderlens-write") as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        for name, future in futures.items():
+            error = future.exception()
+            if error is not None:
+                errors.append(error)
+    if errors:
+        raise errors[0]

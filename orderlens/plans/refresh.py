@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import parse_decimal
 from orderlens.operators import cleanse, customers, products, suppliers
-from orderlens.plans.publish import Publication, new_run_id, row_counts
+from orderlens.plans.publish import Publication, new_run_id, row_counts, run_concurrently
 from orderlens.schemas import BRONZE_COLUMNS, BRONZE_TYPES, ENTITY_OF_RAW, RAW_TABLES
 from orderlens.sources.raw import read_raw, write_csv
 
 
+def _writer(df: DataFrame, path: str):
+    return lambda: df.write.mode("overwrite").parquet(path)
+
+
 def bronze_table(raw: DataFrame, entity: str) -> DataFrame:
     """Raw rows in the fixed bronze schema; unparseable numeric text fails the job."""
     cols = []
@@ -41,11 +45,13 @@ def load_bronze(spark: SparkSession, source: str, target: str, fmt: str = "parqu
     """
     pub = Publication(spark, target)
     run_id = new_run_id()
-    paths = {}
+    paths, writes = {}, {}
     for raw_name in RAW_TABLES:
         entity = ENTITY_OF_RAW[raw_name]
         paths[entity] = pub.run_path(run_id, entity)
-        bronze_table(read_raw(spark, source, raw_name, fmt), entity).write.mode("overwrite").parquet(paths[entity])
+        df = bronze_table(read_raw(spark, source, raw_name, fmt), entity)
+        writes[entity] = _writer(df, paths[entity])
+    run_concurrently(writes)
     pub.commit(run_id)
     return row_counts(spark, paths)
 
@@ -60,11 +66,12 @@ def load_silver(
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     pub = Publication(spark, target)
     run_id = new_run_id()
-    paths = {}
+    paths, writes = {}, {}
     for table in SILVER_ORDER:
         raw_name, build = cleanse.SILVER_BUILDERS[table]
         paths[table] = pub.run_path(run_id, table)
-        build(read_raw(spark, source, raw_name, fmt), run_ts).write.mode("overwrite").parquet(paths[table])
+        writes[table] = _writer(build(read_raw(spark, source, raw_name, fmt), run_ts), paths[table])
+    run_concurrently(writes)
     pub.commit(run_id)
     return row_counts(spark, paths)
 
@@ -123,13 +130,8 @@ def export_gold_csv(spark: SparkSession, target: str, views: tuple[str, ...] = G
     replaces an earlier one of the same view.
     """
     root = target.rstrip("/")
-    written = []
-    for name in views:
-        if not _is_view(spark, name):
-            continue
-        path = f"{root}/{name}"
-        write_csv(spark.table(name), path)
-        written.append((name, path))
+    written = [(name, f"{root}/{name}") for name in views if _is_view(spark, name)]
+    run_concurrently({name: (lambda name=name, path=path: write_csv(spark.table(name), path)) for name, path in written})
     if not written:
         return spark.createDataFrame([], "view_name string, row_count bigint, path string")
     frames = [

@@ -4,8 +4,9 @@ Loading first writes each table's distinct rows, parsed from the raw
 extract once, to a staging folder of the run; the loaded and the rejected
 rows are both drawn from it.  Each table's loaded rows are written before
 its children are checked, so a child's reference check reads the written
-parent instead of recomputing it; rejected rows go to a quarantine table
-with their table and reason.  Repairs read the current typed publication
+parent instead of recomputing it; tables that do not depend on each other
+are written side by side.  Rejected rows go to a quarantine table with
+their table and reason.  Repairs read the current typed publication
 and publish the repaired tables as a new run, so repeating them changes
 nothing.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import typed_reports as reports
 from orderlens.operators import typed_tables
-from orderlens.plans.publish import Publication, new_run_id, row_counts
+from orderlens.plans.publish import Publication, new_run_id, row_counts, run_concurrently
 from orderlens.schemas import TYPED_TABLES
 from orderlens.sources.raw import read_raw
 from orderlens.sources.typed import TYPED_PARSERS
@@ -42,30 +43,37 @@ def repaired_typed(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 
 
 def load_typed_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Load the typed tables with their rules, parents first; quarantine rejects; count both."""
+    """Load the typed tables with their rules, parents first; quarantine rejects; count both.
+
+    The distinct rows of all five tables are staged at once; then the
+    tables are loaded level by level (customers and suppliers, then orders
+    and products, then lines), the tables of one level side by side.
+    """
     pub = Publication(spark, target)
     run_id = new_run_id()
-
-    def stage(table: str, kept: DataFrame) -> DataFrame:
-        path = pub.run_path(run_id, table)
-        kept.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
-    def stage_distinct(table: str, distinct: DataFrame) -> DataFrame:
-        path = pub.run_path(run_id, f"{STAGING}/{table}")
-        distinct.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
-    result = typed_tables.apply_load_rules(parse_typed(spark, source), stage, stage_distinct)
+    typed = parse_typed(spark, source)
+    staged = {t: pub.run_path(run_id, f"{STAGING}/{t}") for t in TYPED_TABLES}
+    run_concurrently(
+        {t: (lambda df=typed[t].dropDuplicates(), path=staged[t]: df.write.mode("overwrite").parquet(path)) for t in TYPED_TABLES}
+    )
+    distinct = {t: spark.read.parquet(staged[t]) for t in TYPED_TABLES}
+    loaded: dict[str, DataFrame] = {}
+    for level in typed_tables.load_levels():
+        frames = {t: typed_tables.loaded_rows(t, distinct[t], loaded) for t in level}
+        run_concurrently(
+            {t: (lambda df=df, path=pub.run_path(run_id, t): df.write.mode("overwrite").parquet(path)) for t, df in frames.items()}
+        )
+        loaded.update({t: spark.read.parquet(pub.run_path(run_id, t)) for t in level})
     quarantine = pub.run_path(run_id, QUARANTINE)
-    rejected = result[TYPED_TABLES[0]][1]
-    for table in TYPED_TABLES[1:]:
-        rejected = rejected.unionByName(result[table][1])
-    rejected.write.mode("overwrite").partitionBy("table_name").parquet(quarantine)
+    rejected = [typed_tables.rejected_rows(t, distinct[t], loaded[t]) for t in TYPED_TABLES]
+    union = rejected[0]
+    for frame in rejected[1:]:
+        union = union.unionByName(frame)
+    union.write.mode("overwrite").partitionBy("table_name").parquet(quarantine)
     pub.commit(run_id)
-    loaded = row_counts(spark, {t: pub.run_path(run_id, t) for t in TYPED_TABLES}).withColumnRenamed("row_count", "loaded_rows")
+    counts = row_counts(spark, {t: pub.run_path(run_id, t) for t in TYPED_TABLES}).withColumnRenamed("row_count", "loaded_rows")
     rejects = spark.read.parquet(quarantine).groupBy("table_name").agg(F.count(F.lit(1)).alias("rejected_rows"))
-    return loaded.join(rejects, "table_name", "left").select("table_name", "loaded_rows", F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows"))
+    return counts.join(rejects, "table_name", "left").select("table_name", "loaded_rows", F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows"))
 
 
 def repair_typed_tables(spark: SparkSession, target: str) -> DataFrame:
@@ -78,9 +86,13 @@ def repair_typed_tables(spark: SparkSession, target: str) -> DataFrame:
     counts = typed_tables.repair_counts(loaded)
     counts = spark.createDataFrame(counts.collect(), counts.schema)
     run_id = new_run_id()
-    for table, df in typed_tables.repair(loaded).items():
-        df.write.mode("overwrite").parquet(pub.run_path(run_id, table))
-    spark.read.parquet(pub.run_path(current, QUARANTINE)).write.mode("overwrite").partitionBy("table_name").parquet(pub.run_path(run_id, QUARANTINE))
+    writes = {
+        table: (lambda df=df, path=pub.run_path(run_id, table): df.write.mode("overwrite").parquet(path))
+        for table, df in typed_tables.repair(loaded).items()
+    }
+    quarantine = spark.read.parquet(pub.run_path(current, QUARANTINE))
+    writes[QUARANTINE] = lambda: quarantine.write.mode("overwrite").partitionBy("table_name").parquet(pub.run_path(run_id, QUARANTINE))
+    run_concurrently(writes)
     pub.commit(run_id)
     return counts
 
@@ -120,9 +132,8 @@ def typed_report_run(spark: SparkSession, source: str, target: str) -> DataFrame
     tables = {t: typed.read(t, run_id) for t in TYPED_TABLES}
     out = Publication(spark, f"{root}/reports")
     report_run = new_run_id()
-    paths = {}
-    for name, df in typed_report_frames(tables).items():
-        paths[name] = out.run_path(report_run, name)
-        df.write.mode("overwrite").parquet(paths[name])
+    frames = typed_report_frames(tables)
+    paths = {name: out.run_path(report_run, name) for name in frames}
+    run_concurrently({name: (lambda df=df, path=paths[name]: df.write.mode("overwrite").parquet(path)) for name, df in frames.items()})
     out.commit(report_run)
     return row_counts(spark, paths, "report_name")
