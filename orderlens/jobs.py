@@ -3,9 +3,12 @@
 Each function takes ``(spark, source)``, where ``source`` is a folder with
 ``raw_customers.parquet``, ``raw_orders.parquet``, ``raw_order_items.parquet``,
 ``raw_products.parquet`` and ``raw_suppliers.parquet``, and returns a
-DataFrame.  Reports are lazy.  Jobs that publish tables (loads, exports,
-streams) write under the session's shared folder (``spark.checkpoint.dir``)
-in a sub-folder derived from the source, and return their count reports.
+DataFrame.  Jobs that publish tables (loads, exports, streams) write under
+the session's shared folder (``spark.checkpoint.dir``) in a sub-folder
+derived from the source, and return their count reports.  Audits read the
+raw extracts; reports read the published silver or typed tables of the
+source, which are loaded first when nothing is published yet, so cleansing
+and load rules run once per load rather than once per report.
 """
 
 from __future__ import annotations
@@ -32,8 +35,24 @@ def _silver(spark: SparkSession, source: str, table: str) -> DataFrame:
     return build(read_raw(spark, source, raw_name))
 
 
+def _published_silver(spark: SparkSession, source: str) -> str:
+    """The silver publication of ``source``, loading it first if there is none yet."""
+    silver_root = workspace(spark, source, "silver")
+    if Publication(spark, silver_root).current_run() is None:
+        refresh.load_silver(spark, source, silver_root).collect()
+    return silver_root
+
+
 def _silver_tables(spark: SparkSession, source: str, *tables: str) -> list[DataFrame]:
-    return [_silver(spark, source, t) for t in tables]
+    """Published silver tables of ``source``, as the gold reports read them.
+
+    Cleansing (text rules, date parsing, decimals) runs once in the silver
+    load; reports read the typed columnar tables, with filters pushed into
+    the scans.  The load runs first when nothing is published yet.
+    """
+    pub = Publication(spark, _published_silver(spark, source))
+    run_id = pub.current_run()
+    return [pub.read(t, run_id) for t in tables]
 
 
 def _typed(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -88,7 +107,7 @@ def preview_date_parsing(spark: SparkSession, source: str) -> DataFrame:
 
 
 def orphan_orders(spark: SparkSession, source: str) -> DataFrame:
-    return audits.orphan_orders(_raw(spark, source, "raw_orders"), _silver(spark, source, "customers"))
+    return audits.orphan_orders(_raw(spark, source, "raw_orders"), *_silver_tables(spark, source, "customers"))
 
 
 def orphan_products(spark: SparkSession, source: str) -> DataFrame:
@@ -116,7 +135,7 @@ def line_total_mismatches(spark: SparkSession, source: str) -> DataFrame:
 
 
 def orders_with_invalid_items(spark: SparkSession, source: str) -> DataFrame:
-    return audits.orders_with_invalid_items(_silver(spark, source, "orders"), _raw(spark, source, "raw_order_items"))
+    return audits.orders_with_invalid_items(*_silver_tables(spark, source, "orders"), _raw(spark, source, "raw_order_items"))
 
 
 def empty_completed_returns(spark: SparkSession, source: str) -> DataFrame:
@@ -124,7 +143,7 @@ def empty_completed_returns(spark: SparkSession, source: str) -> DataFrame:
 
 
 def reconcile_order_totals(spark: SparkSession, source: str) -> DataFrame:
-    return audits.reconcile_order_totals(_silver(spark, source, "orders"), _silver(spark, source, "order_items"))
+    return audits.reconcile_order_totals(*_silver_tables(spark, source, "orders", "order_items"))
 
 
 def bronze_audit_report(spark: SparkSession, source: str) -> DataFrame:
@@ -162,14 +181,6 @@ def load_silver(spark: SparkSession, source: str) -> DataFrame:
     return refresh.load_silver(spark, source, workspace(spark, source, "silver"))
 
 
-def _published_silver(spark: SparkSession, source: str) -> str:
-    """The silver publication of ``source``, loading it first if there is none yet."""
-    silver_root = workspace(spark, source, "silver")
-    if Publication(spark, silver_root).current_run() is None:
-        refresh.load_silver(spark, source, silver_root).collect()
-    return silver_root
-
-
 def publish_gold_views(spark: SparkSession, source: str) -> DataFrame:
     """Register the gold views over the latest silver publication of ``source``."""
     return refresh.publish_gold_views(spark, _published_silver(spark, source))
@@ -197,39 +208,39 @@ def product_cancellation_ranking(spark: SparkSession, source: str) -> DataFrame:
 
 
 def late_threshold(spark: SparkSession, source: str) -> DataFrame:
-    return customers.late_threshold(_silver(spark, source, "orders"))
+    return customers.late_threshold(*_silver_tables(spark, source, "orders"))
 
 
 def classify_deliveries(spark: SparkSession, source: str) -> DataFrame:
-    return customers.classify_deliveries(_silver(spark, source, "orders"), _silver(spark, source, "customers"))
+    return customers.classify_deliveries(*_silver_tables(spark, source, "orders", "customers"))
 
 
 def cohort_behavior(spark: SparkSession, source: str) -> DataFrame:
-    return customers.cohort_behavior(_silver(spark, source, "orders"), _silver(spark, source, "customers"))
+    return customers.cohort_behavior(*_silver_tables(spark, source, "orders", "customers"))
 
 
 def cohort_behavior_all_markets(spark: SparkSession, source: str) -> DataFrame:
-    return customers.cohort_behavior_all_markets(_silver(spark, source, "orders"), _silver(spark, source, "customers"))
+    return customers.cohort_behavior_all_markets(*_silver_tables(spark, source, "orders", "customers"))
 
 
 def cohort_behavior_by_city(spark: SparkSession, source: str) -> DataFrame:
-    return customers.cohort_behavior_by_city(_silver(spark, source, "orders"), _silver(spark, source, "customers"))
+    return customers.cohort_behavior_by_city(*_silver_tables(spark, source, "orders", "customers"))
 
 
 def customer_repeat_profile(spark: SparkSession, source: str) -> DataFrame:
-    return customers.customer_repeat_profile(_silver(spark, source, "orders"), _silver(spark, source, "customers"))
+    return customers.customer_repeat_profile(*_silver_tables(spark, source, "orders", "customers"))
 
 
 def cohort_delay_profile(spark: SparkSession, source: str) -> DataFrame:
-    return customers.cohort_delay_profile(_silver(spark, source, "orders"), _silver(spark, source, "customers"))
+    return customers.cohort_delay_profile(*_silver_tables(spark, source, "orders", "customers"))
 
 
 def customer_lifetime_orders(spark: SparkSession, source: str) -> DataFrame:
-    return customers.customer_lifetime_orders(_silver(spark, source, "orders"), _silver(spark, source, "customers"))
+    return customers.customer_lifetime_orders(*_silver_tables(spark, source, "orders", "customers"))
 
 
 def monthly_market_trend(spark: SparkSession, source: str) -> DataFrame:
-    return customers.monthly_market_trend(_silver(spark, source, "orders"), _silver(spark, source, "customers"))
+    return customers.monthly_market_trend(*_silver_tables(spark, source, "orders", "customers"))
 
 
 def supplier_fulfillment(spark: SparkSession, source: str) -> DataFrame:
@@ -249,15 +260,15 @@ def category_delay_profile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def city_fulfillment_summary(spark: SparkSession, source: str) -> DataFrame:
-    return delivery.city_fulfillment_summary(_silver(spark, source, "orders"))
+    return delivery.city_fulfillment_summary(*_silver_tables(spark, source, "orders"))
 
 
 def approx_delay_percentiles(spark: SparkSession, source: str) -> DataFrame:
-    return delivery.approx_delay_percentiles(_silver(spark, source, "orders"))
+    return delivery.approx_delay_percentiles(*_silver_tables(spark, source, "orders"))
 
 
 def approx_monthly_active_customers(spark: SparkSession, source: str) -> DataFrame:
-    return delivery.approx_monthly_active_customers(_silver(spark, source, "orders"))
+    return delivery.approx_monthly_active_customers(*_silver_tables(spark, source, "orders"))
 
 
 def stockout_frequency_top_sellers(spark: SparkSession, source: str) -> DataFrame:
