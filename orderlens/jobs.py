@@ -255,6 +255,10 @@ def supplier_return_rates(spark: SparkSession, source: str) -> DataFrame:
     return suppliers.supplier_return_rates(*_silver_tables(spark, source, "orders", "order_items", "products", "suppliers"))
 
 
+def supplier_delay_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    return delivery.supplier_delay_scorecard(*_silver_tables(spark, source, "orders", "order_items", "products", "suppliers"))
+
+
 def category_delay_profile(spark: SparkSession, source: str) -> DataFrame:
     return delivery.category_delay_profile(*_silver_tables(spark, source, "orders", "order_items", "products"))
 

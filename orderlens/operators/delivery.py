@@ -72,16 +72,9 @@ def approx_monthly_active_customers(silver_orders: DataFrame) -> DataFrame:
     return summary.select("shippingcity", "order_month", "orders", bounded.cast("long").alias("approx_customers"))
 
 
-def category_delay_profile(
-    silver_orders: DataFrame, silver_items: DataFrame, silver_products: DataFrame, market: str = MARKET
+def _delay_profile(
+    silver_orders: DataFrame, silver_items: DataFrame, silver_products: DataFrame, market: str, group: str, suppliers: DataFrame | None
 ) -> DataFrame:
-    """Per product category: dated market lines, mean and population deviation of delay, late lines and share.
-
-    Finds the categories whose deliveries run late.  A line is late when its
-    order's delay exceeds the global lateness threshold.  Delay counts,
-    sums and sums of squares are taken per product first and add up
-    exactly after the product join.
-    """
     delay = order_delay()
     threshold = threshold_value(silver_orders)
     orders = silver_orders.filter(F.col("shippingcity") == market).select("orderid", delay.alias("delay"), (delay > threshold).alias("late"))
@@ -92,12 +85,14 @@ def category_delay_profile(
         F.sum(F.col("delay").cast("long") * F.col("delay")).alias("ss"),
         F.count_if("late").alias("late"),
     )
-    joined = per_product.join(silver_products.select("productid", "category"), "productid")
-    summary = joined.groupBy("category").agg(
+    joined = per_product.join(silver_products.select("productid", group), "productid")
+    if suppliers is not None:
+        joined = joined.join(suppliers.select("supplierid"), "supplierid")
+    summary = joined.groupBy(group).agg(
         F.sum("dated").alias("dated_lines"), F.sum("s").alias("s"), F.sum("ss").alias("ss"), F.sum("late").alias("late_lines")
     )
     return summary.select(
-        "category",
+        group,
         "dated_lines",
         exact_mean(F.col("s"), F.col("dated_lines")).alias("avg_delay"),
         F.when(F.col("dated_lines") > 0, population_stddev(F.col("dated_lines"), F.col("s"), F.col("ss"))).alias("stddev_delay"),
@@ -106,6 +101,32 @@ def category_delay_profile(
     )
 
 
+def category_delay_profile(
+    silver_orders: DataFrame, silver_items: DataFrame, silver_products: DataFrame, market: str = MARKET
+) -> DataFrame:
+    """Per product category: dated market lines, mean and population deviation of delay, late lines and share.
+
+    Finds the categories whose deliveries run late.  A line is late when its
+    order's delay exceeds the global lateness threshold.  Delay counts,
+    sums and sums of squares are taken per product first and add up
+    exactly after the product join.
+    """
+    return _delay_profile(silver_orders, silver_items, silver_products, market, "category", None)
+
+
+def supplier_delay_scorecard(
+    silver_orders: DataFrame, silver_items: DataFrame, silver_products: DataFrame, silver_suppliers: DataFrame, market: str = MARKET
+) -> DataFrame:
+    """Per supplier: dated market lines, mean and population deviation of delay, late lines and share.
+
+    Separates suppliers whose goods arrive late from the rest, with the
+    same definitions as :func:`category_delay_profile`; the supplier join
+    only filters, and repeated supplier rows multiply the lines as in the
+    fulfilment scorecard.
+    """
+    return _delay_profile(silver_orders, silver_items, silver_products, market, "supplierid", silver_suppliers)
+
+
 # DuckDB statements of what these reports return, over views named like the
 # raw extracts; the tests compare each report with its statement.
 
@@ -132,3 +153,16 @@ FROM dated o JOIN silver_order_items i USING (orderid) JOIN silver_products p US
 WHERE o.shippingcity = 'Port Harcourt'
 GROUP BY p.category
 """
+
+SUPPLIER_DELAY_SCORECARD_SQL = f"""WITH {cleanse.SILVER_CTES_SQL},
+dated AS (SELECT *, date_diff('day', expecteddeliverydate, actualdeliverydate::DATE) AS d FROM silver_orders),
+threshold AS (SELECT {mean_sql('sum(d)', 'count(d)', 1)} AS t FROM dated WHERE d >= 0)
+SELECT p.supplierid, count(o.d) AS dated_lines, {mean_sql('sum(o.d)', 'count(o.d)')} AS avg_delay,
+       round(stddev_pop(o.d), 2) AS stddev_delay,
+       count(*) FILTER (WHERE o.d > (SELECT t FROM threshold)) AS late_lines,
+       {pct_sql("count(*) FILTER (WHERE o.d > (SELECT t FROM threshold))", 'count(o.d)')} AS late_share
+FROM dated o JOIN silver_order_items i USING (orderid) JOIN silver_products p USING (productid)
+JOIN silver_suppliers s USING (supplierid)
+WHERE o.shippingcity = 'Port Harcourt'
+GROUP BY p.supplierid
+"""

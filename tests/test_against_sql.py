@@ -43,6 +43,7 @@ CASES = {
     "supplier_return_rates": suppliers.SUPPLIER_RETURN_RATES_SQL,
     "category_delay_profile": delivery.CATEGORY_DELAY_PROFILE_SQL,
     "customer_lifetime_orders": customers.CUSTOMER_LIFETIME_ORDERS_SQL,
+    "supplier_delay_scorecard": delivery.SUPPLIER_DELAY_SCORECARD_SQL,
 }
 
 SILVER = {

@@ -11,7 +11,7 @@ REPORTS = [
     "silver_products", "silver_order_items", "silver_suppliers", "top_demand_cancelled_products", "product_cancellation_ranking",
     "late_threshold", "classify_deliveries", "cohort_behavior", "cohort_behavior_all_markets", "cohort_behavior_by_city",
     "customer_repeat_profile", "cohort_delay_profile", "monthly_market_trend", "supplier_fulfillment",
-    "supplier_fulfillment_all_markets", "supplier_return_rates", "category_delay_profile", "customer_lifetime_orders", "city_fulfillment_summary",
+    "supplier_fulfillment_all_markets", "supplier_return_rates", "category_delay_profile", "customer_lifetime_orders", "supplier_delay_scorecard", "city_fulfillment_summary",
     "approx_delay_percentiles", "approx_monthly_active_customers", "stockout_frequency_top_sellers", "typed_orders",
     "constraint_violations", "missing_delivery_dates", "undated_cancellations", "bad_stock_products", "out_of_stock_products",
     "stockout_cancellations", "market_order_totals", "average_market_stock", "new_customer_count", "delay_by_shipping_method",
