@@ -29,10 +29,10 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _stack(parts: Sequence[tuple[DataFrame, str, str]], value_name: str = "value") -> DataFrame:
+def _stack(parts: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
     """One (table_name, column_name, value) row per input row and column."""
     frames = [
-        df.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col(column).alias(value_name))
+        df.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col(column).alias("value"))
         for df, table, column in parts
     ]
     out = frames[0]
@@ -42,10 +42,13 @@ def _stack(parts: Sequence[tuple[DataFrame, str, str]], value_name: str = "value
 
 
 def untrimmed_values(columns: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Distinct values with leading or trailing spaces, per (frame, table name, column)."""
-    v = F.col("value")
+    """Distinct values with leading or trailing spaces, per (frame, table name, column).
+
+    Only U+0020 counts as a space.  Rows are filtered before they are
+    stacked and counted, so the shuffle carries offending values only.
+    """
     pruned = [(df.select(c).filter(F.col(c) != F.trim(F.col(c))), t, c) for df, t, c in columns]
-    return _stack(pruned).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("row_count")).filter(v.isNotNull())
+    return _stack(pruned).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def value_domains(columns: Sequence[tuple[DataFrame, str]]) -> DataFrame:
