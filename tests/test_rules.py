@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from orderlens.operators import audits, cleanse, customers, products, typed_reports, typed_tables
+from orderlens.operators import audits, cleanse, customers, products, suppliers, typed_reports, typed_tables
 from orderlens.schemas import RAW_COLUMNS
 from orderlens.sources import typed
 
@@ -354,3 +354,37 @@ def test_typed_reports_take_another_market(spark):
     orders = _typed_orders(spark, [{"orderid": "O1", "city": "LAGOS", "status": "Cancelled"}, {"orderid": "O2"}])
     lagos = typed_reports.market_order_totals(orders, market="Lagos").first()
     assert (lagos.totalorders, lagos.cancelledorders) == (1, 1)
+
+
+def test_cutoff_day_is_existing_in_gold_and_new_in_typed_track(spark):
+    cust = spark.createDataFrame([("C1", dt.date(2024, 3, 1))], "customerid string, registrationdate date")
+    orders = spark.createDataFrame(
+        [("O1", "C1", "Port Harcourt", "DELIVERED", None, None, None)],
+        "orderid string, customerid string, shippingcity string, orderstatus string, expecteddeliverydate date, "
+        "actualdeliverydate timestamp_ntz, orderdate timestamp_ntz",
+    )
+    assert customers.cohort_behavior(orders, cust).first().cohort == "Existing"
+    typed_cust = spark.createDataFrame([("C1", dt.datetime(2024, 3, 1, 9, 30))], "customerid string, registrationdate timestamp_ntz")
+    assert typed_reports.new_customer_count(typed_cust).first().customer_acquired_2024 == 1
+
+
+def test_delivery_on_the_expected_day_is_a_delay_only_in_the_typed_scorecard(spark):
+    # A made-up cancelled order expected on 5 March and delivered that day at 10:00.
+    expected, actual = dt.datetime(2024, 3, 5), dt.datetime(2024, 3, 5, 10)
+    typed_orders = _typed_orders(spark, [{"orderid": "O1", "status": "cancelled", "expected": expected, "actual": actual}])
+    cust = spark.createDataFrame([("C1", dt.datetime(2024, 3, 2))], "customerid string, registrationdate timestamp_ntz")
+    sup = spark.createDataFrame([("S1", "Supplier One")], "supplierid string, suppliername string")
+    prod = spark.createDataFrame([("P1", "S1", "active", 5)], "productid string, supplierid string, productstatus string, stockquantity int")
+    items = spark.createDataFrame([("O1", "P1", None)], "orderid string, productid string, returnstatus string")
+    typed_row = typed_reports.supplier_constraints_new_customers(sup, prod, items, typed_orders, cust).first()
+    assert (typed_row.cancelledorders, typed_row.cancelledduetodelay) == (1, 1)
+
+    silver_orders = spark.createDataFrame(
+        [("O1", "Port Harcourt", "CANCELLED", "PAID", expected.date(), actual)],
+        "orderid string, shippingcity string, orderstatus string, paymentstatus string, expecteddeliverydate date, "
+        "actualdeliverydate timestamp_ntz",
+    )
+    silver_products = spark.createDataFrame([("P1", "S1", "ACTIVE", "Healthy Stock")], "productid string, supplierid string, productstatus string, stockhealth string")
+    silver_suppliers = spark.createDataFrame([("S1",)], "supplierid string")
+    gold_row = suppliers.supplier_fulfillment(silver_orders, items, silver_products, silver_suppliers).first()
+    assert (gold_row.total_cancelled_products, gold_row.due_to_delays_cancel) == (1, 0)
