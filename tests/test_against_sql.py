@@ -68,3 +68,13 @@ def test_query_matches_sql_on_odd_rows(spark, odd, name):
 @pytest.mark.parametrize("name", sorted(SILVER))
 def test_silver_table_matches_sql(spark, odd, name):
     assert assert_same(getattr(jobs, name)(spark, odd), SILVER[name], odd, ignore=("ingestion_time",)) > 0
+
+
+def test_view_form_of_top_demand_matches_sql(spark, small):
+    from orderlens.sources.raw import read_raw
+
+    o = cleanse.silver_orders(read_raw(spark, small, "raw_orders"))
+    i = cleanse.silver_order_items(read_raw(spark, small, "raw_order_items"))
+    p = cleanse.silver_products(read_raw(spark, small, "raw_products"))
+    view = products.top_demand_cancelled_products(o, i, p, checkpoint=False)
+    assert assert_same(view, products.TOP_DEMAND_CANCELLED_PRODUCTS_SQL, small) > 0

@@ -388,3 +388,11 @@ def test_delivery_on_the_expected_day_is_a_delay_only_in_the_typed_scorecard(spa
     silver_suppliers = spark.createDataFrame([("S1",)], "supplierid string")
     gold_row = suppliers.supplier_fulfillment(silver_orders, items, silver_products, silver_suppliers).first()
     assert (gold_row.total_cancelled_products, gold_row.due_to_delays_cancel) == (1, 0)
+
+
+@pytest.mark.parametrize("checkpoint", [True, False])
+def test_demand_rank_is_the_same_with_or_without_checkpoint(spark, checkpoint):
+    o, it, p = _demand_inputs(spark, [9, 8, 7, 6, 5, 9, 2, 1, 1, 1])
+    got = products.top_demand_cancelled_products(o, it, p, checkpoint=checkpoint)
+    assert sorted((r.productid, r.total_orders, r.total_orders_percent) for r in got.collect()) == [
+        ("P0", 9, 18.37), ("P5", 9, 18.37)]
