@@ -96,9 +96,7 @@ def _members(texts: DataFrame, sets: DataFrame, wanted: DataFrame, words: int) -
     """
     one_text = sets.join(wanted.select("node"), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"), F.count_if(F.col("id").isNull()).alias("unnamed"))
     ids = one_text.select("id").unionByName(one_text.where("unnamed > 0").select(F.lit(None).alias("id"))).distinct()
-    ids = materialize(ids)
-    if ids.count() <= BROADCAST_ROWS:
-        ids = F.broadcast(ids)
+    ids = _small(ids)
     again = texts.join(ids, texts["id"].eqNullSafe(ids["id"]), "left_semi").select("text").mapInArrow(_shingler(words), "node bigint, shingles binary")
     return (
         again.join(wanted, "node")
@@ -321,3 +319,19 @@ def similar_pairs(sets: list[np.ndarray], limit: Fraction, side: np.ndarray | No
     if root:
         meet(root, root)
     return links
+
+
+def keep_one_of_each(documents: DataFrame, words: int = 5, similarity: Fraction | str = "0.8", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without near duplicates: of each group, the one with the smallest id stays.
+
+    Documents without shingles (NULL and blank texts) and rows without an id stay.  Rows that share an id stay or go together.
+    """
+    groups = near_duplicate_components(documents, words, similarity, id_col, text_col)
+    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+    return documents.join(_small(dropped), id_col, "left_anti").select(*documents.columns)
+
+
+def _small(rows: DataFrame) -> DataFrame:
+    """Rows to be broadcast if there are few enough."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

@@ -31,6 +31,12 @@ class Words(NamedTuple):
     bounds: np.ndarray
     """Words of text i are ``bounds[i]:bounds[i + 1]``."""
 
+    starts: np.ndarray | None = None
+    """Where each word starts among the bytes of the slice"""
+
+    ends: np.ndarray | None = None
+    """Where it ends"""
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of each uint64 over all others (a 64-bit finaliser); a bijection."""
@@ -121,7 +127,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Word
     powers[0] = 1
     np.cumprod(powers, out=powers)
     hashes = mix((codes[end] - before) * powers[start])
-    return Words(hashes, np.searchsorted(start, offsets).astype(np.int64))
+    return Words(hashes, np.searchsorted(start, offsets).astype(np.int64), start, end + 1)
 
 
 def shingles(words: Words, size: int) -> Words:
