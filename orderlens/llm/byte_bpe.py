@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """Merges never cross the matches of this pattern; ``\\s`` is any Unicode white space."""
 
-_BUCKETS = 1 << 16
-_BYTES_AT_ONCE = 128 << 20
+_BUCKETS = 1 << 18
+_BYTES_AT_ONCE = 64 << 20
 _WORDS_AT_ONCE = 500_000
 
 
@@ -79,8 +79,8 @@ class Vocabulary:
         single = {token[0]: rank for rank, token in enumerate(tokens) if len(token) == 1}
         if len(single) != 256:
             raise ValueError("every single byte must be a token")
-        # Spark evaluates these once, when it plans the query.
-        self._ranks = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
+        # Spark evaluates these once, when it plans the query.  Most lookups end at a bucket that is NULL.
+        self._ranks = F.from_json(F.lit(json.dumps([bucket or None for bucket in buckets])), "array<map<string,int>>")
         self._merges = F.from_json(F.lit(json.dumps(merges)), "array<struct<pair:string,token:string>>")
         self._bytes = "".join(map(chr, range(256))), "".join(_character(single[b]) for b in range(256))
 
