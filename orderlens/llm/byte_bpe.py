@@ -27,8 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 """Merges never cross the matches of this pattern; ``\\s`` is any Unicode white space."""
 
 _BUCKETS = 1 << 18
-_BYTES_AT_ONCE = 64 << 20
-_WORDS_AT_ONCE = 500_000
+_WORDS_AT_ONCE = 250_000
+_ROWS_AT_ONCE = 500
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -124,7 +124,7 @@ def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
     kept = [name for name in encoded.columns if name != "tokens"]
 
     def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(i, _ROWS_AT_ONCE) for batch in batches for i in range(0, len(batch), _ROWS_AT_ONCE)):
             decoded = [None if ids is None else b"".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()]) for ids in batch["tokens"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept), pa.array(decoded, pa.binary())], [*kept, "decoded"])
 
@@ -138,25 +138,17 @@ def java_pattern(pattern: str) -> str:
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for about ``_BYTES_AT_ONCE`` of text: its distinct words, and for each text the places of its words among them."""
+    """One row per batch: its distinct words, and for each text the places of its words among them."""
 
-    def row(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        texts = pa.Table.from_batches(held).combine_chunks()
-        lists = texts["words"].chunk(0)
-        words = lists.flatten().dictionary_encode()
+    def row(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = batch["words"].flatten().dictionary_encode()
         places = words.indices.to_numpy().astype("<i4").tobytes()
-        columns = [_one_list(texts["id"].chunk(0)), _one_list(lists.value_lengths()), pa.array([places]), _one_list(words.dictionary)]
+        columns = [_one_list(batch["id"]), _one_list(batch["words"].value_lengths()), pa.array([places]), _one_list(words.dictionary)]
         return pa.RecordBatch.from_arrays(columns, ["ids", "sizes", "places", "words"])
 
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if held and sum(x.nbytes for x in held) + batch.nbytes > _BYTES_AT_ONCE:
-            yield row(held)
-            held = []
-        if len(batch):
-            held.append(batch)
-    if held:
-        yield row(held)
+    for made in map(row, batches):
+        pa.default_memory_pool().release_unused()
+        yield made
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:
