@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """Merges never cross the matches of this pattern; ``\\s`` is any Unicode white space."""
 
-_BUCKETS = 1 << 18
+_BUCKETS = 1 << 17
 _WORDS_AT_ONCE = 250_000
 _ROWS_AT_ONCE = 500
 
@@ -142,8 +142,9 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     def row(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = batch["words"].flatten().dictionary_encode()
-        places = words.indices.to_numpy().astype("<i4").tobytes()
-        columns = [_one_list(batch["id"]), _one_list(batch["words"].value_lengths()), pa.array([places]), _one_list(words.dictionary)]
+        ends = pa.array([0, 4 * len(words.indices)], pa.int32()).buffers()[1]
+        places = pa.Array.from_buffers(pa.binary(), 1, [None, ends, words.indices.buffers()[1]])
+        columns = [_one_list(batch["id"]), _one_list(batch["words"].value_lengths()), places, _one_list(words.dictionary)]
         return pa.RecordBatch.from_arrays(columns, ["ids", "sizes", "places", "words"])
 
     for made in map(row, batches):

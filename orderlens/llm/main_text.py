@@ -34,7 +34,7 @@ _BOILERPLATE_NAME = re.compile(
     re.I,
 )
 
-LINK_STRENGTH = 1.0
+LINK_STRENGTH = 2.0
 """Cost of giving two neighbouring blocks of one element different labels."""
 
 

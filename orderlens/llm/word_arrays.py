@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 """Texts are worked on in slices of about this many bytes, which bounds memory; one longer text is a slice of its own."""
 
 _POWER = np.uint64(0x9E3779B97F4A7C13)
