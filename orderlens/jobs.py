@@ -5,10 +5,10 @@ Each function takes ``(spark, source)``, where ``source`` is a folder with
 ``raw_products.parquet`` and ``raw_suppliers.parquet``, and returns a
 DataFrame.  Jobs that publish tables (loads, exports, streams) write under
 the session's shared folder (``spark.checkpoint.dir``) in a sub-folder
-derived from the source, and return their count reports.  Audits read the
-raw extracts; reports read the published silver or typed tables of the
-source, which are loaded first when nothing is published yet, so cleansing
-and load rules run once per load rather than once per report.
+derived from the source, and return their count reports.  Audits and reports
+read the raw extracts that they name and cleanse them on the way, a narrow projection
+without a shuffle, so they always show the source as it is.  To cleanse once for many
+reports, use the jobs that load tables first (``refresh_all``, ``typed_report_run``).
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import audits, cleanse, customers, delivery, products, suppliers, trends, typed_reports
 from orderlens.operators import typed_tables as typed_rules
 from orderlens.plans import audit_report, refresh, typed_track
-from orderlens.plans.publish import Publication
-from orderlens.schemas import TYPED_TABLES
 from orderlens.session import workspace
 from orderlens.sources.raw import read_raw
 from orderlens.sources.typed import TYPED_PARSERS
@@ -35,24 +33,16 @@ def _silver(spark: SparkSession, source: str, table: str) -> DataFrame:
     return build(read_raw(spark, source, raw_name))
 
 
-def _published_silver(spark: SparkSession, source: str) -> str:
-    """The silver publication of ``source``, loading it first if there is none yet."""
+def _loaded_silver(spark: SparkSession, source: str) -> str:
+    """Publish the silver tables of ``source`` as it is now; the publication's folder."""
     silver_root = workspace(spark, source, "silver")
-    if Publication(spark, silver_root).current_run() is None:
-        refresh.load_silver(spark, source, silver_root).collect()
+    refresh.load_silver(spark, source, silver_root)
     return silver_root
 
 
 def _silver_tables(spark: SparkSession, source: str, *tables: str) -> list[DataFrame]:
-    """Published silver tables of ``source``, as the gold reports read them.
-
-    Cleansing (text rules, date parsing, decimals) runs once in the silver
-    load; reports read the typed columnar tables, with filters pushed into
-    the scans.  The load runs first when nothing is published yet.
-    """
-    pub = Publication(spark, _published_silver(spark, source))
-    run_id = pub.current_run()
-    return [pub.read(t, run_id) for t in tables]
+    """Silver tables of ``source`` for the gold reports, cleansed from the raw extracts."""
+    return [_silver(spark, source, table) for table in tables]
 
 
 def _typed(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -182,13 +172,13 @@ def load_silver(spark: SparkSession, source: str) -> DataFrame:
 
 
 def publish_gold_views(spark: SparkSession, source: str) -> DataFrame:
-    """Register the gold views over the latest silver publication of ``source``."""
-    return refresh.publish_gold_views(spark, _published_silver(spark, source))
+    """Load the silver tables of ``source`` and register the gold views over them."""
+    return refresh.publish_gold_views(spark, _loaded_silver(spark, source))
 
 
 def export_gold_csv(spark: SparkSession, source: str) -> DataFrame:
-    """Register the gold views of ``source`` (a cheap, lazy step) and export them as CSV."""
-    refresh.publish_gold_views(spark, _published_silver(spark, source))
+    """Load the silver tables of ``source``, register the gold views over them and export all gold views as CSV."""
+    refresh.publish_gold_views(spark, _loaded_silver(spark, source))
     return refresh.export_gold_csv(spark, workspace(spark, source, "export"))
 
 
@@ -311,10 +301,9 @@ def load_typed_tables(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repair_typed_tables(spark: SparkSession, source: str) -> DataFrame:
-    """Repair the typed tables loaded from ``source``, loading them first if none are."""
+    """Load the typed tables from ``source`` and repair them."""
     root = workspace(spark, source, "typed")
-    if Publication(spark, root).current_run() is None:
-        typed_track.load_typed_tables(spark, source, root).collect()
+    typed_track.load_typed_tables(spark, source, root)
     return typed_track.repair_typed_tables(spark, root)
 
 
@@ -322,26 +311,8 @@ def typed_report_run(spark: SparkSession, source: str) -> DataFrame:
     return typed_track.typed_report_run(spark, source, workspace(spark, source, "typed_reports"))
 
 
-def _repaired_typed_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """The typed tables of ``source`` as loaded and repaired.
-
-    Reports read the latest typed publication of the source, loading it
-    first if there is none.  The repairs are applied on read: they are
-    idempotent, so this gives the repaired rows whether or not the
-    publication has been repaired yet, and the reports never repeat the
-    load rules.
-    """
-    root = workspace(spark, source, "typed")
-    pub = Publication(spark, root)
-    run_id = pub.current_run()
-    if run_id is None:
-        typed_track.load_typed_tables(spark, source, root).collect()
-        run_id = pub.current_run()
-    return typed_rules.repair({t: pub.read(t, run_id) for t in TYPED_TABLES})
-
-
 def _typed_report(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return typed_track.typed_report_frames(_repaired_typed_tables(spark, source))[name]
+    return typed_track.typed_report_frames(typed_track.repaired_typed(spark, source))[name]
 
 
 def missing_delivery_dates(spark: SparkSession, source: str) -> DataFrame:
@@ -405,7 +376,7 @@ def supplier_constraints_new_customers(spark: SparkSession, source: str) -> Data
 
 
 def category_cancellation_summary(spark: SparkSession, source: str) -> DataFrame:
-    t = _repaired_typed_tables(spark, source)
+    t = typed_track.repaired_typed(spark, source)
     return typed_reports.category_cancellation_summary(t["orders"], t["order_items"], t["products"])
 
 

@@ -41,9 +41,8 @@ def product_demand(
 
     With ``checkpoint`` the per-product counts are computed once, written
     to the shared checkpoint folder and read by every branch.  Without it
-    (for views, which must recompute on each read) the market total and,
-    later, the demand rank are windows over the per-product rows, so a
-    read still scans the lines once; those windows see one row per product.
+    (for views, which must recompute on each read) each branch counts the
+    lines itself, which spreads over the cluster as a window over all products wouldn't.
     """
     lines = market_lines(silver_orders, silver_items, market)
     cancelled = F.col("orderstatus") == "CANCELLED"
@@ -54,12 +53,7 @@ def product_demand(
     )
     if checkpoint:
         per_id = materialize(per_id)
-        all_lines = per_id.agg(F.sum("n")).scalar()
-    else:
-        # One pass over the lines: the market total is a window over the
-        # per-product rows (one per product id, bounded by the catalogue).
-        per_id = per_id.withColumn("_all_lines", F.sum("n").over(Window.partitionBy()))
-        all_lines = F.first("_all_lines")
+    all_lines = per_id.agg(F.sum("n")).scalar()
     products = silver_products.select("productid", "productname", "productstatus", "stockhealth")
     joined = per_id.join(products, "productid")
 
@@ -67,7 +61,6 @@ def product_demand(
         return F.sum(F.when(cond, F.col(measure)).otherwise(F.lit(0)))
 
     grouped = joined.groupBy("productid", "productname").agg(
-        (F.lit(None) if checkpoint else all_lines).alias("_all_lines"),
         F.sum("n").alias("total_orders"),
         F.sum("c").alias("cancelled_lines"),
         when_product(F.col("productstatus") == "OUTOFSTOCK", "c").alias("outofstock_cancels"),
@@ -79,7 +72,7 @@ def product_demand(
         "productid",
         "productname",
         "total_orders",
-        pct(F.col("total_orders"), all_lines if checkpoint else F.col("_all_lines")).alias("total_orders_percent"),
+        pct(F.col("total_orders"), all_lines).alias("total_orders_percent"),
         pct(F.col("cancelled_lines"), F.col("total_orders")).alias("cancel_rate_percent"),
         "outofstock_cancels",
         pct(F.col("outofstock_cancels"), F.col("total_orders")).alias("outofstock_cancels_rate_percent"),
@@ -130,12 +123,7 @@ def _high_demand_cancelled(
     checkpoint: bool = True,
 ) -> DataFrame:
     demand = product_demand(silver_orders, silver_items, silver_products, market, checkpoint)
-    if checkpoint:
-        ranked = with_demand_rank(demand)
-    else:
-        # Views read the lines once; the rank is a window over product rows.
-        ranked = demand.withColumn("demand_rank", F.cume_dist().over(Window.orderBy(F.col("total_orders").desc())))
-    return ranked.filter((F.col("demand_rank") <= top) & (F.col("cancel_rate_percent") > min_rate))
+    return with_demand_rank(demand).filter((F.col("demand_rank") <= top) & (F.col("cancel_rate_percent") > min_rate))
 
 
 def top_demand_cancelled_products(

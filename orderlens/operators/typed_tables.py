@@ -118,10 +118,15 @@ def load_counts(result: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
 REPAIRS = ("line_total_backfill", "rating_default", "category_trim", "category_merge")
 
 
+def _line_total():
+    """Quantity times price; NULL where it doesn't fit the column, so one huge line doesn't stop the repair of all others."""
+    return (F.col("quantity") * F.col("unitpriceatpurchase_ngn")).try_cast("decimal(10,2)")
+
+
 def repair(loaded: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The loaded tables after the three repairs: line totals, ratings, categories."""
     items = loaded["order_items"]
-    backfilled = F.coalesce(F.col("totalitemprice_ngn"), (F.col("quantity") * F.col("unitpriceatpurchase_ngn")).cast("decimal(10,2)"))
+    backfilled = F.coalesce(F.col("totalitemprice_ngn"), _line_total())
     products = loaded["products"]
     return {
         **loaded,
@@ -134,7 +139,7 @@ def repair(loaded: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def repair_counts(loaded: dict[str, DataFrame]) -> DataFrame:
     """Rows each repair actually changes; zero on already repaired tables."""
     items = loaded["order_items"].agg(
-        F.count_if(F.col("totalitemprice_ngn").isNull() & (F.col("quantity") * F.col("unitpriceatpurchase_ngn")).isNotNull()).alias("n")
+        F.count_if(F.col("totalitemprice_ngn").isNull() & _line_total().isNotNull()).alias("n")
     )
     ratings = loaded["supplier"].agg(F.count_if(F.col("supplierrating").isNull()).alias("n"))
     category = F.col("category")

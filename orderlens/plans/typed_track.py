@@ -70,10 +70,16 @@ def load_typed_tables(spark: SparkSession, source: str, target: str) -> DataFram
     for frame in rejected[1:]:
         union = union.unionByName(frame)
     union.write.mode("overwrite").partitionBy("table_name").parquet(quarantine)
-    pub.commit(run_id)
     counts = row_counts(spark, {t: pub.run_path(run_id, t) for t in TYPED_TABLES}).withColumnRenamed("row_count", "loaded_rows")
-    rejects = spark.read.parquet(quarantine).groupBy("table_name").agg(F.count(F.lit(1)).alias("rejected_rows"))
-    return counts.join(rejects, "table_name", "left").select("table_name", "loaded_rows", F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows"))
+    rejects = _quarantined(spark, quarantine).groupBy("table_name").agg(F.count(F.lit(1)).alias("rejected_rows"))
+    report = counts.join(rejects, "table_name", "left").select("table_name", "loaded_rows", F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows"))
+    pub.commit(run_id)
+    return report
+
+
+def _quarantined(spark: SparkSession, path: str) -> DataFrame:
+    """Rejected rows at ``path``; a run without any has left no file to take the columns from."""
+    return spark.read.schema("reason string, row string, table_name string").parquet(path)
 
 
 def repair_typed_tables(spark: SparkSession, target: str) -> DataFrame:
@@ -90,7 +96,7 @@ def repair_typed_tables(spark: SparkSession, target: str) -> DataFrame:
         table: (lambda df=df, path=pub.run_path(run_id, table): df.write.mode("overwrite").parquet(path))
         for table, df in typed_tables.repair(loaded).items()
     }
-    quarantine = spark.read.parquet(pub.run_path(current, QUARANTINE))
+    quarantine = _quarantined(spark, pub.run_path(current, QUARANTINE))
     writes[QUARANTINE] = lambda: quarantine.write.mode("overwrite").partitionBy("table_name").parquet(pub.run_path(run_id, QUARANTINE))
     run_concurrently(writes)
     pub.commit(run_id)

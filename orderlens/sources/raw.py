@@ -37,12 +37,13 @@ def read_raw(spark: SparkSession, source: str, table: str, fmt: str = "parquet")
     return spark.read.parquet(raw_path(source, table))
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, table: str, line_breaks: bool = True) -> DataFrame:
     """A raw extract delivered as headed CSV, fields bound by position.
 
     A bare empty field is NULL and a quoted empty field is ``''``; quotes
     inside quoted fields are doubled; CRLF and LF line ends are both read.
-    A row of the wrong width fails the read.
+    A row of the wrong width fails the read.  Quoted fields may hold line breaks; without
+    ``line_breaks`` they may not, and Spark can split large files among tasks.
     """
     return (
         spark.read.schema(raw_schema(table))
@@ -54,6 +55,7 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", True)
+        .option("multiLine", line_breaks)
         .option("mode", "FAILFAST")
         .csv(path)
     )

@@ -18,15 +18,14 @@ from orderlens.plans.publish import Publication
 from orderlens.schemas import raw_schema
 
 RAW_ORDER_FILES = "raw_orders*.parquet"
-"""File-name pattern of raw order files in a landing folder."""
+"""Pattern of raw order tables in a landing folder, each a file or a folder of part files."""
 
 
 def raw_order_stream(spark: SparkSession, landing: str, pattern: str = RAW_ORDER_FILES, max_files: int = 64) -> DataFrame:
     return (
         spark.readStream.schema(raw_schema("raw_orders"))
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", max_files)
-        .parquet(landing)
+        .parquet(f"{landing.rstrip('/')}/{pattern}")
     )
 
 

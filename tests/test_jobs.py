@@ -26,7 +26,7 @@ def copy_source(src: str) -> str:
     """A private copy of the raw tables, so a test can add or change files."""
     dst = scratch()
     for name in RAW_TABLES:
-        shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
     return dst
 
 
