@@ -23,10 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.batches import free_memory, limit_batches
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """Merges never cross the matches of this pattern; ``\\s`` is any Unicode white space."""
 
 _BUCKETS = 1 << 17
+_BYTES_AT_ONCE = 64 << 20
 _WORDS_AT_ONCE = 250_000
 _ROWS_AT_ONCE = 500
 
@@ -111,6 +114,7 @@ def encode(documents: DataFrame, tokens: list[bytes], id_col: str = "doc_id", te
     tokens are encoded as they stand.  A NULL or empty text has no tokens (an empty value).
     Rows with repeated or NULL ids stay separate rows.
     """
+    limit_batches()
     words = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(java_pattern(SPLIT_PATTERN)), F.lit(0))
     texts = documents.select(F.col(id_col).alias("id"), words.alias("words"))
     id_type = texts.schema["id"].dataType.simpleString()
@@ -138,18 +142,29 @@ def java_pattern(pattern: str) -> str:
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per batch: its distinct words, and for each text the places of its words among them."""
-
-    def row(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = batch["words"].flatten().dictionary_encode()
-        ends = pa.array([0, 4 * len(words.indices)], pa.int32()).buffers()[1]
-        places = pa.Array.from_buffers(pa.binary(), 1, [None, ends, words.indices.buffers()[1]])
-        columns = [_one_list(batch["id"]), _one_list(batch["words"].value_lengths()), places, _one_list(words.dictionary)]
-        return pa.RecordBatch.from_arrays(columns, ["ids", "sizes", "places", "words"])
-
-    for made in map(row, batches):
-        pa.default_memory_pool().release_unused()
-        yield made
+    """A row for every ``_BYTES_AT_ONCE`` or so: its distinct words, and for each text the places of its words among them."""
+
+    def row(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        words = pa.chunked_array([batch["words"].flatten() for batch in held]).dictionary_encode().unify_dictionaries()
+        places = b"".join([chunk.indices.to_numpy().astype("<i4", copy=False).tobytes() for chunk in words.chunks])
+        ids, sizes = (pa.concat_arrays(parts) for parts in ([b["id"] for b in held], [b["words"].value_lengths() for b in held]))
+        distinct = words.chunk(words.num_chunks - 1).dictionary
+        held.clear()
+        return pa.RecordBatch.from_arrays([_one_list(ids), _one_list(sizes), pa.array([places]), _one_list(distinct)], ["ids", "sizes", "places", "words"])
+
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        if len(batch):
+            held.append(batch)
+            size += batch.nbytes
+        if size >= _BYTES_AT_ONCE:
+            yield row(held)
+            free_memory()
+            size = 0
+    if held:
+        yield row(held)
+    free_memory()
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:
@@ -179,3 +194,4 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 tokens = [data[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])]
                 yield pa.RecordBatch.from_arrays([ids.slice(first, last - first), pa.array(tokens, pa.binary())], ["id", "tokens"])
                 first = last
+        free_memory()

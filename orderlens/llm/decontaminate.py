@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import word_arrays as wa
+from orderlens.llm.batches import limit_batches
 
 WINDOW = 10
 """Words that an item and a document must share in a row; a shorter item must occur whole."""
@@ -201,6 +202,7 @@ def contamination(text: Column, benchmark: Benchmark, keep_text: bool = False) -
             ]
             yield pa.StructArray.from_arrays(columns, ["n_words", "n_hit", "items", "clean"])
 
+    limit_batches()
     # Otherwise a filter on the result would scan every text twice.
     return report.asNondeterministic()(text)
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.batches import limit_batches
 from orderlens.llm.word_arrays import slices, text_buffers
 from orderlens.session import materialize
 
@@ -62,6 +63,7 @@ def learn_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str =
                         grams, n = _counts(_grams(part))
                         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(n)], ["lang", "gram", "n"])
 
+    limit_batches()
     texts = labelled.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), letters_only(F.col(text_col)).alias("text"))
     grams = materialize(texts.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     languages = sorted(row["lang"] for row in grams.select("lang").distinct().collect())
@@ -104,4 +106,5 @@ def identify(text: Column, profiles: Profiles, size: int = PROFILE) -> Column:
             found = [nearest(data[i:j]) for i, j in zip(offsets[:-1], offsets[1:])]
             yield pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"])
 
+    limit_batches()
     return predict(letters_only(text))

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlens.llm.batches import limit_batches
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe|select|textarea|button)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
@@ -187,4 +189,5 @@ def main_text(html: Column) -> Column:
         for pages in batches:
             yield pa.array([extract(page or "") for page in pages.to_pylist()], pa.string())
 
+    limit_batches()
     return extract_all(html)

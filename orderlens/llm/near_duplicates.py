@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import word_arrays as wa
+from orderlens.llm.batches import limit_batches
 from orderlens.llm.components import connected_components
 from orderlens.session import materialize
 
@@ -56,6 +57,7 @@ def near_duplicate_components(
     limit = Fraction(similarity)
     if not 0 < limit <= 1:
         raise ValueError("similarity must be over 0 and at most 1")
+    limit_batches()
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     sets = materialize(texts.mapInArrow(_signer(words, limit), f"id {id_type}, n bigint, node bigint, buckets array<bigint>"))

@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from orderlens.llm.batches import limit_batches
+
 SPACE = "▁"
 """Stands for a space inside pieces."""
 
@@ -78,4 +80,5 @@ def token_count(text: Column, pieces: dict[str, int]) -> Column:
             ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
             yield pa.array(total[ends] - total[np.concatenate([[0], ends[:-1]])], pa.int64())
 
+    limit_batches()
     return count(F.when(F.length(text) > 0, words).otherwise(F.array().cast("array<string>")))
