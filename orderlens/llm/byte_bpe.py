@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 """Merges never cross the matches of this pattern; ``\\s`` is any Unicode white space."""
 
 _BUCKETS = 1 << 17
-_BYTES_AT_ONCE = 128 << 20
+_WORDS_HELD = 12_000_000
 _WORDS_AT_ONCE = 250_000
 _ROWS_AT_ONCE = 500
 
@@ -142,28 +142,43 @@ def java_pattern(pattern: str) -> str:
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for every ``_BYTES_AT_ONCE`` or so: its distinct words, and for each text the places of its words among them."""
-
-    def row(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        words = pa.chunked_array([batch["words"].flatten() for batch in held]).dictionary_encode().unify_dictionaries()
-        places = b"".join([chunk.indices.to_numpy().astype("<i4", copy=False).tobytes() for chunk in words.chunks])
-        ids, sizes = (pa.concat_arrays(parts) for parts in ([b["id"] for b in held], [b["words"].value_lengths() for b in held]))
-        distinct = words.chunk(words.num_chunks - 1).dictionary
-        held.clear()
-        return pa.RecordBatch.from_arrays([_one_list(ids), _one_list(sizes), pa.array([places]), _one_list(distinct)], ["ids", "sizes", "places", "words"])
-
-    held: list[pa.RecordBatch] = []
-    size = 0
+    """A row for every ``_WORDS_HELD`` or so: the distinct words, and for each text the places of its words among them.
+
+    Only places are held, not the texts: four bytes for each word.
+    """
+    place_of: dict[str, int] = {}
+    ids: list = []
+    sizes: list[np.ndarray] = []
+    places: list[np.ndarray] = []
+    held = 0
+
+    def row(id_type: pa.DataType) -> pa.RecordBatch:
+        joined = np.concatenate(places)
+        places.clear()
+        offsets = pa.py_buffer(np.array([0, joined.nbytes], np.int32))
+        columns = [
+            _one_list(pa.array(ids, id_type)),
+            _one_list(pa.array(np.concatenate(sizes))),
+            pa.BinaryArray.from_buffers(pa.binary(), 1, [None, offsets, pa.py_buffer(joined)]),
+            _one_list(pa.array(list(place_of), pa.string())),
+        ]
+        for kept in (ids, sizes, place_of):
+            kept.clear()
+        return pa.RecordBatch.from_arrays(columns, ["ids", "sizes", "places", "words"])
+
     for batch in batches:
-        if len(batch):
-            held.append(batch)
-            size += batch.nbytes
-        if size >= _BYTES_AT_ONCE:
-            yield row(held)
+        words = batch["words"].flatten().dictionary_encode()
+        here = np.array([place_of.setdefault(word, len(place_of)) for word in words.dictionary.to_pylist()], "<i4")
+        places.append(here[words.indices.to_numpy()])
+        sizes.append(batch["words"].value_lengths().to_numpy())
+        ids += batch["id"].to_pylist()
+        held += len(words)
+        if held >= _WORDS_HELD:
+            yield row(batch["id"].type)
             free_memory()
-            size = 0
-    if held:
-        yield row(held)
+            held = 0
+    if ids:
+        yield row(batch["id"].type)
     free_memory()
 
 
@@ -176,7 +191,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
             ids, sizes = batch["ids"][row].values, batch["sizes"][row].values.to_numpy()
-            places = np.frombuffer(batch["places"][row].as_py(), "<i4")
+            places = np.frombuffer(batch["places"][row].as_buffer(), "<i4")
             words = batch["words"][row].values
             lengths = pa.compute.utf8_length(words).to_numpy()
             starts = np.cumsum(lengths) - lengths
