@@ -148,9 +148,11 @@ def not_in(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str)
     parent_rows = summary.select("n").scalar()
     parent_nulls = summary.select("nulls").scalar()
     keys = parent.filter(F.col(parent_key).isNotNull()).select(F.col(parent_key).alias("_parent_key")).distinct()
-    flagged = child.join(keys.withColumn("_matched", F.lit(True)), F.col(child_key) == F.col("_parent_key"), "left")
-    keep = (parent_rows == 0) | ((parent_nulls == 0) & F.col(child_key).isNotNull() & F.col("_matched").isNull())
-    return flagged.filter(keep).drop("_parent_key", "_matched")
+    # Rows without a key stay out of the join, which would send them all to one task.
+    named, unnamed = child.filter(F.col(child_key).isNotNull()), child.filter(F.col(child_key).isNull())
+    flagged = named.join(keys.withColumn("_matched", F.lit(True)), F.col(child_key) == F.col("_parent_key"), "left")
+    keep = (parent_rows == 0) | ((parent_nulls == 0) & F.col("_matched").isNull())
+    return flagged.filter(keep).drop("_parent_key", "_matched").unionByName(unnamed.filter(parent_rows == 0))
 
 
 def orphan_orders(raw_orders: DataFrame, silver_customers: DataFrame) -> DataFrame:

@@ -143,8 +143,11 @@ def _new_market_orders(orders: DataFrame, customers: DataFrame, cutoff: dt.datet
 def new_customer_cancellation_rate(
     orders: DataFrame, customers: DataFrame, cutoff: dt.datetime = NEW_CUSTOMER_CUTOFF, market: str = MARKET
 ) -> DataFrame:
-    kept = _new_market_orders(orders, customers, cutoff, market)
-    summary = kept.agg(F.count(F.lit(1)).alias("n"), F.count_if(_lower("orderstatus") == "cancelled").alias("c"))
+    """Percentage of new customers' market orders that were cancelled; orders are counted per customer before the join."""
+    per_customer = _market(orders, market).groupBy("customerid").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(_lower("orderstatus") == "cancelled").alias("c")
+    )
+    summary = per_customer.join(_new_customers(customers, cutoff), "customerid").agg(F.sum("n").alias("n"), F.sum("c").alias("c"))
     return summary.select(pct(F.col("c"), F.col("n")).alias("cancellation_rate"))
 
 
@@ -160,11 +163,12 @@ def delay_bucket(delay: Column) -> Column:
 def delay_buckets(
     orders: DataFrame, customers: DataFrame, cutoff: dt.datetime = NEW_CUSTOMER_CUTOFF, market: str = MARKET
 ) -> DataFrame:
-    """New customers' dated market orders per delay bucket and lower-cased status."""
-    kept = _dated(_new_market_orders(orders, customers, cutoff, market))
-    return kept.groupBy(delay_bucket(_delay()).alias("delay_bucket"), _lower("orderstatus").alias("orderstatus")).agg(
-        F.count(F.lit(1)).alias("total_orders")
-    )
+    """New customers' dated market orders per delay bucket and lower-cased status; counted per customer before the join."""
+    per_customer = _dated(_market(orders, market)).groupBy(
+        "customerid", delay_bucket(_delay()).alias("delay_bucket"), _lower("orderstatus").alias("orderstatus")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    kept = per_customer.join(_new_customers(customers, cutoff), "customerid")
+    return kept.groupBy("delay_bucket", "orderstatus").agg(F.sum("n").alias("total_orders"))
 
 
 def delay_histogram(orders: DataFrame) -> DataFrame:

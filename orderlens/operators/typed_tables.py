@@ -163,8 +163,8 @@ def constraint_violations(typed: dict[str, DataFrame]) -> DataFrame:
     the rows of every key together with their row-local violations, and a
     second, tiny aggregation adds the groups up (NULL keys form one group,
     keys on two or more rows are the repeats).  Partial aggregation keeps
-    a key held by a large share of the rows cheap.  References are an
-    anti-join against the parent's distinct keys.  Zero counts are kept.
+    a key held by a large share of the rows cheap.  References are counted
+    per value, then anti-joined with the parent's distinct keys.  Zero counts are kept.
     """
     frames = []
     for table in TYPED_TABLES:
@@ -196,9 +196,10 @@ def constraint_violations(typed: dict[str, DataFrame]) -> DataFrame:
             if child != table:
                 continue
             parent_keys = typed[parent].select(F.col(TYPED_KEYS[parent]).alias(column)).filter(F.col(column).isNotNull()).distinct()
-            missing = df.select(column).filter(F.col(column).isNotNull()).join(parent_keys, column, "left_anti")
+            named = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+            missing = named.join(parent_keys, column, "left_anti")
             frames.append(
-                missing.agg(F.count(F.lit(1)).alias("violations")).select(
+                missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations")).select(
                     F.lit(table).alias("table_name"), F.lit("reference").alias("rule"), F.lit(column).alias("column_name"), "violations"
                 )
             )

@@ -277,6 +277,32 @@ def test_delay_buckets_split_as_documented(spark):
     assert got == {"On time / Early": 1, "0-3 days late": 2, "4-7 days late": 2, "8+ days late": 1}
 
 
+def test_new_customer_cancellation_rate_weighs_orders_not_customers(spark):
+    rows = [{"orderid": f"O{i}", "status": "Cancelled" if i == 0 else "delivered"} for i in range(3)]
+    rows += [{"orderid": "O8", "customerid": "C2", "status": "cancelled"}, {"orderid": "O9", "customerid": "C3", "status": "cancelled"}]
+    cust = spark.createDataFrame(
+        [("C1", dt.datetime(2024, 3, 1)), ("C2", dt.datetime(2024, 5, 1)), ("C3", dt.datetime(2023, 1, 1))],
+        "customerid string, registrationdate timestamp_ntz",
+    )
+    assert typed_reports.new_customer_cancellation_rate(_typed_orders(spark, rows), cust).first().cancellation_rate == 50.0
+    assert typed_reports.new_customer_cancellation_rate(_typed_orders(spark, rows), cust.limit(0)).first().cancellation_rate is None
+
+
+def test_stockout_cancellations_count_each_order_once(spark):
+    # O1 has two lines of one product and one of another with the same name; O3 was delivered and O4 went elsewhere.
+    orders = _typed_orders(spark, [{"orderid": "O1", "status": "Cancelled"}, {"orderid": "O2", "status": "cancelled"}, {"orderid": "O3"},
+                                   {"orderid": "O4", "status": "cancelled", "city": "Lagos"}])
+    lines = [("O1", "P1"), ("O1", "P1"), ("O1", "P2"), ("O2", "P2"), ("O3", "P1"), ("O4", "P1"), ("O1", "P3"), ("O2", "P3"), ("O1", "P4")]
+    items = spark.createDataFrame(lines, "orderid string, productid string")
+    prod = spark.createDataFrame(
+        [("P1", "Soap", "Home", "OutOfStock"), ("P2", "Soap", "Home", "outofstock"), ("P3", "Lamp", "Home", "Active"), ("P4", "Rug", "Home", "OutOfStock")],
+        "productid string, productname string, category string, productstatus string",
+    )
+    got = typed_reports.stockout_cancellations(orders, items, prod, min_orders=1).collect()
+    assert [tuple(r) for r in got] == [("Soap", "Home", 2)]
+    assert [r.productname for r in typed_reports.stockout_cancellations(orders, items, prod, min_orders=0).collect()] == ["Soap", "Rug"]
+
+
 def test_repeat_rate_uses_delays_from_any_city(spark):
     base = dt.datetime(2024, 6, 1)
     rows = [{"orderid": "O1"}, {"orderid": "O2", "city": "Lagos", "expected": base, "actual": base + dt.timedelta(days=4)}]
