@@ -32,7 +32,7 @@ BLOCK = 256
 """Documents of a large family are compared in pairs of blocks of about this many, each pair a task's work."""
 
 BROADCAST_ROWS = 500_000
-"""Tables of ids with up to this many rows (some MB) are broadcast; longer ones are joined by a shuffle."""
+"""Tables of a few ids a row are broadcast up to this many rows (some tens of MB); longer ones are joined by a shuffle."""
 
 _CLASS_RATIO = 1.6
 _COUNT_GROUPS = 64
@@ -69,14 +69,11 @@ def near_duplicate_components(
         .sortWithinPartitions("bucket", "node")
         .mapInArrow(_ties, "hub bigint, node bigint")
     )
-    ties = materialize(ties.distinct())
+    ties = _widest_families(materialize(ties.distinct()))
     families = ties.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    places = ties.join(families, "hub").select(
-        "node", F.struct("hub", "blocks", block.alias("block")).alias("place")
-    )
-    wanted = places.groupBy("node").agg(F.collect_list("place").alias("places"))
-    links = materialize(_members(texts, sets, wanted, words).groupBy("hub", "low", "high").applyInArrow(_linker(limit), "a bigint, b bigint"))
+    places = _small(ties.join(families, "hub").select("node", "hub", "blocks", block.alias("block")))
+    links = materialize(_members(texts, sets, places, words).groupBy("hub", "low", "high").applyInArrow(_linker(limit), "a bigint, b bigint"))
 
     component = connected_components(links, "a", "b")
     of_node = sets.groupBy("node").agg(F.min("id").alias("lowest")).join(component, "node", "left")
@@ -90,20 +87,30 @@ def near_duplicate_components(
     )
 
 
-def _members(texts: DataFrame, sets: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+def _widest_families(ties: DataFrame) -> DataFrame:
+    """Leave out each family whose documents all belong to another family of its hub, where they are compared anyway.
+
+    Copies of one text mostly form one family and some smaller ones inside it, for the places where the hub was changed.
+    """
+    wider = ties.where("hub != node").select(F.col("node").alias("hub"), F.col("hub").alias("wider"))
+    sizes = ties.groupBy("hub").agg(F.count(F.lit(1)).alias("size"))
+    shared = ties.join(wider, "hub").join(ties.select(F.col("hub").alias("wider"), "node"), ["wider", "node"], "left_semi")
+    inside = shared.groupBy("hub", "wider").agg(F.count(F.lit(1)).alias("shared")).join(sizes, "hub").where("shared = size")
+    return materialize(ties.join(inside.select("hub").distinct(), "hub", "left_anti"))
+
+
+def _members(texts: DataFrame, sets: DataFrame, places: DataFrame, words: int) -> DataFrame:
     """A row with its shingles for each place where a document is compared.
 
     Shingle sets are about as large as the texts, so they are not kept from the first pass but
     made again for the few documents with a possible partner.
     """
-    one_text = sets.join(wanted.select("node"), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"), F.count_if(F.col("id").isNull()).alias("unnamed"))
+    one_text = sets.join(places.select("node"), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"), F.count_if(F.col("id").isNull()).alias("unnamed"))
     ids = one_text.select("id").unionByName(one_text.where("unnamed > 0").select(F.lit(None).alias("id"))).distinct()
     ids = _small(ids)
     again = texts.join(ids, texts["id"].eqNullSafe(ids["id"]), "left_semi").select("text").mapInArrow(_shingler(words), "node bigint, shingles binary")
     return (
-        again.join(wanted, "node")
-        .select("node", "shingles", F.explode("places").alias("place"))
-        .select("node", "shingles", "place.*")
+        again.join(places, "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("hub", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "shingles")
     )
