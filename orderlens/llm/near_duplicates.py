@@ -60,11 +60,13 @@ def near_duplicate_components(
     limit_batches()
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    sets = materialize(texts.mapInArrow(_signer(words, limit), f"id {id_type}, n bigint, node bigint, buckets array<bigint>"))
+    sets = materialize(texts.mapInArrow(_signer(words), f"id {id_type}, n bigint, node bigint"))
 
     # Each bucket's documents are tied to its smallest one; a family is all documents tied to one hub.
+    # Buckets take about as much room as the texts, so they go from a second pass straight into the shuffle.
     ties = (
-        sets.select("node", F.explode("buckets").alias("bucket"))
+        texts.select("text")
+        .mapInArrow(_bucketer(words, limit), "bucket bigint, node bigint")
         .repartition("bucket")
         .sortWithinPartitions("bucket", "node")
         .mapInArrow(_ties, "hub bigint, node bigint")
@@ -187,10 +189,18 @@ def bucket_keys(sets: wa.Words, limit: Fraction) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(members), np.concatenate(buckets)
 
 
-def _signer(words: int, limit: Fraction):
+def _signer(words: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)  # sets of this partition that have been sent to their buckets
         for rows, sets, names in _batches(batches, words):
+            yield pa.RecordBatch.from_arrays([rows["id"], pa.array(np.diff(sets.bounds)), pa.array(names.view(np.int64))], ["id", "n", "node"])
+
+    return sign
+
+
+def _bucketer(words: int, limit: Fraction):
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.uint64)  # sets of this partition that have been sent to their buckets
+        for _, sets, names in _batches(batches, words):
             _, first = np.unique(names, return_index=True)
             fresh = np.zeros(len(names), dtype=bool)
             fresh[first] = True
@@ -198,15 +208,9 @@ def _signer(words: int, limit: Fraction):
             seen = np.union1d(seen, names)
             member, bucket = bucket_keys(sets, limit)
             keep = fresh[member]
-            member, bucket = member[keep], bucket[keep]
-            order = np.argsort(member, kind="stable")
-            offsets = np.searchsorted(member[order], np.arange(len(names) + 1)).astype(np.int32)
-            buckets = pa.ListArray.from_arrays(pa.array(offsets), pa.array(bucket[order].view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [rows["id"], pa.array(np.diff(sets.bounds)), pa.array(names.view(np.int64)), buckets], ["id", "n", "node", "buckets"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[keep].view(np.int64)), pa.array(names[member[keep]].view(np.int64))], ["bucket", "node"])
 
-    return sign
+    return send
 
 
 def _shingler(words: int):
