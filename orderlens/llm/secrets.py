@@ -94,11 +94,29 @@ def _random_part(match: Column) -> Column:
     return F.transform(F.array(letters), fold)[0]
 
 
+def _uncovered(random: Column, known: Column) -> Column:
+    """The parts of a random span that none of the ``known`` spans, in order of start, covers.
+
+    Less than a window in front of an assignment is the rest of its name, as in ``my_password=``.
+    """
+
+    def cut(state: Column, span: Column) -> Column:
+        end = F.least(span["start"], random["end"])
+        least = F.when((span["kind"] == 0) & (span["start"] < random["end"]), WINDOW).otherwise(1)
+        return F.struct(
+            F.greatest(state["at"], span["end"]).alias("at"),
+            F.concat(state["parts"], _where(end - state["at"] >= least, _span(state["at"], 3, end))).alias("parts"),
+        )
+
+    start = F.struct(random["start"].alias("at"), F.array().cast(f"array<{_SPAN}>").alias("parts"))
+    return F.aggregate(known, start, cut, lambda s: F.concat(s["parts"], _where(s["at"] < random["end"], _span(s["at"], 3, random["end"]))))
+
+
 def find_secrets(text: Column, entropy: bool = True) -> Column:
     """Spans of secrets in a whole text, as array<struct<start, kind, end>> in order of start and kind.
 
-    ``kind`` is an index of ``KINDS``; ``end`` is exclusive.  Random strings (``entropy``) are
-    reported where they overlap no span of the other kinds and match none of ``ALLOWED``.
+    ``kind`` is an index of ``KINDS``; ``end`` is exclusive.  Random strings (``entropy``) that match
+    none of ``ALLOWED`` are reported as far as no span of the other kinds covers them.
     NULL and empty texts have none.
     """
     text = F.coalesce(text, F.lit(""))
@@ -122,10 +140,10 @@ def find_secrets(text: Column, entropy: bool = True) -> Column:
         return F.when(mixed, F.filter(part, lambda p: p.isNotNull())).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
     def merge(found: Column) -> Column:
-        apart = F.filter(found["random"], lambda r: ~F.exists(found["known"], lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+        apart = F.flatten(F.transform(found["random"], lambda r: _uncovered(r, found["known"])))
         return F.sort_array(F.concat(found["known"], apart))
 
-    return F.transform(F.array(F.struct(known.alias("known"), _matches(text, CANDIDATE, random).alias("random"))), merge)[0]
+    return F.transform(F.array(F.struct(F.sort_array(known).alias("known"), _matches(text, CANDIDATE, random).alias("random"))), merge)[0]
 
 
 def span_list(spans: Column) -> Column:
