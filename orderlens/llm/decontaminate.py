@@ -33,14 +33,14 @@ class Automaton:
         self.window = window
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
-        visited: list[set[int]] = [set()]  # items that have the state's stretches
         self.names = [name for name, _ in items]
-        for number, (_, words) in enumerate(items):
+        for _, words in items:
             last = 0
             for word in words:
                 last = self._extend(last, word)
-                while len(visited) < len(self.next):
-                    visited.append(set())
+        # Only now, as a later item can split the states of earlier ones.
+        visited: list[set[int]] = [set() for _ in self.next]  # items that have the state's stretches
+        for number, (_, words) in enumerate(items):
             state = 0
             for word in words:
                 state = self.next[state][word]
