@@ -22,9 +22,11 @@ from orderlens.session import shared_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a single letter."""
-    found = language.identify(F.col("text"), learn_languages(docs))
-    return docs.where(found["lang"] != language.UNKNOWN)
+    """Drop documents in no language: those without a single letter.  Without labelled documents, all others stay too."""
+    profiles = learn_languages(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language.identify(F.col("text"), profiles)["lang"] != language.UNKNOWN)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
