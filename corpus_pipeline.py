@@ -4,7 +4,7 @@
 documents with the same columns; the last returns their token ids.  :func:`run` writes what every stage returns to
 the session's shared folder and reads it again for the next, so a failure repeats one stage at most.
 
-A document whose text is NULL or has no letter has no language and leaves in the first stage.  Later stages keep such rows.
+A document whose text is NULL, has no letter or is in an unknown language leaves in the first stage.  Later stages keep such rows.
 """
 
 from __future__ import annotations
@@ -21,12 +21,24 @@ from orderlens.llm.queries import learn_languages
 from orderlens.session import shared_dir
 
 
+LEAST_SCORE = 0.25
+"""Language score below which a text is in none of the learned languages.
+
+Labelled documents score 0.4 and more, a few letters such as "ok" 0.28, and Russian, Chinese or Greek beside English,
+German, Spanish and French under 0.03.  Languages close to a learned one, such as Italian (0.36), can't be told apart by it.
+"""
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a single letter.  Without labelled documents, all others stay too."""
+    """Drop documents without a single letter, and those in a language that none of the labelled documents is in.
+
+    A language with too few labelled texts for a full profile rejects nothing, as its own texts could score low.
+    Without labelled documents, all that have letters stay.
+    """
     profiles = learn_languages(docs)
-    if not profiles:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language.identify(F.col("text"), profiles)["lang"] != language.UNKNOWN)
+    found = language.identify(F.col("text"), profiles)
+    well_known = [lang for lang, grams in profiles.items() if len(grams) >= language.PROFILE]
+    return docs.where(F.col("text").rlike(r"\p{L}") & (~found["lang"].isin(well_known) | (found["score"] >= LEAST_SCORE)))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
