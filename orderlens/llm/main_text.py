@@ -29,7 +29,7 @@ _TOKEN = re.compile(
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _OPTIONAL_END = frozenset("p li dt dd tr td th option".split())
-_BOILERPLATE = frozenset("head nav header footer aside form menu dialog".split())
+_BOILERPLATE = frozenset("head nav header footer aside menu dialog".split())
 _CONTENT = frozenset("article main".split())
 _BOILERPLATE_NAME = re.compile(
     r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])",
@@ -40,6 +40,13 @@ LINK_STRENGTH = 2.0
 """Cost of giving two neighbouring blocks of one element different labels."""
 
 
+class Element(NamedTuple):
+    parent: int
+    tag: str
+    doubtful: bool
+    """a form, or named like boilerplate; many pages have such an element around everything"""
+
+
 class Block(NamedTuple):
     text: str
     linked: int
@@ -53,16 +60,16 @@ class Block(NamedTuple):
 def read_blocks(html: str) -> list[Block]:
     """The page's texts between block-level tags, in page order; scripts, styles and comments have none."""
     blocks: list[Block] = []
-    open_elements: list[tuple[str, int, bool, bool]] = []
+    elements = [Element(0, "", False)]  # the first is the page
+    open_elements: list[tuple[str, int]] = []
     parts: list[str] = []
-    linked = number = 0
+    linked = 0
     in_link = False
 
     def finish() -> None:
         nonlocal linked
         if parts and (text := " ".join(unescape("".join(parts)).split())):
-            last = open_elements[-1] if open_elements else ("", 0, False, False)
-            blocks.append(Block(text, linked, tuple(e[1] for e in open_elements), last[2], last[3]))
+            blocks.append(Block(text, linked, tuple(number for _, number in open_elements), False, False))
         parts.clear()
         linked = 0
 
@@ -90,21 +97,55 @@ def read_blocks(html: str) -> list[Block]:
         elif tag not in _VOID:
             if tag in _OPTIONAL_END and open_elements and open_elements[-1][0] == tag:
                 open_elements.pop()
-            above = open_elements[-1] if open_elements else ("", 0, False, False)
-            number += 1
-            content = above[3] or tag in _CONTENT
-            # A header or footer inside an article still isn't its text.
-            poor = above[2] or tag in _BOILERPLATE or (tag not in _CONTENT and tag != "body" and bool(_BOILERPLATE_NAME.search(token["attributes"])))
-            open_elements.append((tag, number, poor, content))
+            doubtful = tag == "form" or (tag not in ("html", "body") and bool(_BOILERPLATE_NAME.search(token["attributes"])))
+            elements.append(Element(open_elements[-1][1] if open_elements else 0, tag, doubtful))
+            open_elements.append((tag, len(elements) - 1))
     finish()
-    return blocks
+    marks = _marks(elements, blocks)
+    return [block._replace(boilerplate=mark is False, content=mark is True) for block in blocks for mark in [marks[block.path[-1] if block.path else 0]]]
+
+
+def _marks(elements: list[Element], blocks: list[Block]) -> list[bool | None]:
+    """Whether each element is marked as content (True) or boilerplate (False), by itself or the nearest marked one around it.
+
+    A doubtful element around the page's own article, or around most of the text of a page without one, marks nothing.
+    Articles inside boilerplate are comments and teasers, unless they are as long as the page's own.
+    """
+    size = [0] * len(elements)
+    for block in blocks:
+        for number in (0, *block.path):
+            size[number] += len(block.text)
+    aside = [False] * len(elements)
+    for number, element in enumerate(elements):
+        aside[number] = aside[element.parent] or element.tag in _BOILERPLATE
+    articles = [i for i, e in enumerate(elements) if e.tag == "article" and size[i] and not aside[i] and (not e.doubtful or 2 * size[i] > size[0])]
+    longest = max((size[i] for i in articles), default=0)
+    own = {i for i in articles if 2 * size[i] >= longest} | {i for i, e in enumerate(elements) if e.tag == "main" and size[i]}
+    around = set() if own else {i for i in range(len(elements)) if 2 * size[i] > size[0]}
+    for number in own:
+        while number and number not in around:
+            around.add(number)
+            number = elements[number].parent
+
+    marks: list[bool | None] = [None] * len(elements)
+    for number, element in enumerate(elements):
+        above = marks[element.parent]
+        if number in own:
+            marks[number] = True
+        elif element.tag in _CONTENT:
+            marks[number] = above is not False
+        elif element.tag in _BOILERPLATE or (element.doubtful and number not in around):
+            marks[number] = False
+        else:
+            marks[number] = above
+    return marks
 
 
 def costs(block: Block) -> tuple[float, float]:
     """What it costs to call a block content, and to call it boilerplate (negative log-likelihoods)."""
     words = block.text.count(" ") + 1
     evidence = -1.5 + 0.8 * log1p(words) - 4.0 * block.linked / len(block.text) + 0.5 * (block.text[-1] in ".!?")
-    evidence += 8.0 * block.content - 20.0 * block.boilerplate
+    evidence += 8.0 * block.content - 5.0 * block.boilerplate
     return log(1 + exp(-evidence)), log(1 + exp(evidence))
 
 
