@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import byte_bpe, decontaminate, language, licenses, main_text, piece_counts, secrets, top_k
 from orderlens.llm.near_duplicates import near_duplicate_components
+from orderlens.llm.token_alignment import token_links
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -102,3 +103,8 @@ def piece_token_counts(spark: SparkSession, source: str, limit: int = 4096) -> D
     text = F.coalesce("text", F.lit(""))
     counted = _table(spark, source, "documents").select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), piece_counts.token_count(text, pieces).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def token_correspondence(spark: SparkSession, source: str) -> DataFrame:
+    """How the byte-level tokens and the pieces of every document correspond, and how usual their pairs are."""
+    return token_links(_table(spark, source, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
