@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, decontaminate, language, licenses, main_text, piece_counts, secrets, top_k
+from orderlens.llm import byte_bpe, decontaminate, language, licenses, main_text, personal_data, piece_counts, secrets, top_k
 from orderlens.llm.near_duplicates import near_duplicate_components
 from orderlens.llm.token_alignment import token_links
 
@@ -26,6 +26,10 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _how_many(spans: str, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
 def byte_bpe_tokens(spark: SparkSession, source: str) -> DataFrame:
     """Token ids of every document under the multilingual byte-level vocabulary, and the texts decoded from them, as digests."""
     tokens = byte_bpe.read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken"))
@@ -62,7 +66,7 @@ def document_secrets(spark: SparkSession, source: str) -> DataFrame:
     """Secrets in every document: how many of each kind, and where."""
     found = _table(spark, source, "documents").select("doc_id", secrets.find_secrets(F.col("text")).alias("found"))
     known = F.filter("found", lambda span: span["kind"] < 3)
-    counts = [F.size(F.filter("found", lambda span, k=k: span["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(secrets.KINDS)]
+    counts = [_how_many("found", k).alias(f"n_{name}") for k, name in enumerate(secrets.KINDS)]
     return found.select("doc_id", *counts[:3], F.sha2(secrets.span_list(known), 256).alias("base_sha256"), secrets.span_list(F.col("found")).alias("spans"), counts[3])
 
 
@@ -108,3 +112,12 @@ def piece_token_counts(spark: SparkSession, source: str, limit: int = 4096) -> D
 def token_correspondence(spark: SparkSession, source: str) -> DataFrame:
     """How the byte-level tokens and the pieces of every document correspond, and how usual their pairs are."""
     return token_links(_table(spark, source, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def document_personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Personal data in every document: how many of each kind, and where."""
+    found = personal_data.find_personal_data(_table(spark, source, "documents"))
+    kinds = list(enumerate(personal_data.KINDS))
+    counts = [_how_many("spans", k).alias(f"n_{name}") for k, name in kinds]
+    base = personal_data.span_list(F.filter("spans", lambda s: s["kind"] < len(kinds) - 1))
+    return found.select("doc_id", *counts[:-1], F.sha2(base, 256).alias("base_sha256"), personal_data.span_list(F.col("spans")).alias("spans"), counts[-1])
