@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import audits, cleanse, customers, delivery, products, suppliers, trends, typed_reports
 from orderlens.operators import typed_tables as typed_rules
-from orderlens.plans import audit_report, refresh, typed_track
+from orderlens.plans import audit_report, extracts, refresh, typed_track
 from orderlens.session import workspace
 from orderlens.sources.raw import read_raw
 from orderlens.sources.typed import TYPED_PARSERS
@@ -163,6 +163,11 @@ def silver_order_items(spark: SparkSession, source: str) -> DataFrame:
     return _silver(spark, source, "order_items")
 
 
+def load_csv_extracts(spark: SparkSession, source: str) -> DataFrame:
+    """Load the raw extracts from ``raw_customers.csv`` and so on, files or folders of part files, and profile every column."""
+    return extracts.load_csv_extracts(spark, source, workspace(spark, source, "extracts"))
+
+
 def load_bronze(spark: SparkSession, source: str) -> DataFrame:
     return refresh.load_bronze(spark, source, workspace(spark, source, "bronze"))
 

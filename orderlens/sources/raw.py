@@ -2,19 +2,15 @@
 
 A source is a folder holding one Parquet table per raw extract
 (``raw_orders.parquet`` and so on), every column text.  The same extracts
-delivered as CSV files are read by position with a fixed all-text schema.
+delivered as CSV files are read as text too.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.schemas import RAW_COLUMNS, raw_schema
-
-# Text that never occurs in the extracts; a bare empty CSV field is read as
-# this marker and so becomes NULL, while a quoted empty field stays ''.
-NULL_SENTINEL = "\\N"
-
+from orderlens.schemas import RAW_COLUMNS
+from orderlens.sources.csv_records import read_csv
 
 FORMATS = ("parquet", "csv")
 
@@ -37,28 +33,9 @@ def read_raw(spark: SparkSession, source: str, table: str, fmt: str = "parquet")
     return spark.read.parquet(raw_path(source, table))
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: str, line_breaks: bool = True) -> DataFrame:
-    """A raw extract delivered as headed CSV, fields bound by position.
-
-    A bare empty field is NULL and a quoted empty field is ``''``; quotes
-    inside quoted fields are doubled; CRLF and LF line ends are both read.
-    A row of the wrong width fails the read.  Quoted fields may hold line breaks; without
-    ``line_breaks`` they may not, and Spark can split large files among tasks.
-    """
-    return (
-        spark.read.schema(raw_schema(table))
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("emptyValue", "")
-        .option("nullValue", NULL_SENTINEL)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("enforceSchema", True)
-        .option("multiLine", line_breaks)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A raw extract delivered as headed CSV files; see :func:`~orderlens.sources.csv_records.read_csv`."""
+    return read_csv(spark, path, RAW_COLUMNS[table])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
