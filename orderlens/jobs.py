@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import audits, cleanse, customers, delivery, products, suppliers, trends, typed_reports
+from orderlens.operators import audits, cleanse, customers, delivery, products, retention, stock, suppliers, tracks, trends, typed_reports
 from orderlens.operators import typed_tables as typed_rules
 from orderlens.plans import audit_report, extracts, refresh, typed_track
 from orderlens.session import workspace
-from orderlens.sources.raw import read_raw
+from orderlens.sources.raw import read_raw, read_stock_snapshots
 from orderlens.sources.typed import TYPED_PARSERS
 from orderlens.streaming import orders as order_streams
 
@@ -274,6 +274,24 @@ def stockout_frequency_top_sellers(spark: SparkSession, source: str) -> DataFram
     return trends.stockout_frequency_top_sellers(*_silver_tables(spark, source, "orders", "order_items", "products"))
 
 
+def carrier_delay_by_city(spark: SparkSession, source: str) -> DataFrame:
+    return delivery.carrier_delay_by_city(*_silver_tables(spark, source, "orders"))
+
+
+def cancellations_by_stock_at_order(spark: SparkSession, source: str) -> DataFrame:
+    silver = _silver_tables(spark, source, "orders", "order_items")
+    return stock.cancellations_by_stock_at_order(*silver, _raw(spark, source, "raw_products"), read_stock_snapshots(spark, source))
+
+
+def first_order_retention(spark: SparkSession, source: str) -> DataFrame:
+    return retention.first_order_retention(*_silver_tables(spark, source, "orders", "customers"))
+
+
+def track_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    silver = {table: _silver(spark, source, table) for table in ("customers", "orders", "products", "order_items")}
+    return tracks.track_reconciliation(silver, typed_track.repaired_typed(spark, source))
+
+
 # The typed track ------------------------------------------------------------------
 
 

@@ -45,6 +45,35 @@ def city_fulfillment_summary(silver_orders: DataFrame) -> DataFrame:
     )
 
 
+def carrier_delay_by_city(silver_orders: DataFrame, market: str = MARKET) -> DataFrame:
+    """Per shipping method and city: delay, late share, and mean days before and after dispatch, over orders with both delivery dates.
+
+    Long days to ship point at suppliers, long days in transit at the carrier.
+    """
+    delay = order_delay()
+    to_ship, in_transit = F.date_diff("shipdate", "orderdate"), F.date_diff("actualdeliverydate", "shipdate")
+    summary = silver_orders.where(delay.isNotNull()).groupBy("shippingmethod", "shippingcity").agg(
+        F.count(F.lit(1)).alias("dated_orders"),
+        F.sum(delay).alias("delay_sum"),
+        F.count_if(delay > threshold_value(silver_orders)).alias("late_orders"),
+        F.sum(to_ship).alias("ship_sum"),
+        F.count(to_ship).alias("shipped"),
+        F.sum(in_transit).alias("transit_sum"),
+        F.count(in_transit).alias("moved"),
+    )
+    return summary.select(
+        "shippingmethod",
+        "shippingcity",
+        F.coalesce(F.col("shippingcity") == market, F.lit(False)).alias("in_market"),
+        "dated_orders",
+        exact_mean(F.col("delay_sum"), F.col("dated_orders")).alias("avg_delay"),
+        "late_orders",
+        pct(F.col("late_orders"), F.col("dated_orders")).alias("late_share"),
+        exact_mean(F.col("ship_sum"), F.col("shipped")).alias("avg_days_to_ship"),
+        exact_mean(F.col("transit_sum"), F.col("moved")).alias("avg_days_in_transit"),
+    )
+
+
 def approx_delay_percentiles(silver_orders: DataFrame) -> DataFrame:
     """Approximate median, 90th and 99th percentile of delay per shipping method and city."""
     delay = order_delay()
@@ -166,3 +195,19 @@ JOIN silver_suppliers s USING (supplierid)
 WHERE o.shippingcity = 'Port Harcourt'
 GROUP BY p.supplierid
 """
+
+CARRIER_DELAY_BY_CITY_SQL = f"""WITH {cleanse.SILVER_CTES_SQL},
+dated AS (
+    SELECT *, date_diff('day', expecteddeliverydate, actualdeliverydate::DATE) AS delay,
+           date_diff('day', orderdate::DATE, shipdate::DATE) AS to_ship, date_diff('day', shipdate::DATE, actualdeliverydate::DATE) AS in_transit
+    FROM silver_orders WHERE expecteddeliverydate IS NOT NULL AND actualdeliverydate IS NOT NULL
+),
+threshold AS (SELECT {mean_sql('sum(delay)', 'count(delay)', 1)} AS t FROM dated WHERE delay >= 0)
+SELECT shippingmethod, shippingcity, coalesce(shippingcity = 'Port Harcourt', false) AS in_market, count(*) AS dated_orders,
+       {mean_sql('sum(delay)', 'count(delay)')} AS avg_delay,
+       count(*) FILTER (delay > (SELECT t FROM threshold)) AS late_orders,
+       {pct_sql('count(*) FILTER (delay > (SELECT t FROM threshold))', 'count(*)')} AS late_share,
+       {mean_sql('sum(to_ship)', 'count(to_ship)')} AS avg_days_to_ship,
+       {mean_sql('sum(in_transit)', 'count(in_transit)')} AS avg_days_in_transit
+FROM dated GROUP BY ALL
+"""

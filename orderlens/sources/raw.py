@@ -33,6 +33,11 @@ def read_raw(spark: SparkSession, source: str, table: str, fmt: str = "parquet")
     return spark.read.parquet(raw_path(source, table))
 
 
+def read_stock_snapshots(spark: SparkSession, source: str) -> DataFrame:
+    """What the warehouse counted of each product on each day: ``productid``, ``snapshotdate``, ``stockquantity``, all text."""
+    return spark.read.parquet(raw_path(source, "raw_stock_snapshots"))
+
+
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A raw extract delivered as headed CSV files; see :func:`~orderlens.sources.csv_records.read_csv`."""
     return read_csv(spark, path, RAW_COLUMNS[table])

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-RAW = ("raw_suppliers", "raw_products", "raw_customers", "raw_orders", "raw_order_items")
+RAW = ("raw_suppliers", "raw_products", "raw_customers", "raw_orders", "raw_order_items", "raw_stock_snapshots")
 
 
 def duck_rows(sql: str, source: str) -> tuple[list[str], list[tuple]]:

@@ -3,7 +3,7 @@
 import pytest
 
 from orderlens import jobs
-from orderlens.operators import audits, cleanse, customers, delivery, products, suppliers
+from orderlens.operators import audits, cleanse, customers, delivery, products, retention, stock, suppliers, tracks
 
 from sql_compare import assert_same
 
@@ -44,6 +44,10 @@ CASES = {
     "category_delay_profile": delivery.CATEGORY_DELAY_PROFILE_SQL,
     "customer_lifetime_orders": customers.CUSTOMER_LIFETIME_ORDERS_SQL,
     "supplier_delay_scorecard": delivery.SUPPLIER_DELAY_SCORECARD_SQL,
+    "carrier_delay_by_city": delivery.CARRIER_DELAY_BY_CITY_SQL,
+    "cancellations_by_stock_at_order": stock.CANCELLATIONS_BY_STOCK_AT_ORDER_SQL,
+    "first_order_retention": retention.FIRST_ORDER_RETENTION_SQL,
+    "track_reconciliation": tracks.TRACK_RECONCILIATION_SQL,
 }
 
 SILVER = {
