@@ -324,9 +324,9 @@ def load_typed_tables(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repair_typed_tables(spark: SparkSession, source: str) -> DataFrame:
-    """Load the typed tables from ``source`` and repair them."""
+    """Repair the typed tables loaded from ``source``, which are loaded first if they are missing or ``source`` has changed."""
     root = workspace(spark, source, "typed")
-    typed_track.load_typed_tables(spark, source, root)
+    typed_track.load_changed_source(spark, source, root)
     return typed_track.repair_typed_tables(spark, root)
 
 
@@ -335,7 +335,7 @@ def typed_report_run(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _typed_report(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return typed_track.typed_report_frames(typed_track.repaired_typed(spark, source))[name]
+    return typed_track.typed_report(spark, source, name)
 
 
 def missing_delivery_dates(spark: SparkSession, source: str) -> DataFrame:
@@ -399,7 +399,7 @@ def supplier_constraints_new_customers(spark: SparkSession, source: str) -> Data
 
 
 def category_cancellation_summary(spark: SparkSession, source: str) -> DataFrame:
-    t = typed_track.repaired_typed(spark, source)
+    t = typed_track.repaired_typed(spark, source, ("orders", "order_items", "products"))
     return typed_reports.category_cancellation_summary(t["orders"], t["order_items"], t["products"])
 
 

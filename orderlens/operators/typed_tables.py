@@ -17,22 +17,18 @@ from orderlens.sources import typed
 from orderlens.schemas import TYPED_KEYS, TYPED_REFERENCES, TYPED_REQUIRED, TYPED_TABLES, TYPED_WIDTHS
 
 
-def _unique_rows(table: str, distinct: DataFrame) -> DataFrame:
-    """Rows of ``distinct`` (already free of exact repeats) whose key is present and held by no other row.
+def _unique_rows(table: str, rows: DataFrame) -> DataFrame:
+    """Rows whose key is present and held by no other distinct row; exact repeats count once.
 
-    One grouping by key counts a key's distinct rows and keeps one of them;
-    when the count is one that row is the only version.  Spark combines
-    both partially before the shuffle, so a key held by a large share of
-    the rows is no hot spot, and no join back to the rows is needed.
+    One narrow grouping by key finds the few keys that occur repeatedly, whether their rows are all alike (by a
+    hash of all columns) and the first of them.  All other rows pass without being shuffled or sorted as a whole.
     """
     key = TYPED_KEYS[table]
-    others = [c for c in distinct.columns if c != key]
-    per_key = (
-        distinct.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_versions"), F.first(F.struct(*others)).alias("_row"))
-    )
-    return per_key.filter(F.col("_versions") == 1).select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*distinct.columns)
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id()).filter(F.col(key).isNotNull())
+    content = F.xxhash64(*rows.columns, *[F.col(c).isNull() for c in rows.columns])
+    held = numbered.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"), F.min(content).alias("_low"), F.max(content).alias("_high"))
+    repeated = held.filter(F.col("_n") > 1).select(key, F.when(F.col("_low") == F.col("_high"), F.col("_first")).alias("_kept"), F.lit(True).alias("_repeated"))
+    return numbered.join(repeated, key, "left").filter(F.col("_repeated").isNull() | (F.col("_row") == F.col("_kept"))).select(*rows.columns)
 
 
 def load_levels() -> list[tuple[str, ...]]:
@@ -44,12 +40,17 @@ def load_levels() -> list[tuple[str, ...]]:
     return [tuple(t for t in TYPED_TABLES if level[t] == n) for n in range(max(level.values()) + 1)]
 
 
-def loaded_rows(table: str, distinct: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
-    """Rows of ``distinct`` that load, given the already loaded parent tables."""
-    return _loaded(table, distinct, loaded)
+def with_parents(tables: tuple[str, ...]) -> list[str]:
+    """The named tables and all that they refer to, parents first."""
+    needed = set(tables)
+    for table in reversed(TYPED_TABLES):
+        if table in needed:
+            needed |= {parent for child, _, parent in TYPED_REFERENCES if child == table}
+    return [table for level in load_levels() for table in level if table in needed]
 
 
-def _loaded(table: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
+def loaded_rows(table: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
+    """The rows that load, given the already loaded parent tables."""
     kept = _unique_rows(table, rows)
     for column in TYPED_REQUIRED[table]:
         kept = kept.filter(F.col(column).isNotNull())
@@ -94,7 +95,7 @@ def apply_load_rules(typed: dict[str, DataFrame], stage=None, stage_distinct=Non
         rows = typed[table].dropDuplicates()
         if stage_distinct is not None:
             rows = stage_distinct(table, rows)
-        kept = _loaded(table, rows, loaded)
+        kept = loaded_rows(table, rows, loaded)
         if stage is not None:
             kept = stage(table, kept)
         loaded[table] = kept
@@ -124,16 +125,13 @@ def _line_total():
 
 
 def repair(loaded: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The loaded tables after the three repairs: line totals, ratings, categories."""
-    items = loaded["order_items"]
-    backfilled = F.coalesce(F.col("totalitemprice_ngn"), _line_total())
-    products = loaded["products"]
-    return {
-        **loaded,
-        "order_items": items.withColumn("totalitemprice_ngn", backfilled),
-        "supplier": loaded["supplier"].withColumn("supplierrating", F.coalesce(F.col("supplierrating"), F.lit(0))),
-        "products": products.withColumn("category", standard_category(F.trim(F.col("category")))),
+    """The given loaded tables after the three repairs: line totals, ratings, categories."""
+    repairs = {
+        "order_items": ("totalitemprice_ngn", lambda: F.coalesce(F.col("totalitemprice_ngn"), _line_total())),
+        "supplier": ("supplierrating", lambda: F.coalesce(F.col("supplierrating"), F.lit(0))),
+        "products": ("category", lambda: standard_category(F.trim(F.col("category")))),
     }
+    return {t: df.withColumn(repairs[t][0], repairs[t][1]()) if t in repairs else df for t, df in loaded.items()}
 
 
 def repair_counts(loaded: dict[str, DataFrame]) -> DataFrame:

@@ -17,10 +17,10 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-_COMMIT_SCHEMA = "run_id string, committed_at timestamp_ntz"
+_COMMIT_SCHEMA = "run_id string, committed_at timestamp_ntz, source string"
 
 
 def new_run_id(now: dt.datetime | None = None) -> str:
@@ -40,19 +40,27 @@ class Publication:
         path = f"{self.root}/runs/{run_id}"
         return f"{path}/{table}" if table else path
 
-    def commit(self, run_id: str) -> None:
-        """Publish a run whose tables are all written."""
-        marker = self.spark.createDataFrame([(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA)
+    def commit(self, run_id: str, source: str | None = None) -> None:
+        """Publish a run whose tables are all written; ``source`` says what they were made from (see :func:`fingerprint`)."""
+        marker = self.spark.createDataFrame([(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), source)], _COMMIT_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/commits/{run_id}")
 
-    def current_run(self) -> str | None:
-        """The latest committed run id, or None before the first commit."""
+    def _latest(self) -> Row | None:
         try:
             commits = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/commits/*")
-            row = commits.agg(F.max("run_id").alias("run_id")).first()
         except AnalysisException:
             return None
-        return row["run_id"] if row else None
+        return commits.agg(F.max(F.struct("run_id", "source")).alias("latest")).first()["latest"]
+
+    def current_run(self) -> str | None:
+        """The latest committed run id, or None before the first commit."""
+        latest = self._latest()
+        return latest["run_id"] if latest else None
+
+    def current_source(self) -> str | None:
+        """What the latest committed run was made from, if it was recorded."""
+        latest = self._latest()
+        return latest["source"] if latest else None
 
     def read(self, table: str, run_id: str | None = None) -> DataFrame:
         run_id = run_id or self.current_run()
@@ -61,6 +69,13 @@ class Publication:
         return self.spark.read.parquet(self.run_path(run_id, table))
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Changes when a file under the paths is added, removed or written again.  Lists the files without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    seen = files.select(F.xxhash64("path", "length", "modificationTime").alias("file")).agg(F.count(F.lit(1)), F.bit_xor("file")).first()
+    return f"{seen[0]} files {seen[1]}"
+
+
 def row_counts(spark: SparkSession, paths: dict[str, str], name_column: str = "table_name") -> DataFrame:
     """One row per name with the row count of the Parquet table at its path."""
     frames = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(name_column), "row_count") for name, path in paths.items()]

@@ -7,6 +7,8 @@ from orderlens.operators import typed_reports, typed_tables
 from orderlens.sources import typed
 
 from sql_compare import assert_same
+from test_fresh_sources import halve
+from test_jobs import copy_source
 
 PARSED = {
     "typed_customers": typed.TYPED_CUSTOMERS_SQL,
@@ -69,3 +71,18 @@ def test_lazy_typed_reports_match_sql(spark, odd, name):
 
     frames = typed_track.typed_report_frames(typed_track.repaired_typed(spark, odd))
     assert_same(frames[name], REPORTS[name], odd)
+
+
+def test_a_changed_source_is_loaded_again_before_the_repair(spark, odd):
+    source = copy_source(odd)
+    first = {r.repair: r.rows_changed for r in jobs.repair_typed_tables(spark, source).collect()}
+    assert first["line_total_backfill"] > 0
+    assert not any(r.rows_changed for r in jobs.repair_typed_tables(spark, source).collect())
+    halve(source, "raw_order_items")
+    again = {r.repair: r.rows_changed for r in jobs.repair_typed_tables(spark, source).collect()}
+    assert 0 < again["line_total_backfill"] < first["line_total_backfill"]
+
+
+def test_rows_that_differ_only_in_where_a_null_stands_are_two_versions(spark):
+    rows = spark.createDataFrame([("c", "x", None), ("c", None, "x"), ("d", "x", "x"), ("d", "x", "x"), (None, "x", "x")], "customerid string, city string, customersegment string")
+    assert typed_tables.loaded_rows("customers", rows, {}).collect() == [("d", "x", "x")]
