@@ -5,9 +5,53 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Parsed money and stock keep eight decimal places, so products of a quantity
-# and a price are exact before any rounding.
+# Parsed money and stock keep eight decimal places.
 EXACT = "decimal(24,8)"
+_BEYOND = r"^([+-]?[0-9]*\.[0-9]{8})[0-9]+\z"
+
+
+def exact_decimal(text: Column, kind: str = EXACT) -> Column:
+    """Numeric text as a decimal, NULL if it isn't a number.
+
+    Places beyond the eighth are cut, not rounded: rounding half up to fewer places later looks at one place more than it keeps, so it comes out right.
+    """
+    return F.regexp_replace(F.trim(text), _BEYOND, "$1").try_cast(kind)
+
+
+def _product_digits(quantity: Column, text: Column) -> Column:
+    """Quantity times a plain decimal text of any length, as text: long multiplication from the last digit on."""
+    digits = F.split(F.reverse(F.regexp_replace(text, "[^0-9]", "")), "")
+    places = F.length(F.substring_index(text, ".", -1))
+    times = F.abs(quantity.cast("long"))
+
+    def step(state: Column, digit: Column) -> Column:
+        value = state["carry"] + digit.cast("long") * times
+        return F.struct(F.floor(value / 10).alias("carry"), F.concat((value % 10).cast("string"), state["done"]).alias("done"))
+
+    whole = F.aggregate(digits, F.struct(F.lit(0).cast("long").alias("carry"), F.lit("").alias("done")), step, lambda s: F.concat(s["carry"].cast("string"), s["done"]))
+    sign = F.when((quantity < 0) != text.startswith("-"), "-").otherwise("")
+    return F.transform(F.array(whole), lambda w: F.concat(sign, F.left(w, F.length(w) - places), F.lit("."), F.right(w, places)))[0]
+
+
+def _plain(text: Column) -> Column:
+    """A decimal text without zeros that say nothing, so that equal numbers are equal texts."""
+    short = F.regexp_replace(F.regexp_replace(F.trim(text), r"(\.[0-9]*?)0*\z", "$1"), r"\.\z", "")
+    return F.regexp_replace(F.regexp_replace(short, r"^([+-]?)0+(?=[0-9])", "$1"), r"^\+|^-(?=0?\z)", "")
+
+
+def times_price(quantity: Column, price: Column) -> Column:
+    """Quantity times price text, exact to the eighth place whatever the length of the price."""
+    text = F.trim(price)
+    return F.when(text.rlike(_BEYOND), exact_decimal(_product_digits(quantity, text), "decimal(35,8)")).otherwise(quantity * exact_decimal(price))
+
+
+def is_total(quantity: Column, price: Column, total: Column) -> Column:
+    """Whether a total text is exactly quantity times price text, to the last place."""
+    text = F.trim(price)
+    long_ = text.rlike(_BEYOND) | F.trim(total).rlike(_BEYOND)
+    price_text = F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".0")))
+    exactly = _plain(_product_digits(quantity, price_text)) == _plain(total)
+    return F.when(long_, exactly).otherwise(quantity * exact_decimal(price) == exact_decimal(total))
 
 
 def _fail_on(text: Column, parsed: Column, what: str, on_error: str) -> Column:
@@ -25,8 +69,7 @@ def parse_decimal(text: Column | str, on_error: str = "raise", what: str = "numb
     gives NULL with ``on_error='null'``.
     """
     text = F.col(text) if isinstance(text, str) else text
-    parsed = F.trim(text).try_cast(EXACT)
-    return _fail_on(text, parsed, what, on_error)
+    return _fail_on(text, exact_decimal(text), what, on_error)
 
 
 def parse_int(text: Column | str, on_error: str = "raise", what: str = "integer") -> Column:

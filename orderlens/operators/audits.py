@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import phones, text
-from orderlens.functions.numbers import EXACT
+from orderlens.functions.numbers import exact_decimal, is_total
 from orderlens.operators import cleanse
 
 
@@ -200,7 +200,7 @@ def slash_launch_dates(raw_products: DataFrame) -> DataFrame:
 
 
 def _number(c: str) -> Column:
-    return F.trim(F.col(c)).try_cast(EXACT)
+    return exact_decimal(F.col(c))
 
 
 def _quantity() -> Column:
@@ -224,7 +224,7 @@ def invalid_quantity_items(raw_items: DataFrame) -> DataFrame:
 def line_total_mismatches(raw_items: DataFrame) -> DataFrame:
     """Lines whose total is not quantity times price (exactly), or is missing for a quantity of 1 or more."""
     q, p, t = _quantity(), _number("unitpriceatpurchase_ngn"), _number("totalitemprice_ngn")
-    wrong = q.isNotNull() & p.isNotNull() & t.isNotNull() & (q * p != t)
+    wrong = q.isNotNull() & p.isNotNull() & t.isNotNull() & ~is_total(q, F.col("unitpriceatpurchase_ngn"), F.col("totalitemprice_ngn"))
     missing = t.isNull() & (q >= 1)
     return raw_items.filter(wrong | missing).select(*ITEM_COLUMNS)
 

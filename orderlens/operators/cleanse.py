@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import dates, phones, text
-from orderlens.functions.numbers import parse_decimal, parse_int, round_money
+from orderlens.functions.numbers import parse_decimal, parse_int, round_money, times_price
 
 # Shapes of order, ship and delivery timestamps: (regex, pattern), first match wins.
 ORDER_TIMESTAMP_SHAPES: tuple[tuple[str, str], ...] = (
@@ -190,11 +190,9 @@ def silver_products(raw_products: DataFrame, run_ts: dt.datetime | None = None,
     )
 
 
-def repaired_line_total(q: Column, p: Column, t: Column) -> Column:
-    """``round(q * p, 2)`` when it differs from the stated total or the total is missing; else the total."""
-    product = q * p
-    recompute = (product != t) | (t.isNull() & q.isNotNull())
-    return round_money(F.when(recompute, product).otherwise(t))
+def repaired_line_total(q: Column, product: Column, t: Column) -> Column:
+    """Quantity times price, rounded; the stated total where one of the two is missing.  A right total is the product, so it needs no case of its own."""
+    return round_money(F.when(t.isNull() & q.isNotNull(), product).otherwise(F.coalesce(product, t)))
 
 
 def silver_order_items(raw_items: DataFrame, run_ts: dt.datetime | None = None, on_error: str = "raise") -> DataFrame:
@@ -206,6 +204,7 @@ def silver_order_items(raw_items: DataFrame, run_ts: dt.datetime | None = None,
         parse_int(F.col("quantity"), on_error, "quantity").alias("_q"),
         parse_decimal(F.col("unitpriceatpurchase_ngn"), on_error, "unit price").alias("_p"),
         parse_decimal(F.col("totalitemprice_ngn"), on_error, "line total").alias("_t"),
+        times_price(parse_int(F.col("quantity"), on_error, "quantity"), F.col("unitpriceatpurchase_ngn")).alias("_product"),
     )
     q, p, t = F.col("_q"), F.col("_p"), F.col("_t")
     return parsed.select(
@@ -214,7 +213,7 @@ def silver_order_items(raw_items: DataFrame, run_ts: dt.datetime | None = None,
         "productid",
         F.when(q < 0, F.lit(0)).otherwise(q).alias("quantity"),
         round_money(p).alias("unitpriceatpurchase_ngn"),
-        repaired_line_total(q, p, t).alias("totalitemprice_ngn"),
+        repaired_line_total(q, F.col("_product"), t).alias("totalitemprice_ngn"),
         F.coalesce(F.col("returnstatus"), F.lit("Unknown")).alias("returnstatus"),
         _ingestion_time(run_ts),
     )

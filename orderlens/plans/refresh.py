@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.numbers import parse_decimal
+from orderlens.functions.numbers import parse_decimal, parse_int
 from orderlens.operators import cleanse, customers, products, suppliers
 from orderlens.plans.publish import Publication, new_run_id, row_counts, run_concurrently
 from orderlens.schemas import BRONZE_COLUMNS, BRONZE_TYPES, ENTITY_OF_RAW, RAW_TABLES
@@ -31,10 +31,8 @@ def bronze_table(raw: DataFrame, entity: str) -> DataFrame:
         if target is None:
             cols.append(F.col(name))
             continue
-        value = parse_decimal(F.col(name), "raise", f"{entity}.{name}")
-        if target.typeName() == "integer":
-            value = F.round(value, 0)
-        cols.append(value.cast(target).alias(name))
+        parse = parse_int if target.typeName() == "integer" else parse_decimal
+        cols.append(parse(F.col(name), "raise", f"{entity}.{name}").cast(target).alias(name))
     return raw.select(*cols)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import dates
-from orderlens.functions.numbers import EXACT, plain_decimal_text
+from orderlens.functions.numbers import exact_decimal, plain_decimal_text
 from orderlens.functions.text import blank_to_null
 
 # Month-first timestamps with one or two digits for month, day and hour.
@@ -30,8 +30,7 @@ def _midnight(raw: Column, shape: tuple[str, str]) -> Column:
 
 def guarded_decimal(raw: Column, precision: int, scale: int) -> Column:
     """Trimmed text that is a plain signed decimal, rounded half up; anything else NULL."""
-    value = F.trim(raw).try_cast(EXACT)
-    return F.when(plain_decimal_text(raw), F.round(value, scale).try_cast(f"decimal({precision},{scale})"))
+    return F.when(plain_decimal_text(raw), F.round(exact_decimal(raw), scale).try_cast(f"decimal({precision},{scale})"))
 
 
 def typed_customers(raw_customers: DataFrame) -> DataFrame:

@@ -67,6 +67,14 @@ def test_load_bronze_types_and_counts(spark, odd):
     assert again == counts
 
 
+@pytest.mark.parametrize("quantity", ["2.5", "2.0", "two", ""])
+def test_bronze_refuses_quantities_that_are_not_whole(spark, odd, quantity):
+    rows = read_raw(spark, odd, "raw_order_items").limit(3)
+    assert refresh.bronze_table(rows.withColumn("quantity", F.lit(" -2 ")), "order_items").first().quantity == -2
+    with pytest.raises(Exception):  # made-up quantity
+        refresh.bronze_table(rows.withColumn("quantity", F.lit(quantity)), "order_items").collect()
+
+
 def test_gold_export_round_trip(spark, small):
     root = scratch()
     refresh.load_silver(spark, small, f"{root}/silver").collect()

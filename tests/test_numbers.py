@@ -1,13 +1,13 @@
 """Half-up rates, means and deviations against exact rational arithmetic."""
 
 from fractions import Fraction
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from orderlens.functions.numbers import exact_mean, pct, population_stddev
+from orderlens.functions.numbers import exact_decimal, exact_mean, is_total, pct, population_stddev, times_price
 
 
 def half_up(value: Fraction, places: int) -> float:
@@ -45,3 +45,27 @@ def test_mean_and_deviation_match_exact_values(spark, groups):
 def test_rate_of_nothing_is_null(spark):
     df = spark.createDataFrame([(0, 0)], "a long, b long")
     assert df.select(pct(F.col("a"), F.col("b"))).first()[0] is None
+
+
+def test_decimals_of_any_length_are_compared_and_rounded_exactly(spark):
+    rows = [
+        (3, "0.000000000001", "0.000000000003"),
+        (3, "0.000000000001", "0.000000000004"),
+        (1, "1.004999999999", "1.004999999999"),
+        (-7, "+12.3456789012345678901", "-86.4197523086419752307"),
+        (-7, " -0012.34567890123456789010 ", "86.4197523086419752307"),
+        (2, "5", "10.0000000000000"),
+        (2, "5", "10.0000000000001"),
+        (0, "-1.123456789", "0"),
+        (334, "0.0149999999999", "5.0099999999666"),
+        (2, "1.5", "3"),
+        (2, "1.5e1", "30"),
+        (2147483647, "999999.999999999", "2147483646999997.852516353"),
+    ]
+    df = spark.createDataFrame(rows, "q int, p string, t string")
+    got = df.select(is_total(F.col("q"), F.col("p"), F.col("t")), F.round(times_price(F.col("q"), F.col("p")), 2), F.round(exact_decimal(F.col("t")), 2)).collect()
+    for (q, p, t), (same, product, total) in zip(rows, got):
+        with localcontext(prec=60):
+            assert same == (q * Decimal(p.strip()) == Decimal(t)), (q, p, t)
+            assert product == (q * Decimal(p.strip())).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            assert total == Decimal(t).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
