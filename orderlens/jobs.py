@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import audits, cleanse, customers, delivery, products, retention, stock, suppliers, tracks, trends, typed_reports
 from orderlens.operators import typed_tables as typed_rules
-from orderlens.plans import audit_report, extracts, refresh, typed_track
+from orderlens.plans import audit_report, extracts, gold, refresh, typed_track
 from orderlens.session import workspace
 from orderlens.sources.raw import read_raw, read_stock_snapshots
 from orderlens.sources.typed import TYPED_PARSERS
@@ -177,18 +177,19 @@ def load_silver(spark: SparkSession, source: str) -> DataFrame:
 
 
 def publish_gold_views(spark: SparkSession, source: str) -> DataFrame:
-    """Load the silver tables of ``source`` and register the gold views over them."""
-    return refresh.publish_gold_views(spark, _loaded_silver(spark, source))
+    """Load the silver tables of ``source`` and create the gold views over them."""
+    return gold.publish_gold_views(spark, _loaded_silver(spark, source))
 
 
 def export_gold_csv(spark: SparkSession, source: str) -> DataFrame:
-    """Load the silver tables of ``source``, register the gold views over them and export all gold views as CSV."""
-    refresh.publish_gold_views(spark, _loaded_silver(spark, source))
-    return refresh.export_gold_csv(spark, workspace(spark, source, "export"))
+    """Load the silver tables of ``source``, create the gold views over them and export all views of its gold database as CSV."""
+    silver_root = _loaded_silver(spark, source)
+    gold.publish_gold_views(spark, silver_root)
+    return gold.export_gold_csv(spark, silver_root, workspace(spark, source, "export"))
 
 
 def refresh_all(spark: SparkSession, source: str) -> DataFrame:
-    return refresh.refresh_all(spark, source, workspace(spark, source, "refresh"))
+    return refresh.refresh_all(spark, source, workspace(spark, source))
 
 
 # Gold reports over the silver tables ----------------------------------------------

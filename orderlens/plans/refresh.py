@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import parse_decimal, parse_int
-from orderlens.operators import cleanse, customers, products, suppliers
+from orderlens.operators import cleanse
+from orderlens.plans.gold import export_gold_csv, point_to_current_run, publish_gold_views
 from orderlens.plans.publish import Publication, new_run_id, row_counts, run_concurrently
 from orderlens.schemas import BRONZE_COLUMNS, BRONZE_TYPES, ENTITY_OF_RAW, RAW_TABLES
-from orderlens.sources.raw import read_raw, write_csv
+from orderlens.sources.raw import read_raw
 
 
 def _writer(df: DataFrame, path: str):
@@ -71,107 +72,10 @@ def load_silver(
         writes[table] = _writer(build(read_raw(spark, source, raw_name, fmt), run_ts), paths[table])
     run_concurrently(writes)
     pub.commit(run_id)
-    if spark.conf.get(_VIEWED_SILVER, "") == pub.root:
-        _register(spark, pub.root)
+    point_to_current_run(spark, pub.root)
     return row_counts(spark, paths)
 
 
-GOLD_VIEWS = (
-    "top_demand_cancelled_products",
-    "customer_behavior_metrics_cohort_view",
-    "supplier_fulfillment_metrics_portharcourt_view",
-)
-"""Names of the standard gold views, each a query over the published silver tables."""
-
-# Session settings that remember the gold views and the silver tables under them.
-_VIEW_NAMES = "orderlens.gold.views"
-_VIEWED_SILVER = "orderlens.gold.silver"
-
-
-def register_gold_view(spark: SparkSession, name: str, df: DataFrame) -> None:
-    """Register or replace a gold view, which every export then includes."""
-    df.createOrReplaceTempView(name)
-    names = registered_gold_views(spark)
-    if name not in names:
-        spark.conf.set(_VIEW_NAMES, ",".join([*names, name]))
-
-
-def registered_gold_views(spark: SparkSession) -> list[str]:
-    return [name for name in spark.conf.get(_VIEW_NAMES, "").split(",") if name]
-
-
-def _register(spark: SparkSession, silver_root: str) -> list[str]:
-    views = gold_views(spark, silver_root)
-    for name, df in views.items():
-        register_gold_view(spark, name, df)
-    spark.conf.set(_VIEWED_SILVER, silver_root.rstrip("/"))
-    return list(views)
-
-
-def gold_views(spark: SparkSession, silver_root: str) -> dict[str, DataFrame]:
-    """The three gold queries over the currently published silver run."""
-    pub = Publication(spark, silver_root)
-    run_id = pub.current_run()
-    if run_id is None:
-        raise FileNotFoundError(f"no silver tables published under {silver_root}")
-    t = {name: pub.read(name, run_id) for name in SILVER_ORDER}
-    return {
-        "top_demand_cancelled_products": products.top_demand_cancelled_products(
-            t["orders"], t["order_items"], t["products"], checkpoint=False
-        ),
-        "customer_behavior_metrics_cohort_view": customers.cohort_behavior(t["orders"], t["customers"]),
-        "supplier_fulfillment_metrics_portharcourt_view": suppliers.supplier_fulfillment(
-            t["orders"], t["order_items"], t["products"], t["suppliers"]
-        ),
-    }
-
-
-def publish_gold_views(spark: SparkSession, silver_root: str) -> DataFrame:
-    """Register or replace the gold views and report the rows each yields now.
-
-    The views are lazy: every read recomputes them from the silver files.  When the session
-    loads these silver tables again, the views move on to the new rows.
-    """
-    views = _register(spark, silver_root)
-    frames = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count") for name in views]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
-def _is_view(spark: SparkSession, name: str) -> bool:
-    if not spark.catalog.tableExists(name):
-        return False
-    return spark.catalog.getTable(name).tableType in ("TEMPORARY", "VIEW")
-
-
-def export_gold_csv(spark: SparkSession, target: str, views: tuple[str, ...] | None = None) -> DataFrame:
-    """Write each registered gold view (or just ``views``) as a headed CSV folder named after it; return a manifest.
-
-    Names that are stored tables rather than views are skipped.  An export goes to a folder of its own
-    and is published when complete, so a failed one leaves the last good export as it was.
-    """
-    pub = Publication(spark, target)
-    run_id = new_run_id()
-    names = registered_gold_views(spark) if views is None else views
-    written = [(name, pub.run_path(run_id, name)) for name in names if _is_view(spark, name)]
-    run_concurrently({name: (lambda name=name, path=path: write_csv(spark.table(name), path)) for name, path in written})
-    if not written:
-        return spark.createDataFrame([], "view_name string, row_count bigint, path string")
-    frames = [
-        spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("view_name"), "row_count", F.lit(path).alias("path")
-        )
-        for name, path in written
-    ]
-    pub.commit(run_id)
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
 def refresh_all(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
     """Bronze load, silver load, gold publication and CSV export, in order; row counts per stage.
 
@@ -184,7 +88,7 @@ def refresh_all(spark: SparkSession, source: str, target: str, fmt: str = "parqu
         ("bronze", lambda: load_bronze(spark, source, f"{root}/bronze", fmt)),
         ("silver", lambda: load_silver(spark, source, f"{root}/silver", fmt=fmt)),
         ("gold", lambda: publish_gold_views(spark, f"{root}/silver")),
-        ("export", lambda: export_gold_csv(spark, f"{root}/export").drop("path")),
+        ("export", lambda: export_gold_csv(spark, f"{root}/silver", f"{root}/export").drop("path")),
     )
     for stage, run in stages:
         report = run()

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import jobs
-from orderlens.plans import refresh, typed_track
+from orderlens.plans import gold, refresh, typed_track
 from orderlens.plans.publish import Publication
 from orderlens.schemas import TYPED_KEYS
+from orderlens.session import workspace
+from orderlens.sources.csv_records import read_csv
 from orderlens.sources.raw import read_raw, read_raw_csv
 from orderlens.sources.typed import TYPED_PARSERS
 from orderlens.streaming import orders as streams
@@ -31,30 +33,42 @@ def test_reports_show_a_changed_source(spark, odd):
     assert before[0] != after[0] and before[1] != after[1]
 
 
-def test_views_move_on_when_silver_is_loaded_again(spark, odd):
-    source, target = copy_source(odd), scratch()
-    refresh.load_silver(spark, source, target)
-    refresh.publish_gold_views(spark, target)
-    name = "customer_behavior_metrics_cohort_view"
-    before = spark.table(name).collect()
+def test_views_follow_every_later_load(spark, odd):
+    source = copy_source(odd)
+    silver_root = workspace(spark, source, "silver")
+    jobs.publish_gold_views(spark, source)
+    view = f"{gold.databases(silver_root)[1]}.customer_behavior_metrics_cohort_view"
+    seen = [spark.table(view).collect()]
+    halve(source, "raw_orders")
+    refresh.load_silver(spark.newSession(), source, silver_root)
+    seen.append(spark.table(view).collect())
     halve(source, "raw_orders")
-    refresh.load_silver(spark, source, target)
-    assert spark.table(name).collect() != before
+    jobs.refresh_all(spark, source)
+    seen.append(spark.table(view).collect())
+    assert seen[0] != seen[1] and seen[1] != seen[2] and seen[0] != seen[2]
 
 
-def test_export_takes_every_gold_view_and_survives_a_failure(spark):
-    target = scratch()
-    # Made-up view with a line break inside a field.
-    refresh.register_gold_view(spark, "made_up_view", spark.createDataFrame([("a\nb", 1), ("c", 2)], "name string, n int"))
-    rows = {r.view_name: r for r in refresh.export_gold_csv(spark, target).collect()}
-    assert rows["made_up_view"].row_count == 2
+def test_export_takes_every_view_of_its_own_gold_database_and_survives_a_failure(spark, odd):
+    source, target = copy_source(odd), scratch()
+    silver_root = workspace(spark, source, "silver")
+    jobs.publish_gold_views(spark, source)
+    database = gold.databases(silver_root)[1]
+    # Made up: a view by plain SQL with a line break inside a field, an empty one, a stored table and a temporary view.
+    spark.sql(f"CREATE VIEW {database}.made_up_view AS SELECT * FROM VALUES ('a\\nb', 1), (' c,', 2), (NULL, 3) AS t(name, n)")
+    spark.sql(f"CREATE VIEW {database}.empty_view AS SELECT 1 AS n WHERE false")
+    spark.sql(f"CREATE TABLE {database}.stored USING parquet AS SELECT 1 AS n")
+    spark.range(1).createOrReplaceTempView("made_up_temporary_view")
+    other = copy_source(odd)
+    jobs.publish_gold_views(spark, other)
+    rows = {r.view_name: r for r in gold.export_gold_csv(spark, silver_root, target).collect()}
+    assert set(rows) == {*gold.GOLD_VIEWS, "made_up_view", "empty_view"}
+    assert (rows["made_up_view"].row_count, rows["empty_view"].row_count) == (3, 0)
+    assert sorted(read_csv(spark, rows["made_up_view"].path, ("name", "n")).collect(), key=lambda r: r.n) == [("a\nb", "1"), (" c,", "2"), (None, "3")]
     good = Publication(spark, target).current_run()
-    refresh.register_gold_view(spark, "made_up_view", spark.range(2).select(F.raise_error(F.lit("broken on purpose")).alias("x")))
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.made_up_view AS SELECT raise_error('broken on purpose') AS x")
     with pytest.raises(Exception):
-        refresh.export_gold_csv(spark, target, ("made_up_view",))
+        gold.export_gold_csv(spark, silver_root, target)
     assert Publication(spark, target).current_run() == good
-    assert spark.read.option("header", True).option("multiLine", True).csv(rows["made_up_view"].path).count() == 2
-    refresh.register_gold_view(spark, "made_up_view", spark.range(1))
 
 
 def test_typed_track_without_rejected_rows_and_with_a_huge_line(spark, odd):

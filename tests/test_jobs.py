@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens import jobs
 from orderlens.operators import cleanse
-from orderlens.plans import audit_report, refresh, typed_track
+from orderlens.plans import audit_report, gold, refresh, typed_track
 from orderlens.plans.publish import Publication
 from orderlens.schemas import RAW_TABLES
 from orderlens.sources.raw import read_raw, read_raw_csv, write_csv
@@ -75,28 +75,26 @@ def test_bronze_refuses_quantities_that_are_not_whole(spark, odd, quantity):
         refresh.bronze_table(rows.withColumn("quantity", F.lit(quantity)), "order_items").collect()
 
 
-def test_gold_export_round_trip(spark, small):
+def test_gold_views_equal_the_reports_and_their_export(spark, small):
     root = scratch()
     refresh.load_silver(spark, small, f"{root}/silver").collect()
-    views = {r.view_name: r.row_count for r in refresh.publish_gold_views(spark, f"{root}/silver").collect()}
-    assert set(views) == set(refresh.GOLD_VIEWS)
-    manifest = {r.view_name: (r.row_count, r.path) for r in refresh.export_gold_csv(spark, f"{root}/export").collect()}
-    for name in refresh.GOLD_VIEWS:
-        view = spark.table(name)
+    views = {r.view_name: r.row_count for r in gold.publish_gold_views(spark, f"{root}/silver").collect()}
+    manifest = {r.view_name: (r.row_count, r.path) for r in gold.export_gold_csv(spark, f"{root}/silver", f"{root}/export").collect()}
+    reports = {
+        "top_demand_cancelled_products": jobs.top_demand_cancelled_products,
+        "customer_behavior_metrics_cohort_view": jobs.cohort_behavior,
+        "supplier_fulfillment_metrics_portharcourt_view": jobs.supplier_fulfillment,
+    }
+    assert set(views) == set(manifest) == set(reports)
+    for name, report in reports.items():
+        view, expected = spark.table(f"{gold.databases(f'{root}/silver')[1]}.{name}"), report(spark, small)
+        assert view.dtypes == expected.dtypes
+        assert view.exceptAll(expected).count() == 0 and expected.exceptAll(view).count() == 0
         back = spark.read.schema(view.schema).option("header", True).option("escape", '"').option("nullValue", "").csv(manifest[name][1])
-        assert manifest[name][0] == views[name]
+        assert manifest[name][0] == views[name] == expected.count()
         assert back.exceptAll(view).count() == 0 and view.exceptAll(back).count() == 0
 
 
-def test_export_skips_stored_tables(spark, small):
-    spark.range(3).write.mode("overwrite").saveAsTable("orderlens_stored_probe")
-    try:
-        out = refresh.export_gold_csv(spark, scratch(), views=("orderlens_stored_probe",))
-        assert out.count() == 0
-    finally:
-        spark.sql("DROP TABLE IF EXISTS orderlens_stored_probe")
-
-
 def test_csv_round_trip_keeps_nulls_empty_text_commas_and_spaces(spark):
     # Made-up supplier rows with awkward text.
     rows = [("S1", 'Ade, "Big" Ltd', " padded ", None, "", "x", "7", "4")]
