@@ -21,6 +21,9 @@ from orderlens.llm.batches import limit_batches
 SPACE = "▁"
 """Stands for a space inside pieces."""
 
+WORDS_KNOWN = 500_000
+"""Words whose counts a task remembers from one batch to the next; it forgets them all when there are more."""
+
 
 def read_pieces(path: str) -> dict[str, int]:
     """Pieces of a BPE model file with their merge ranks (a lower rank merges first).
@@ -66,16 +69,23 @@ def count_pieces(word: str, pieces: dict[str, int]) -> int:
 def token_count(text: Column, pieces: dict[str, int]) -> Column:
     """Tokens of each whole text, without begin, end or other special tokens; 0 for NULL and empty texts.
 
-    Strings that look like special tokens are ordinary text.  Each distinct word of a batch is counted once.
+    Strings that look like special tokens are ordinary text.  Words repeat, so their counts are remembered.
     """
     spaced = F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))
     words = F.regexp_extract_all(spaced, F.lit(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+"), F.lit(0))
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known: dict[str, int] = {}
         for lists in batches:
             distinct = lists.flatten().dictionary_encode()
-            tokens = np.array([count_pieces(word, pieces) for word in distinct.dictionary.to_pylist()] or [0])
+            words = distinct.dictionary.to_pylist()
+            if len(known) > WORDS_KNOWN:
+                known.clear()
+            for word in words:
+                if word not in known:
+                    known[word] = count_pieces(word, pieces)
+            tokens = np.array([known[word] for word in words] or [0])
             total = np.concatenate([[0], np.cumsum(tokens[distinct.indices.to_numpy()])])
             ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
             yield pa.array(total[ends] - total[np.concatenate([[0], ends[:-1]])], pa.int64())
