@@ -21,18 +21,24 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.batches import limit_batches
 
+# Quotes end at the next "<", and looks ahead are short: a quote or tag left open costs one tag, not the page, and no time.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe|select|textarea|button)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|iframe|textarea)\b[^>]{0,2000}+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]{0,99}+)(?P<attributes>(?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+')*+(?=>)|[^>]{0,500}+)>"
+    r"|<[!?][^>]{0,500}+>|[^<]+|<",
     re.S | re.I,
 )
+_HIDDEN = frozenset("svg select button".split())
+_ENDS_HIDDEN = frozenset("article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
+"""Blocks that such an element cannot hold, so one that is still open was never closed"""
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _OPTIONAL_END = frozenset("p li dt dd tr td th option".split())
 _BOILERPLATE = frozenset("head nav header footer aside menu dialog".split())
 _CONTENT = frozenset("article main".split())
 _BOILERPLATE_NAME = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])",
+    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?:(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|menu|nav\w*|newsletter|popup|promo\w*|sidebar|sponsor\w*|subscribe|widget)"
+    r"|(?<![a-z-])(?:notice|related|share|social))(?![a-z])",
     re.I,
 )
 
@@ -65,6 +71,7 @@ def read_blocks(html: str) -> list[Block]:
     parts: list[str] = []
     linked = 0
     in_link = False
+    hidden = ""
 
     def finish() -> None:
         nonlocal linked
@@ -76,11 +83,17 @@ def read_blocks(html: str) -> list[Block]:
     for token in _TOKEN.finditer(html):
         tag = token["tag"]
         if not tag:
-            if token[0][0] != "<" or token[0] == "<":
+            if not hidden and (token[0][0] != "<" or token[0] == "<"):
                 parts.append(token[0])
                 linked += len(token[0]) if in_link else 0
             continue
         tag = tag.lower()
+        if tag in _HIDDEN:
+            hidden = "" if token["end"] or token["attributes"].endswith("/") else tag
+            continue
+        if hidden and tag not in _ENDS_HIDDEN:
+            continue
+        hidden = ""
         if tag in _INLINE:
             if tag == "a":
                 in_link = not token["end"]
