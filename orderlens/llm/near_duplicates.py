@@ -11,16 +11,21 @@ Linked documents differ in few shingles.  Hashing shingles into more groups
 than that leaves at least one group the same in both, so a document is sent
 to one bucket for the content of each of its groups.  This loses no link, and
 unrelated documents hardly ever agree on a whole group.
+
+Documents that meet form families.  A large family is split into blocks.  Each block is compared
+with itself and the family's hub, which joins most copies into one component; only
+documents outside the family's main component then meet the other blocks.  Every comparison
+starts with the points, and shingle sets are sent only for documents with a possible partner.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import word_arrays as wa
@@ -36,6 +41,7 @@ BROADCAST_ROWS = 500_000
 
 _CLASS_RATIO = 1.6
 _COUNT_GROUPS = 64
+_POINT_BITS = 4, 10
 _LEAF = 32
 
 
@@ -60,7 +66,7 @@ def near_duplicate_components(
     limit_batches()
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    sets = materialize(texts.mapInArrow(_signer(words), f"id {id_type}, n bigint, node bigint"))
+    sets = materialize(texts.mapInArrow(_signer(words), f"id {id_type}, n bigint, node bigint, point binary"))
 
     # Each bucket's documents are tied to its smallest one; a family is all documents tied to one hub.
     # Buckets take about as much room as the texts, so they go from a second pass straight into the shuffle.
@@ -72,12 +78,12 @@ def near_duplicate_components(
         .mapInArrow(_ties, "hub bigint, node bigint")
     )
     ties = _widest_families(materialize(ties.distinct()))
-    families = ties.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    places = _small(ties.join(families, "hub").select("node", "hub", "blocks", block.alias("block")))
-    links = materialize(_members(texts, sets, places, words).groupBy("hub", "low", "high").applyInArrow(_linker(limit), "a bigint, b bigint"))
-
+    links = materialize(_links(texts, sets, _in_own_block(ties), words, limit))
     component = connected_components(links, "a", "b")
+    apart = materialize(_across_blocks(ties, component))
+    if not apart.isEmpty():
+        more = _links(texts, sets, apart, words, limit)
+        component = connected_components(more.unionByName(component.toDF("a", "b")), "a", "b")
     of_node = sets.groupBy("node").agg(F.min("id").alias("lowest")).join(component, "node", "left")
     of_node = of_node.select("node", "lowest", F.coalesce("component", "node").alias("component"))
     named = of_node.groupBy("component").agg(F.min("lowest").alias("component_id"))
@@ -101,21 +107,59 @@ def _widest_families(ties: DataFrame) -> DataFrame:
     return materialize(ties.join(inside.select("hub").distinct(), "hub", "left_anti"))
 
 
-def _members(texts: DataFrame, sets: DataFrame, places: DataFrame, words: int) -> DataFrame:
-    """A row with its shingles for each place where a document is compared.
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks).cast("int")
+
+
+def _in_own_block(ties: DataFrame) -> DataFrame:
+    """Places where each document is compared with its own block of a family and with the family's hub."""
+    families = ties.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    own = F.when(F.col("hub") == F.col("node"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block(F.col("blocks"))))
+    places = ties.join(families, "hub").select("hub", F.explode(own).alias("low"), "node")
+    return places.select("hub", "low", F.col("low").alias("high"), F.col("low").alias("block"), "node", F.col("node").alias("component"))
+
+
+def _across_blocks(ties: DataFrame, component: DataFrame) -> DataFrame:
+    """Places where documents of large families meet those of other components.
+
+    The members of a family's main component are linked already and don't meet again.  So a family of copies
+    costs as many places as it has members, for each block of documents outside the main component.
+    """
+    large = ties.groupBy("hub").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > BLOCK).select("hub")
+    members = ties.join(large, "hub").join(component, "node", "left").select("hub", "node", F.coalesce("component", "node").alias("component"))
+    parts = members.groupBy("hub", "component").agg(F.count(F.lit(1)).alias("size"))
+    split = parts.groupBy("hub").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.max("size").alias("linked"), F.sum("size").alias("all"))
+    split = split.where("linked < all").select(
+        "hub", "main", F.ceil((F.col("all") - F.col("linked")) / BLOCK).cast("int").alias("others"), F.ceil(F.col("linked") / BLOCK).cast("int").alias("blocks")
+    )
+    # Documents outside the main component lie in the first blocks; every pair of blocks has one of these.
+    linked = F.col("component") == F.col("main")
+    block = F.when(linked, F.col("others") + _block(F.col("blocks"))).otherwise(_block(F.col("others")))
+    partners = F.col("others") + F.when(linked, 0).otherwise(F.col("blocks"))
+    places = members.join(split, "hub").select("hub", "node", "component", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"))
+    return places.select("hub", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "component")
+
+
+def _links(texts: DataFrame, sets: DataFrame, places: DataFrame, words: int, limit: Fraction) -> DataFrame:
+    """Links that connect the similar documents of each place (``hub``, ``low``, ``high``), as pairs of nodes."""
+    points = sets.join(places.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("n").alias("n"), F.first("point").alias("point"))
+    possible = places.join(points, "node").groupBy("hub", "low", "high")
+    possible = materialize(possible.applyInArrow(_refuter(limit), "hub bigint, low int, high int, block int, node bigint, component bigint"))
+    shingles = _shingles(texts, sets, possible.select("node").distinct(), words)
+    return shingles.join(possible, "node").groupBy("hub", "low", "high").applyInArrow(_linker(limit), "a bigint, b bigint")
+
+
+def _shingles(texts: DataFrame, sets: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """The shingle sets of some documents.
 
     Shingle sets are about as large as the texts, so they are not kept from the first pass but
     made again for the few documents with a possible partner.
     """
-    one_text = sets.join(places.select("node"), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"), F.count_if(F.col("id").isNull()).alias("unnamed"))
+    one_text = sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"), F.count_if(F.col("id").isNull()).alias("unnamed"))
     ids = one_text.select("id").unionByName(one_text.where("unnamed > 0").select(F.lit(None).alias("id"))).distinct()
     ids = _small(ids)
-    again = texts.join(ids, texts["id"].eqNullSafe(ids["id"]), "left_semi").select("text").mapInArrow(_shingler(words), "node bigint, shingles binary")
-    return (
-        again.join(places, "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("hub", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "shingles")
-    )
+    again = texts.join(ids, texts["id"].eqNullSafe(ids["id"]), "left_semi").select("text")
+    return again.mapInArrow(_shingler(words), "node bigint, shingles binary")
 
 
 def _batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, wa.Words, np.ndarray]]:
@@ -192,11 +236,27 @@ def bucket_keys(sets: wa.Words, limit: Fraction) -> tuple[np.ndarray, np.ndarray
 def _signer(words: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sets, names in _batches(batches, words):
-            yield pa.RecordBatch.from_arrays([rows["id"], pa.array(np.diff(sets.bounds)), pa.array(names.view(np.int64))], ["id", "n", "node"])
+            columns = [rows["id"], pa.array(np.diff(sets.bounds)), pa.array(names.view(np.int64)), _points(sets)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "node", "point"])
 
     return sign
 
 
+def _points(sets: wa.Words) -> pa.Array:
+    """How many shingles of each set fall into each group of hashes, a byte for each; 255 stands for that many or more.
+
+    Sets have a group for two to four shingles, within bounds.  The number is a power of two, so points are comparable
+    after adding up neighbouring groups of the longer one.
+    """
+    sizes = np.diff(sets.bounds)
+    bits = np.clip(np.ceil(np.log2(np.maximum(sizes, 1) / 4)), *_POINT_BITS).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(1 << bits)])
+    group = sets.hashes >> np.repeat(64 - bits, sizes).astype(np.uint64)
+    counts = np.bincount(np.repeat(ends[:-1], sizes) + group.astype(np.int64), minlength=ends[-1])
+    counts = np.minimum(counts, 255).astype(np.uint8)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(counts)])
+
+
 def _bucketer(words: int, limit: Fraction):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)  # sets of this partition that have been sent to their buckets
@@ -243,14 +303,31 @@ def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([hubs[tied], roots])), pa.array(np.concatenate([node[tied], roots]))], ["hub", "node"])
 
 
+def _refuter(limit: Fraction):
+    """Keeps the documents of a place that may be similar to one of another component, by their points."""
+
+    def refute(table: pa.Table) -> pa.Table:
+        points = [np.frombuffer(x, np.uint8) for x in table["point"].to_pylist()]
+        shortest = min(map(len, points))
+        counts = np.stack([np.where(p == 255, 1 << 20, p.astype(np.int32)).reshape(shortest, -1).sum(axis=1) for p in points]).astype(np.int32)
+        keep = possible_partners(counts, table["n"].to_numpy(), limit, _sides(table), table["component"].to_numpy())
+        return table.select(["hub", "low", "high", "block", "node", "component"]).filter(pa.array(keep))
+
+    return refute
+
+
+def _sides(table: pa.Table) -> np.ndarray:
+    """0 and 1 for the two blocks of a place; all 0 where a block is compared with itself."""
+    high = table["high"].to_numpy()
+    return ((table["block"].to_numpy() == high) & (table["low"].to_numpy() != high)).astype(int)
+
+
 def _linker(limit: Fraction):
     def link(table: pa.Table) -> pa.Table:
         nodes, first = np.unique(table["node"].to_numpy(), return_index=True)
         table = table.take(pa.array(first))
         sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
-        within = table["low"][0].as_py() == table["high"][0].as_py() if len(table) else True
-        side = np.zeros(len(nodes), int) if within else (table["block"].to_numpy() == table["high"].to_numpy()).astype(int)
-        pairs = similar_pairs(sets, limit, side)
+        pairs = similar_pairs(sets, limit, _sides(table), table["component"].to_numpy())
         return pa.table({"a": pa.array([nodes[a] for a, _ in pairs], pa.int64()), "b": pa.array([nodes[b] for _, b in pairs], pa.int64())})
 
     return link
@@ -269,11 +346,59 @@ class _Node:
             self.parts = [_Node(half, counts, sizes) for half in np.array_split(order, 2)]
 
 
-def similar_pairs(sets: list[np.ndarray], limit: Fraction, side: np.ndarray | None = None) -> list[tuple[int, int]]:
+def _enough(overlap, total, limit: Fraction):
+    """Whether an overlap reaches the limit for two sets of ``total`` members in all."""
+    share = limit / (1 + limit)
+    return overlap * share.denominator >= share.numerator * total
+
+
+def _search(counts: np.ndarray, sizes: np.ndarray, limit: Fraction, visit: Callable[[np.ndarray, np.ndarray, np.ndarray], None]) -> None:
+    """Walk the R-tree of the points and visit pairs of leaves that may hold similar sets, with a matrix of the possible pairs."""
+
+    def meet(x: _Node, y: _Node) -> None:
+        if not _enough(np.minimum(x.high, y.high).sum(), x.least + y.least, limit):
+            return
+        if not x.parts and not y.parts:
+            a, b = x.members, y.members
+            bound = np.minimum(counts[a][:, None], counts[b][None]).sum(axis=2)
+            visit(a, b, _enough(bound, sizes[a][:, None] + sizes[b][None], limit))
+        elif x is y:
+            for i, part in enumerate(x.parts):
+                for other in x.parts[i:]:
+                    meet(part, other)
+        elif x.parts and (not y.parts or len(x.members) >= len(y.members)):
+            for part in x.parts:
+                meet(part, y)
+        else:
+            for part in y.parts:
+                meet(x, part)
+
+    if sizes.any():
+        root = _Node(np.flatnonzero(sizes > 0), counts, sizes)
+        meet(root, root)
+
+
+def possible_partners(counts: np.ndarray, sizes: np.ndarray, limit: Fraction, side: np.ndarray, component: np.ndarray) -> np.ndarray:
+    """Which sets may be similar to one of another component (and side, if there are two), judged by their points alone."""
+    found = np.zeros(len(sizes), dtype=bool)
+    apart = len(np.unique(side)) > 1
+
+    def visit(a: np.ndarray, b: np.ndarray, possible: np.ndarray) -> None:
+        possible &= component[a][:, None] != component[b][None]
+        if apart:
+            possible &= side[a][:, None] != side[b][None]
+        found[a] |= possible.any(axis=1)
+        found[b] |= possible.any(axis=0)
+
+    _search(counts, sizes, limit, visit)
+    return found
+
+
+def similar_pairs(sets: list[np.ndarray], limit: Fraction, side: np.ndarray | None = None, component: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect all similar sets, as index pairs: a forest, so fewer links than sets.
 
     ``sets`` are ascending arrays of distinct hashes.  With two ``side`` values, only
-    sets of different sides are compared.
+    sets of different sides are compared.  Sets of one ``component`` are linked already.
     """
     if len(sets) < 2:
         return []
@@ -282,22 +407,17 @@ def similar_pairs(sets: list[np.ndarray], limit: Fraction, side: np.ndarray | No
     hashes = np.concatenate(sets)
     counts = np.bincount(owner * _COUNT_GROUPS + (hashes >> np.uint64(58)).astype(np.int64), minlength=len(sets) * _COUNT_GROUPS)
     counts = counts.reshape(len(sets), _COUNT_GROUPS).astype(np.int32)
-    share = limit / (1 + limit)  # of the summed sizes, which the overlap must reach
     side = np.zeros(len(sets), int) if side is None else side
     apart = len(np.unique(side)) > 1
-    group = np.arange(len(sets))
+    group = np.arange(len(sets)) if component is None else np.unique(component, return_inverse=True)[1]
     links: list[tuple[int, int]] = []
 
-    def enough(overlap, total):
-        return overlap * share.denominator >= share.numerator * total
-
-    def verify(a: np.ndarray, b: np.ndarray) -> None:
-        bound = np.minimum(counts[a][:, None], counts[b][None]).sum(axis=2)
-        open_pairs = enough(bound, sizes[a][:, None] + sizes[b][None]) & (group[a][:, None] != group[b][None])
+    def verify(a: np.ndarray, b: np.ndarray, possible: np.ndarray) -> None:
+        possible &= group[a][:, None] != group[b][None]
         if apart:
-            open_pairs &= side[a][:, None] != side[b][None]
-        for i in np.flatnonzero(open_pairs.any(axis=1)):
-            others = b[open_pairs[i]]
+            possible &= side[a][:, None] != side[b][None]
+        for i in np.flatnonzero(possible.any(axis=1)):
+            others = b[possible[i]]
             others = others[group[others] != group[a[i]]]
             if not len(others):
                 continue
@@ -307,30 +427,12 @@ def similar_pairs(sets: list[np.ndarray], limit: Fraction, side: np.ndarray | No
             ends = np.cumsum(sizes[others])
             same = np.concatenate([[0], np.cumsum(sets[a[i]][at] == joined)])
             overlap = same[ends] - same[ends - sizes[others]]
-            for o in others[enough(overlap, sizes[a[i]] + sizes[others])]:
+            for o in others[_enough(overlap, sizes[a[i]] + sizes[others], limit)]:
                 if group[o] != group[a[i]]:
                     links.append((int(a[i]), int(o)))
                     group[group == group[o]] = group[a[i]]
 
-    def meet(x: _Node, y: _Node) -> None:
-        if not enough(np.minimum(x.high, y.high).sum(), x.least + y.least):
-            return
-        if not x.parts and not y.parts:
-            verify(x.members, y.members)
-        elif x is y:
-            for i, part in enumerate(x.parts):
-                for other in x.parts[i:]:
-                    meet(part, other)
-        elif x.parts and (not y.parts or len(x.members) >= len(y.members)):
-            for part in x.parts:
-                meet(part, y)
-        else:
-            for part in y.parts:
-                meet(x, part)
-
-    root = _Node(np.flatnonzero(sizes > 0), counts, sizes) if sizes.any() else None
-    if root:
-        meet(root, root)
+    _search(counts, sizes, limit, verify)
     return links
 
 
