@@ -82,8 +82,9 @@ def near_duplicate_components(
     component = connected_components(links, "a", "b")
     apart = materialize(_across_blocks(ties, component))
     if not apart.isEmpty():
-        more = _links(texts, sets, apart, words, limit)
-        component = connected_components(more.unionByName(component.toDF("a", "b")), "a", "b")
+        more = materialize(_links(texts, sets, apart, words, limit))
+        if not more.isEmpty():
+            component = connected_components(more.unionByName(component.toDF("a", "b")), "a", "b")
     of_node = sets.groupBy("node").agg(F.min("id").alias("lowest")).join(component, "node", "left")
     of_node = of_node.select("node", "lowest", F.coalesce("component", "node").alias("component"))
     named = of_node.groupBy("component").agg(F.min("lowest").alias("component_id"))
