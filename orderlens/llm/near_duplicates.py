@@ -36,6 +36,9 @@ from orderlens.session import materialize
 BLOCK = 256
 """Documents of a large family are compared in pairs of blocks of about this many, each pair a task's work."""
 
+WIDE_BLOCK = 1024
+"""Block size where documents of different components meet: mostly by their points, which take far less room than shingles."""
+
 BROADCAST_ROWS = 500_000
 """Tables of a few ids a row are broadcast up to this many rows (some tens of MB); longer ones are joined by a shuffle."""
 
@@ -131,7 +134,7 @@ def _across_blocks(ties: DataFrame, component: DataFrame) -> DataFrame:
     parts = members.groupBy("hub", "component").agg(F.count(F.lit(1)).alias("size"))
     split = parts.groupBy("hub").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.max("size").alias("linked"), F.sum("size").alias("all"))
     split = split.where("linked < all").select(
-        "hub", "main", F.ceil((F.col("all") - F.col("linked")) / BLOCK).cast("int").alias("others"), F.ceil(F.col("linked") / BLOCK).cast("int").alias("blocks")
+        "hub", "main", F.ceil((F.col("all") - F.col("linked")) / WIDE_BLOCK).cast("int").alias("others"), F.ceil(F.col("linked") / WIDE_BLOCK).cast("int").alias("blocks")
     )
     # Documents outside the main component lie in the first blocks; every pair of blocks has one of these.
     linked = F.col("component") == F.col("main")
