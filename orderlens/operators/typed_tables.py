@@ -9,7 +9,7 @@ execution splits a key that holds an outsized share of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import standard_category
@@ -61,45 +61,54 @@ def loaded_rows(table: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> Da
     return kept.select(*rows.columns)
 
 
-def rejected_rows(table: str, distinct: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``distinct`` that were not loaded, with ``table_name``, the first failed rule as ``reason`` and the row as JSON."""
+def checked_rows(table: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
+    """The distinct rows, with the first rule that each one fails as ``reason``; rows that load have none.
+
+    Serves jobs that need loaded and rejected rows alike.  Whole rows are shuffled once by key, where repeats
+    and other versions of a row meet, and once for each reference to a large parent.
+    """
     key = TYPED_KEYS[table]
-    rows = distinct
-    rejected = distinct.join(kept.select(key), key, "left_anti")
-    versions = distinct.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
-    flagged = rejected.join(versions, key, "left")
+    named = rows.filter(F.col(key).isNotNull()).repartition(key).dropDuplicates()
+    named = named.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    checked = named.unionByName(rows.filter(F.col(key).isNull()).dropDuplicates().withColumn("_versions", F.lit(1).cast("long")))
     reason = F.when(F.col(key).isNull(), F.lit("key_null")).when(F.col("_versions") > 1, F.lit("key_repeat"))
     for column in TYPED_REQUIRED[table]:
         reason = reason.when(F.col(column).isNull(), F.lit(f"not_null:{column}"))
-    refs = [column for child, column, _ in TYPED_REFERENCES if child == table]
-    reason = reason.otherwise(F.lit("reference:" + ",".join(refs)) if refs else F.lit("unknown"))
-    return flagged.select(F.lit(table).alias("table_name"), reason.alias("reason"), F.to_json(F.struct(*rows.columns)).alias("row"))
+    references = [(column, parent) for child, column, parent in TYPED_REFERENCES if child == table]
+    for column, parent in references:
+        parent_keys = loaded[parent].select(F.col(TYPED_KEYS[parent]).alias(column), F.lit(True).alias(f"_found_{column}"))
+        checked = checked.join(parent_keys, column, "left")
+        reason = reason.when(F.col(f"_found_{column}").isNull(), F.lit("reference:" + ",".join(c for c, _ in references)))
+    return checked.select(*rows.columns, reason.alias("reason"))
+
+
+def passed(checked: DataFrame) -> DataFrame:
+    """The loaded rows among checked ones."""
+    return checked.filter(F.col("reason").isNull()).drop("reason")
+
+
+def rejected(table: str, checked: DataFrame) -> DataFrame:
+    """The rejected rows among checked ones, with ``table_name``, ``reason`` and the row as JSON."""
+    row = F.to_json(F.struct(*[c for c in checked.columns if c != "reason"]))
+    return checked.filter(F.col("reason").isNotNull()).select(F.lit(table).alias("table_name"), "reason", row.alias("row"))
 
 
-def apply_load_rules(typed: dict[str, DataFrame], stage=None, stage_distinct=None) -> dict[str, tuple[DataFrame, DataFrame]]:
+def apply_load_rules(typed: dict[str, DataFrame], stage=None) -> dict[str, tuple[DataFrame, DataFrame]]:
     """Loaded and rejected rows per typed table, parents first.
 
     A row is loaded when its key is present and no other distinct row has
     it, its required columns are filled and its references find a loaded
     parent; exact repeats count once.  Rejected rows carry ``table_name``
-    and ``reason``.  ``stage``, when given, is called with (table, loaded
-    rows) and returns the DataFrame children should check against, so a
-    job can write each parent and let its children read the written table.
-    ``stage_distinct`` likewise receives each table's distinct rows, which
-    both the loaded and the rejected rows are drawn from, so a job can
-    compute them once.
+    and ``reason``.  ``stage``, when given, is called with (table, checked
+    rows) and returns the DataFrame that loaded and rejected rows are drawn
+    from and children check against, so a job can write each table once.
     """
     out: dict[str, tuple[DataFrame, DataFrame]] = {}
-    loaded: dict[str, DataFrame] = {}
     for table in TYPED_TABLES:
-        rows = typed[table].dropDuplicates()
-        if stage_distinct is not None:
-            rows = stage_distinct(table, rows)
-        kept = loaded_rows(table, rows, loaded)
+        checked = checked_rows(table, typed[table], {t: loaded for t, (loaded, _) in out.items()})
         if stage is not None:
-            kept = stage(table, kept)
-        loaded[table] = kept
-        out[table] = (kept, rejected_rows(table, rows, kept))
+            checked = stage(table, checked)
+        out[table] = (passed(checked), rejected(table, checked))
     return out
 
 

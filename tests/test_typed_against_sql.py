@@ -1,9 +1,11 @@
 """The typed track (parsing, loading, repairs and reports) equals its DuckDB statements."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens import jobs
 from orderlens.operators import typed_reports, typed_tables
+from orderlens.plans import typed_track
 from orderlens.sources import typed
 
 from sql_compare import assert_same
@@ -67,8 +69,6 @@ def test_first_repair_counts_match_sql_and_second_changes_nothing(spark, odd):
 
 @pytest.mark.parametrize("name", ["supplier_constraints_new_customers", "delay_histogram", "average_market_stock"])
 def test_lazy_typed_reports_match_sql(spark, odd, name):
-    from orderlens.plans import typed_track
-
     frames = typed_track.typed_report_frames(typed_track.repaired_typed(spark, odd))
     assert_same(frames[name], REPORTS[name], odd)
 
@@ -86,3 +86,28 @@ def test_a_changed_source_is_loaded_again_before_the_repair(spark, odd):
 def test_rows_that_differ_only_in_where_a_null_stands_are_two_versions(spark):
     rows = spark.createDataFrame([("c", "x", None), ("c", None, "x"), ("d", "x", "x"), ("d", "x", "x"), (None, "x", "x")], "customerid string, city string, customersegment string")
     assert typed_tables.loaded_rows("customers", rows, {}).collect() == [("d", "x", "x")]
+
+
+def _lines_and_parents(spark):
+    """Made-up order lines, one or two for each load rule, with their orders and products."""
+    lines = [("I1", "O1", "P1", 1), ("I1", "O1", "P1", 1), ("I2", "O1", "P1", 1), ("I2", "O2", "P1", 1), ("I3", "O9", "P1", 1),
+             ("I4", "O1", "P9", 1), ("I5", "O1", None, 1), (None, "O1", "P1", 1), (None, "O1", "P1", 1)]
+    rows = spark.createDataFrame(lines, "orderitemid string, orderid string, productid string, quantity int")
+    rows = rows.withColumn("unitpriceatpurchase_ngn", F.lit(2).cast("decimal(10,2)"))
+    return rows, {"orders": spark.createDataFrame([("O1",), ("O2",)], "orderid string"), "products": spark.createDataFrame([("P1",)], "productid string")}
+
+
+def test_checked_rows_name_the_failed_rule_and_pass_the_loaded_rows(spark):
+    rows, parents = _lines_and_parents(spark)
+    checked = typed_tables.checked_rows("order_items", rows, parents)
+    reference = "reference:orderid,productid"
+    assert sorted((r.orderitemid or "", r.reason or "") for r in checked.collect()) == [
+        ("", "key_null"), ("I1", ""), ("I2", "key_repeat"), ("I2", "key_repeat"), ("I3", reference), ("I4", reference), ("I5", "not_null:productid")]
+    assert typed_tables.passed(checked).collect() == typed_tables.loaded_rows("order_items", rows, parents).collect()
+
+
+def test_checking_rows_shuffles_them_once_by_key(spark):
+    checked = typed_tables.checked_rows("order_items", *_lines_and_parents(spark))
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(orderitemid#" in line]
+    assert len(moved) == 1 and "REPARTITION_BY_COL" in moved[0], plan
