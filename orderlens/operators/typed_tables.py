@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from orderlens.functions.text import standard_category
 from orderlens.sources import typed
 from orderlens.schemas import TYPED_KEYS, TYPED_REFERENCES, TYPED_REQUIRED, TYPED_TABLES, TYPED_WIDTHS
+from orderlens.session import materialize
+
+BROADCAST_KEYS = 500_000
+"""Keys that fail a load rule are broadcast up to this many (some tens of MB); more are joined by a shuffle."""
 
 
 def _unique_rows(table: str, rows: DataFrame) -> DataFrame:
@@ -61,24 +65,36 @@ def loaded_rows(table: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> Da
     return kept.select(*rows.columns)
 
 
+def _few(keys: DataFrame) -> DataFrame:
+    """Keys computed once, to be broadcast if there are few enough."""
+    keys = materialize(keys)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def checked_rows(table: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
     """The distinct rows, with the first rule that each one fails as ``reason``; rows that load have none.
 
-    Serves jobs that need loaded and rejected rows alike.  Whole rows are shuffled once by key, where repeats
-    and other versions of a row meet, and once for each reference to a large parent.
+    Serves jobs that need loaded and rejected rows alike.  Repeated keys and references without a parent are found
+    first, by shuffling these columns alone.  As long as they are few, only rows with a repeated key, or none, are
+    shuffled whole; all others are checked where they are read.
     """
     key = TYPED_KEYS[table]
-    named = rows.filter(F.col(key).isNotNull()).repartition(key).dropDuplicates()
-    named = named.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    checked = named.unionByName(rows.filter(F.col(key).isNull()).dropDuplicates().withColumn("_versions", F.lit(1).cast("long")))
+    named = rows.filter(F.col(key).isNotNull())
+    repeated = _few(named.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(key))
+    versions = named.join(repeated, key, "left_semi").repartition(key).dropDuplicates()
+    versions = versions.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    alone = named.join(repeated, key, "left_anti").unionByName(rows.filter(F.col(key).isNull()).dropDuplicates())
+    checked = versions.unionByName(alone.withColumn("_versions", F.lit(1).cast("long")))
     reason = F.when(F.col(key).isNull(), F.lit("key_null")).when(F.col("_versions") > 1, F.lit("key_repeat"))
     for column in TYPED_REQUIRED[table]:
         reason = reason.when(F.col(column).isNull(), F.lit(f"not_null:{column}"))
     references = [(column, parent) for child, column, parent in TYPED_REFERENCES if child == table]
     for column, parent in references:
-        parent_keys = loaded[parent].select(F.col(TYPED_KEYS[parent]).alias(column), F.lit(True).alias(f"_found_{column}"))
-        checked = checked.join(parent_keys, column, "left")
-        reason = reason.when(F.col(f"_found_{column}").isNull(), F.lit("reference:" + ",".join(c for c, _ in references)))
+        parent_keys = loaded[parent].select(F.col(TYPED_KEYS[parent]).alias(column))
+        named_parents = rows.select(column).filter(F.col(column).isNotNull()).distinct()
+        unknown = _few(named_parents.join(parent_keys, column, "left_anti").withColumn(f"_unknown_{column}", F.lit(True)))
+        checked = checked.join(unknown, column, "left")
+        reason = reason.when(F.col(column).isNull() | F.col(f"_unknown_{column}"), F.lit("reference:" + ",".join(c for c, _ in references)))
     return checked.select(*rows.columns, reason.alias("reason"))
 
 
