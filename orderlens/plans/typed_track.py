@@ -1,9 +1,8 @@
 """The second reporting track: load the typed tables, repair them, run the reports.
 
-Loading writes each table's distinct rows, with the rule that a row fails,
-to a staging folder of the run; the loaded and the rejected rows are both
-drawn from it.  Tables are staged before their children, whose references
-are checked against the staged parents; tables that do not depend on each
+Loading checks each table's distinct rows against the rules and writes those
+that pass.  Tables are written before their children, whose references
+are checked against the written parents; tables that do not depend on each
 other are written side by side.  Rejected rows go to a quarantine table with
 their table and reason.  Repairs read the current typed publication
 and publish the repaired tables as a new run, so repeating them changes
@@ -26,7 +25,6 @@ from orderlens.sources.raw import raw_path, read_raw
 from orderlens.sources.typed import TYPED_PARSERS
 
 QUARANTINE = "_rejected"
-STAGING = "_checked"
 
 
 def parse_typed(spark: SparkSession, source: str) -> dict[str, DataFrame]:
@@ -51,27 +49,26 @@ def repaired_typed(spark: SparkSession, source: str, tables: tuple[str, ...] = T
 def load_typed_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Load the typed tables with their rules, parents first; quarantine rejects; count both.
 
-    The rows are checked and staged level by level (customers and suppliers,
+    The rows are checked and written level by level (customers and suppliers,
     then orders and products, then lines), the tables of one level side by side.
     """
     pub = Publication(spark, target)
     run_id = new_run_id()
     made_from = source_fingerprint(spark, source)
     typed = parse_typed(spark, source)
-    staged = {t: pub.run_path(run_id, f"{STAGING}/{t}") for t in TYPED_TABLES}
+    loaded: dict[str, DataFrame] = {}
     checked: dict[str, DataFrame] = {}
+
+    def load(table: str) -> None:
+        checked[table] = typed_tables.checked_rows(table, typed[table], loaded)
+        typed_tables.passed(checked[table]).write.mode("overwrite").parquet(pub.run_path(run_id, table))
+
     for level in typed_tables.load_levels():
-        loaded = {t: typed_tables.passed(df) for t, df in checked.items()}
-        frames = {t: typed_tables.checked_rows(t, typed[t], loaded) for t in level}
-        run_concurrently({t: (lambda df=df, path=staged[t]: df.write.mode("overwrite").parquet(path)) for t, df in frames.items()})
-        checked.update({t: spark.read.parquet(staged[t]) for t in level})
+        run_concurrently({t: (lambda t=t: load(t)) for t in level})
+        loaded.update({t: spark.read.parquet(pub.run_path(run_id, t)) for t in level})
     quarantine = pub.run_path(run_id, QUARANTINE)
-    writes = {
-        t: (lambda df=typed_tables.passed(df), path=pub.run_path(run_id, t): df.write.mode("overwrite").parquet(path)) for t, df in checked.items()
-    }
     rejected = reduce(DataFrame.unionByName, [typed_tables.rejected(t, checked[t]) for t in TYPED_TABLES])
-    writes[QUARANTINE] = lambda: rejected.write.mode("overwrite").partitionBy("table_name").parquet(quarantine)
-    run_concurrently(writes)
+    rejected.write.mode("overwrite").partitionBy("table_name").parquet(quarantine)
     counts = row_counts(spark, {t: pub.run_path(run_id, t) for t in TYPED_TABLES}).withColumnRenamed("row_count", "loaded_rows")
     rejects = _quarantined(spark, quarantine).groupBy("table_name").agg(F.count(F.lit(1)).alias("rejected_rows"))
     report = counts.join(rejects, "table_name", "left").select("table_name", "loaded_rows", F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows"))
