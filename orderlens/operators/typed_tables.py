@@ -76,14 +76,18 @@ def checked_rows(table: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> D
 
     Serves jobs that need loaded and rejected rows alike.  Repeated keys and references without a parent are found
     first, by shuffling these columns alone.  As long as they are few, only rows with a repeated key, or none, are
-    shuffled whole; all others are checked where they are read.
+    shuffled whole; all others are checked where they are read.  Otherwise whole rows are shuffled once by key, and
+    once for each reference with many unknown parents.
     """
     key = TYPED_KEYS[table]
     named = rows.filter(F.col(key).isNotNull())
-    repeated = _few(named.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(key))
-    versions = named.join(repeated, key, "left_semi").repartition(key).dropDuplicates()
-    versions = versions.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    alone = named.join(repeated, key, "left_anti").unionByName(rows.filter(F.col(key).isNull()).dropDuplicates())
+    alone = rows.filter(F.col(key).isNull()).dropDuplicates()
+    repeated = materialize(named.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(key))
+    if repeated.count() <= BROADCAST_KEYS:
+        repeated = F.broadcast(repeated)
+        alone = alone.unionByName(named.join(repeated, key, "left_anti"))
+        named = named.join(repeated, key, "left_semi")
+    versions = named.repartition(key).dropDuplicates().withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key)))
     checked = versions.unionByName(alone.withColumn("_versions", F.lit(1).cast("long")))
     reason = F.when(F.col(key).isNull(), F.lit("key_null")).when(F.col("_versions") > 1, F.lit("key_repeat"))
     for column in TYPED_REQUIRED[table]:

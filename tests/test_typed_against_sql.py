@@ -113,19 +113,27 @@ def test_checking_rows_shuffles_them_once_by_key(spark):
     assert len(moved) == 1 and "REPARTITION_BY_COL" in moved[0], plan
 
 
-def test_lines_are_not_shuffled_to_a_large_parent(spark):
+@pytest.fixture
+def no_small_tables(spark):
+    """Spark takes every table for a large one, and broadcasts none by itself."""
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        checked = typed_tables.checked_rows("order_items", *_lines_and_parents(spark))
-        plan = checked._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def _plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_are_not_shuffled_to_a_large_parent(spark, no_small_tables):
+    plan = _plan(typed_tables.checked_rows("order_items", *_lines_and_parents(spark)))
     assert "Exchange hashpartitioning(orderid#" not in plan and "Exchange hashpartitioning(productid#" not in plan, plan
 
 
-def test_many_failing_keys_are_joined_by_a_shuffle_with_the_same_result(spark, monkeypatch):
+def test_many_failing_keys_are_joined_by_a_shuffle_with_the_same_result(spark, no_small_tables, monkeypatch):
     few = typed_tables.checked_rows("order_items", *_lines_and_parents(spark)).collect()
     monkeypatch.setattr(typed_tables, "BROADCAST_KEYS", 0)
-    many = typed_tables.checked_rows("order_items", *_lines_and_parents(spark)).collect()
-    assert sorted(map(str, many)) == sorted(map(str, few))
+    many = typed_tables.checked_rows("order_items", *_lines_and_parents(spark))
+    assert "Exchange hashpartitioning(orderid#" in _plan(many)
+    assert sorted(map(str, many.collect())) == sorted(map(str, few))
